@@ -7,7 +7,7 @@ rows instead of whole Avro frames.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions.avro import OK, decode_frames
@@ -37,32 +37,48 @@ def text_records(spark: SparkSession, tables_dir: str, columns: list[str], keep_
     if not keep_tombstones:
         raw = raw.where(F.col("value").isNotNull())
     typed = raw.withColumns({"key_text": decode_utf8("key"), "value_text": decode_utf8("value")})
-    return distinct_positions(typed.select(*_with_position(columns)))
+    return distinct_positions(typed.select(*_with_position(columns, with_status=False)))
 
 
 def avro_records(
     spark: SparkSession,
     tables_dir: str,
     table: str,
-    columns: list[str],
+    columns: list[str | Column],
     only_ok: bool = True,
     registry: DataFrame | None = None,
+    where: Column | None = None,
 ) -> DataFrame:
     """An Avro topic decoded into its reader fields, one row per non-tombstone position.
 
     Adds ``status`` and ``schema_id`` (see ``recordflow.functions.avro``) and
-    ``key_text``, the record key decoded from UTF-8.  With ``only_ok`` the
-    view holds decodable records only.
+    ``key_text``, the record key decoded from UTF-8.  ``columns`` may also hold
+    expressions over those columns.  With ``only_ok`` the view holds decodable
+    records only; ``where`` filters further.
+
+    Filters on decoded columns are applied after copies are removed: the
+    position aggregate keeps the optimizer from pushing them down through the
+    decoding steps, which would copy the whole decoder into the predicate.
     """
     registry = registry if registry is not None else read_registry(spark, tables_dir)
     schemas = subject_schemas(registry, subject_of(TOPIC_TABLES[table]))
     raw = read_topic(spark, tables_dir, table).where(F.col("value").isNotNull())
     decoded = decode_frames(raw, schemas, READER_FIELDS[table]).withColumn("key_text", decode_utf8("key"))
+    out = distinct_positions(decoded.select(*_with_position(columns)))
     if only_ok:
-        decoded = decoded.where(F.col("status") == OK)
-    return distinct_positions(decoded.select(*_with_position(columns)))
+        out = out.where(F.col("status") == OK)
+    if where is not None:
+        out = out.where(where)
+    return out.drop(*[c for c in ("status",) if c not in _names(columns)])
+
+
+def _names(columns) -> set[str]:
+    return {c for c in columns if isinstance(c, str)}
 
 
-def _with_position(columns: list[str]) -> list[str]:
+def _with_position(columns, with_status: bool = True) -> list:
     out = ["topic", "partition", "offset"]
-    return out + [c for c in columns if c not in out]
+    extra = [c for c in columns if not (isinstance(c, str) and c in out)]
+    if with_status and "status" not in _names(extra):
+        extra.append("status")
+    return out + extra
