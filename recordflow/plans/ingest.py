@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.avro import encode_frame
 from recordflow.functions.json_body import MESSAGE_FIELDS, field_kind, json_object, parse_message
-from recordflow.plans.messages import _ranked_union, _seed_part, _store_part
+from recordflow.plans.messages import _STORED_CTES, _ranked_union, _seed_part, _store_part
 from recordflow.sources.records import MESSAGE_FIELDS as MESSAGE_READER
 from recordflow.sources.registry import read_registry, subject_schemas
 from recordflow.sources.tables import read_table
@@ -134,3 +134,105 @@ def message_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
         *MESSAGE, F.lit("post").alias("source"),
     )
     return _ranked_union([_store_part(spark, tables_dir), _seed_part(spark, tables_dir), posts])
+
+
+# Reference SQL (DuckDB) for the jobs above, over views named after the tables.
+def _kind_sql(field: str) -> str:
+    t = f"json_type(body, '$.{field}')"
+    return (
+        f"CASE WHEN NOT is_obj THEN NULL WHEN {t} IS NULL THEN 'absent' WHEN {t} = 'NULL' THEN 'null' "
+        f"WHEN {t} = 'VARCHAR' THEN 'string' WHEN {t} IN ('OBJECT', 'ARRAY') THEN 'nested' ELSE 'scalar' END"
+    )
+
+
+def _varint_hex_sql(z: str) -> str:
+    parts = []
+    for k in range(5):
+        low = f"(({z} >> {7 * k}) & 127)"
+        more = f"CASE WHEN {z} >= {1 << (7 * (k + 1))} THEN 128 ELSE 0 END" if k < 4 else "0"
+        byte = f"printf('%02X', {low} | {more})"
+        parts.append(byte if k == 0 else f"CASE WHEN {z} >= {1 << (7 * k)} THEN {byte} ELSE '' END")
+    return " || ".join(parts)
+
+
+def _string_hex_sql(col: str) -> str:
+    return f"{_varint_hex_sql(f'(2 * octet_length(encode({col})))')} || hex(encode({col}))"
+
+
+_POSTS_SQL = f"""
+WITH p AS (
+  SELECT post_id, received_at, body,
+         CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS is_obj
+  FROM message_posts
+),
+kinds AS (
+  SELECT *, {_kind_sql('id')} AS k_id, {_kind_sql('from')} AS k_from,
+            {_kind_sql('to')} AS k_to, {_kind_sql('text')} AS k_text
+  FROM p
+),
+k AS (
+  SELECT *,
+    CASE WHEN k_id IN ('string', 'scalar') THEN json_extract_string(body, '$.id') END AS v_id,
+    CASE WHEN k_from IN ('string', 'scalar') THEN json_extract_string(body, '$.from') END AS v_from,
+    CASE WHEN k_to IN ('string', 'scalar') THEN json_extract_string(body, '$.to') END AS v_to,
+    CASE WHEN k_text IN ('string', 'scalar') THEN json_extract_string(body, '$.text') END AS v_text
+  FROM kinds
+),
+v AS (
+  SELECT *,
+    CASE WHEN NOT is_obj THEN 'body' WHEN v_id IS NULL THEN 'id' WHEN v_from IS NULL THEN 'from'
+         WHEN v_to IS NULL THEN 'to' WHEN v_text IS NULL THEN 'text' END AS error_field
+  FROM k
+)
+"""
+
+MESSAGE_INGEST_SQL = _POSTS_SQL + """
+SELECT post_id, CASE WHEN error_field IS NULL THEN 202 ELSE 400 END AS status, error_field,
+       v_id AS id, v_from AS "from", v_to AS "to", v_text AS text
+FROM v
+"""
+INGEST_REJECT_SUMMARY_SQL = _POSTS_SQL + """
+SELECT error_field, count(*) AS posts, count(*) / (SELECT count(*) FROM message_posts) AS share
+FROM v WHERE error_field IS NOT NULL GROUP BY error_field
+"""
+POST_FIELD_PROFILE_SQL = _POSTS_SQL + """,
+f AS (
+  SELECT 'id' AS field, k_id AS kind, v_id AS text FROM v WHERE is_obj
+  UNION ALL SELECT 'from', k_from, v_from FROM v WHERE is_obj
+  UNION ALL SELECT 'to', k_to, v_to FROM v WHERE is_obj
+  UNION ALL SELECT 'text', k_text, v_text FROM v WHERE is_obj
+)
+SELECT field,
+       count(*) FILTER (WHERE kind = 'absent') AS missing,
+       count(*) FILTER (WHERE kind = 'null') AS null_value,
+       count(*) FILTER (WHERE kind IN ('scalar', 'nested')) AS non_string,
+       count(*) FILTER (WHERE kind = 'string') AS string_value,
+       count(*) FILTER (WHERE kind = 'string' AND text = '') AS empty,
+       count(*) FILTER (WHERE kind = 'string' AND text = 'null') AS null_string
+FROM f GROUP BY field
+"""
+DUPLICATE_MESSAGE_IDS_SQL = _POSTS_SQL + """
+SELECT v_id AS id, count(*) AS posts, count(DISTINCT body) AS distinct_bodies,
+       min(received_at) AS first_received, max(received_at) AS last_received
+FROM v WHERE error_field IS NULL GROUP BY v_id HAVING count(*) > 1
+"""
+MESSAGE_AVRO_ENCODE_SQL = _POSTS_SQL + f"""
+SELECT post_id, v_id AS key,
+       '0000000006' || {_string_hex_sql('v_id')} || {_string_hex_sql('v_from')}
+         || {_string_hex_sql('v_to')} || {_string_hex_sql('v_text')} AS frame_hex
+FROM v WHERE error_field IS NULL
+"""
+MESSAGE_END_TO_END_SQL = _POSTS_SQL + "," + _STORED_CTES.replace("stored AS", "prior AS") + """,
+final AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY priority, seq1, seq2) AS rn FROM (
+      SELECT 0 AS priority, 0 AS seq1, 0 AS seq2, id, "from", "to", text, 'store' AS source FROM message_store
+      UNION ALL
+      SELECT 1, seed_id, position, id, "from", "to", text, 'seed' FROM seed WHERE id IS NOT NULL
+      UNION ALL
+      SELECT 2, epoch_us(received_at), post_id, v_id, v_from, v_to, v_text, 'post' FROM v WHERE error_field IS NULL
+    )
+  ) WHERE rn = 1
+)
+SELECT id, "from", "to", text, source FROM final
+"""

@@ -16,6 +16,8 @@ from recordflow.functions.json_body import MESSAGE_FIELDS
 from recordflow.operators.graph import connected_components
 from recordflow.operators.ordering import first_by
 from recordflow.operators.sketches import approx_distinct
+from recordflow.plans.avro_sql import decoded_topic_sql
+from recordflow.sources.records import MESSAGE_FIELDS as MESSAGE_FIELDS_SQL
 from recordflow.sources.records import avro_records
 from recordflow.sources.tables import read_table
 
@@ -209,3 +211,109 @@ def user_message_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = connected_components(topic_edges.unionByName(store_edges))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select(F.col("node").alias("user_name"), "component", "size")
+
+
+# Reference SQL (DuckDB) for the jobs above, over views named after the tables.
+_MESSAGES_SQL = decoded_topic_sql("message_topic", "events-message-v1-value", MESSAGE_FIELDS_SQL) + """,
+ok AS (SELECT * FROM decoded WHERE status = 'ok'),
+firsts AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY "offset", "partition") AS rn FROM ok)
+  WHERE rn = 1
+)
+"""
+_SEED_CTES = """
+seed_docs AS (SELECT seed_id, CAST(json_extract(document, '$.messages') AS JSON[]) AS arr FROM store_seed),
+seed AS (
+  SELECT seed_id, CAST(position AS INTEGER) AS position,
+         json_extract_string(arr[position + 1], '$.id') AS id,
+         json_extract_string(arr[position + 1], '$.from') AS "from",
+         json_extract_string(arr[position + 1], '$.to') AS "to",
+         json_extract_string(arr[position + 1], '$.text') AS text
+  FROM (SELECT seed_id, arr, unnest(range(len(arr))) AS position FROM seed_docs)
+)
+"""
+
+MESSAGE_MATERIALIZE_TABLE_SQL = _MESSAGES_SQL + 'SELECT "partition", "offset", id, "from", "to", text FROM ok'
+MESSAGE_JSON_RENDER_SQL = _MESSAGES_SQL + """
+SELECT "partition", "offset",
+  '{"id":' || CAST(to_json(id) AS VARCHAR) || ',"from":' || CAST(to_json("from") AS VARCHAR)
+    || ',"to":' || CAST(to_json("to") AS VARCHAR) || ',"text":' || CAST(to_json(text) AS VARCHAR) || '}' AS json_full,
+  '{' || array_to_string(list_filter([
+      CASE WHEN id <> '' THEN '"id":' || CAST(to_json(id) AS VARCHAR) END,
+      CASE WHEN "from" <> '' THEN '"from":' || CAST(to_json("from") AS VARCHAR) END,
+      CASE WHEN "to" <> '' THEN '"to":' || CAST(to_json("to") AS VARCHAR) END,
+      CASE WHEN text <> '' THEN '"text":' || CAST(to_json(text) AS VARCHAR) END], lambda x: x IS NOT NULL), ',')
+    || '}' AS json_compact
+FROM ok
+"""
+MESSAGE_ID_CONFLICTS_SQL = _MESSAGES_SQL + """
+SELECT id, count(*) AS records, count(DISTINCT ["from", "to", text]) AS versions,
+       min("offset") AS first_offset, max("offset") AS last_offset
+FROM ok GROUP BY id HAVING count(*) >= 2
+"""
+MESSAGE_PAIR_COUNTS_SQL = _MESSAGES_SQL + 'SELECT "from", "to", count(*) AS messages FROM firsts GROUP BY "from", "to"'
+SENDER_ACTIVITY_SQL = _MESSAGES_SQL + """
+SELECT "from", count(*) AS messages, count(DISTINCT "to") AS recipients,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM firsts GROUP BY "from"
+"""
+MESSAGE_VOLUME_BY_HOUR_SQL = _MESSAGES_SQL + """
+SELECT date_trunc('hour', "timestamp") AS window_start, count(*) AS records FROM ok GROUP BY 1
+"""
+STORE_SEED_LOAD_SQL = "WITH " + _SEED_CTES + 'SELECT seed_id, position, id, "from", "to", text FROM seed'
+_STORED_CTES = _SEED_CTES + """,
+stored AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY priority, seq1, seq2) AS rn FROM (
+      SELECT 0 AS priority, 0 AS seq1, 0 AS seq2, id, "from", "to", text FROM message_store
+      UNION ALL
+      SELECT 1, seed_id, position, id, "from", "to", text FROM seed WHERE id IS NOT NULL
+    )
+  ) WHERE rn = 1
+)
+"""
+MESSAGE_LOOKUP_BY_ID_SQL = "WITH " + _STORED_CTES + """
+SELECT l.lookup_id, l.key, s.id IS NOT NULL AS found, s."from", s."to", s.text
+FROM lookup_keys l LEFT JOIN stored s ON l.key = s.id
+WHERE l.store_name = 'messages'
+"""
+MESSAGE_STORE_UPSERT_SQL = _MESSAGES_SQL + """
+SELECT id, "from", "to", text, 'store' AS origin FROM message_store
+UNION ALL
+SELECT id, "from", "to", text, 'topic' FROM firsts WHERE id NOT IN (SELECT id FROM message_store)
+"""
+MESSAGE_STORE_RECONCILE_SQL = _MESSAGES_SQL + """
+SELECT coalesce(f.id, s.id) AS id,
+       CASE WHEN s.id IS NULL THEN 'missing' WHEN f.id IS NULL THEN 'store_only' ELSE 'differs' END AS status,
+       f."partition", f."offset"
+FROM firsts f FULL OUTER JOIN message_store s ON f.id = s.id
+WHERE s.id IS NULL OR f.id IS NULL
+   OR f."from" IS DISTINCT FROM s."from" OR f."to" IS DISTINCT FROM s."to" OR f.text IS DISTINCT FROM s.text
+"""
+MESSAGE_MATERIALIZE_UNTIL_CONFLICT_SQL = _MESSAGES_SQL + """,
+c AS (
+  SELECT "partition", "offset", id,
+         id IN (SELECT id FROM message_store)
+         OR row_number() OVER (PARTITION BY "partition", id ORDER BY "offset") > 1 AS conflict
+  FROM ok
+),
+fc AS (SELECT "partition", min("offset") AS first_conflict FROM c WHERE conflict GROUP BY "partition")
+SELECT c."partition", c."offset", c.id,
+       CASE WHEN fc.first_conflict IS NULL OR c."offset" < fc.first_conflict THEN 'delivered'
+            WHEN c."offset" = fc.first_conflict THEN 'failed' ELSE 'not_attempted' END AS outcome
+FROM c LEFT JOIN fc ON c."partition" = fc."partition"
+"""
+USER_MESSAGE_COMPONENTS_SQL = _MESSAGES_SQL + """,
+links AS (
+  SELECT "from" AS a, "to" AS b FROM ok
+  UNION SELECT "from", "to" FROM message_store WHERE "from" IS NOT NULL AND "to" IS NOT NULL
+),
+und AS (SELECT a, b FROM links UNION SELECT b, a FROM links),
+reach AS (
+  SELECT a AS node, a AS root FROM und
+  UNION
+  SELECT u.b, r.root FROM reach r JOIN und u ON u.a = r.node
+),
+comp AS (SELECT node, min(root) AS component FROM reach GROUP BY node)
+SELECT node AS user_name, component, count(*) OVER (PARTITION BY component) AS size FROM comp
+"""

@@ -16,8 +16,10 @@ from recordflow.functions.text import trace_line, upper_text
 from recordflow.operators.ordering import first_by, running_count
 from recordflow.operators.sketches import heavy_hitters
 from recordflow.operators.transforms import filter_key_matches_id
-from recordflow.plans.words import anagram_count_totals
-from recordflow.sources.records import avro_records
+from recordflow.plans.avro_sql import decoded_topic_sql
+from recordflow.plans.text_sql import upper_sql, utf8_text_sql
+from recordflow.plans.words import _WORDS_CTES, anagram_count_totals
+from recordflow.sources.records import PERSON_FIELDS, avro_records
 from recordflow.sources.tables import read_table
 
 PERSON = ["id", "name", "lastname"]
@@ -154,3 +156,74 @@ def count_state_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
     )
     return lookups.join(stores, ["store_name", "key"], "left").select("lookup_id", "store_name", "key", "count")
+
+
+# Reference SQL (DuckDB) for the jobs above, over views named after the tables.
+_PERSONS_SQL = decoded_topic_sql("person_topic", "persons-v1-value", PERSON_FIELDS) + f""",
+p AS (SELECT *, {utf8_text_sql('key')} AS key_text FROM decoded),
+ok AS (SELECT * FROM p WHERE status = 'ok'),
+valid AS (SELECT * FROM ok WHERE key_text = id),
+store AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY "offset", "partition") AS rn FROM valid)
+  WHERE rn = 1
+)
+"""
+
+PERSON_SCHEMA_RESOLUTION_SQL = _PERSONS_SQL + """
+SELECT "partition", "offset", schema_id, status, id, name, lastname FROM p
+"""
+DEDUP_PERSON_TOPIC_SQL = _PERSONS_SQL + 'SELECT id, name, lastname, "partition", "offset" FROM store'
+DEDUP_DROP_AUDIT_SQL = _PERSONS_SQL + """
+SELECT "partition", "offset",
+       CASE WHEN status <> 'ok' THEN 'undecodable' ELSE 'key_mismatch' END AS reason,
+       CASE WHEN status = 'ok' THEN id END AS id,
+       CAST(NULL AS INTEGER) AS kept_partition, CAST(NULL AS BIGINT) AS kept_offset
+FROM p WHERE status <> 'ok' OR key_text IS NULL OR key_text <> id
+UNION ALL
+SELECT v."partition", v."offset", 'duplicate', v.id, s."partition", s."offset"
+FROM valid v JOIN store s ON v.id = s.id
+WHERE NOT (v."partition" = s."partition" AND v."offset" = s."offset")
+"""
+PERSON_NAME_VARIANTS_SQL = _PERSONS_SQL + """
+SELECT id, count(*) AS records, count(DISTINCT [name, lastname]) AS variants,
+       first(name ORDER BY "offset", "partition") AS first_name
+FROM valid GROUP BY id
+"""
+PERSON_STATE_LOOKUP_SQL = _PERSONS_SQL + """
+SELECT l.lookup_id, l.key, s.id IS NOT NULL AS found, s.name, s.lastname
+FROM lookup_keys l LEFT JOIN store s ON l.key = s.id
+WHERE l.store_name = 'persons'
+"""
+PERSON_STATE_SIZE_SQL = _PERSONS_SQL + "SELECT count(DISTINCT id) AS entries FROM valid"
+PERSON_TRACE_SQL = _PERSONS_SQL + """
+SELECT "partition", "offset", id, name, lastname, id || ' ' || name || ' ' || lastname AS trace FROM ok
+"""
+UPPERCASE_PERSON_TOPIC_SQL = _PERSONS_SQL + f"""
+SELECT "partition", "offset", key_text AS key,
+       {upper_sql('id')} AS id, {upper_sql('name')} AS name, {upper_sql('lastname')} AS lastname
+FROM ok
+"""
+UPPERCASE_DEDUP_PERSON_SQL = _PERSONS_SQL + f""",
+up AS (
+  SELECT "partition", "offset", key_text,
+         {upper_sql('id')} AS id, {upper_sql('name')} AS name, {upper_sql('lastname')} AS lastname
+  FROM ok
+)
+SELECT id, name, lastname, "partition", "offset" FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY "offset", "partition") AS rn FROM up WHERE key_text = id
+) WHERE rn = 1
+"""
+NAME_COUNT_TOTALS_SQL = _PERSONS_SQL + "SELECT name, count(*) AS count FROM ok GROUP BY name"
+NAME_COUNT_TOPIC_SQL = _PERSONS_SQL + """
+SELECT "partition", "offset", name, row_number() OVER (PARTITION BY name ORDER BY "offset", "partition") AS count
+FROM ok
+"""
+COUNT_STATE_LOOKUP_SQL = _PERSONS_SQL + "," + _WORDS_CTES + """
+SELECT l.lookup_id, l.store_name, l.key, c.count
+FROM lookup_keys l LEFT JOIN (
+  SELECT 'anagram_counts' AS store_name, anagram_key AS key, count(*) AS count FROM a GROUP BY anagram_key
+  UNION ALL
+  SELECT 'name_counts', name, count(*) FROM ok GROUP BY name
+) c ON l.store_name = c.store_name AND l.key = c.key
+WHERE l.store_name IN ('anagram_counts', 'name_counts')
+"""

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions.avro import encode_frame
+from recordflow.plans.avro_sql import decoded_topic_sql
+from recordflow.plans.text_sql import utf8_text_sql
 from recordflow.sources.records import SUBSCRIBER_FIELDS, avro_records
 from recordflow.sources.registry import read_registry, subject_schemas
 
@@ -28,3 +30,16 @@ def subscriber_avro_produce(spark: SparkSession, tables_dir: str, schema_id: int
     ).where(F.col("schema_id") == schema_id)
     frame = encode_frame(schema, {f: F.col(f) for f in SUBSCRIBER})
     return typed.select("partition", "offset", F.col("key_text").alias("key"), F.hex(frame).alias("frame_hex"))
+
+
+# Reference SQL (DuckDB) for the jobs above, over views named after the tables.
+_SUBSCRIBERS_SQL = decoded_topic_sql("subscriber_topic", "subscribers-v1-value", SUBSCRIBER_FIELDS)
+
+SUBSCRIBER_AVRO_CONSUME_SQL = _SUBSCRIBERS_SQL + f"""
+SELECT "partition", "offset", {utf8_text_sql('key')} AS key, status, id, name, age, is_qa_automation FROM decoded
+"""
+# Encoding a decoded frame must give back its bytes, so the input value is the expected frame.
+SUBSCRIBER_AVRO_PRODUCE_SQL = _SUBSCRIBERS_SQL + f"""
+SELECT "partition", "offset", {utf8_text_sql('key')} AS key, hex(value) AS frame_hex
+FROM decoded WHERE status = 'ok' AND schema_id = 5
+"""

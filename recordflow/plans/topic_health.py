@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.avro import OK, header_schema_id
 from recordflow.operators.ordering import next_in_group, prior_max
-from recordflow.sources.records import avro_records
+from recordflow.plans.avro_sql import decoded_topic_cte
+from recordflow.plans.text_sql import utf8_text_sql
+from recordflow.sources.records import READER_FIELDS, avro_records
 from recordflow.sources.registry import read_registry, registered_ids
 from recordflow.sources.topics import distinct_positions, read_topics
 
@@ -117,3 +119,86 @@ def bad_frame_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
         out = out.unionByName(p)
     return out
 
+
+
+# Reference SQL (DuckDB) for the jobs above, over views named after the tables.
+_ALL_TOPICS = """(
+  SELECT * FROM text_topic UNION ALL SELECT * FROM person_topic
+  UNION ALL SELECT * FROM subscriber_topic UNION ALL SELECT * FROM message_topic
+)"""
+_AVRO_TOPICS = """(
+  SELECT * FROM person_topic UNION ALL SELECT * FROM subscriber_topic UNION ALL SELECT * FROM message_topic
+)"""
+
+TOPIC_PARTITION_SUMMARY_SQL = f"""
+WITH pos AS (
+  SELECT DISTINCT topic, "partition", "offset", "timestamp", key IS NULL AS null_key, value IS NULL AS tombstone
+  FROM {_ALL_TOPICS}
+)
+SELECT topic, "partition", count(*) AS records,
+       count(*) FILTER (WHERE null_key) AS null_keys, count(*) FILTER (WHERE tombstone) AS tombstones,
+       min("offset") AS min_offset, max("offset") AS max_offset,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts,
+       max("offset") - min("offset") + 1 - count(*) AS missing_offsets
+FROM pos GROUP BY topic, "partition"
+"""
+OFFSET_GAP_REPORT_SQL = f"""
+WITH pos AS (SELECT DISTINCT topic, "partition", "offset" FROM {_ALL_TOPICS}),
+n AS (SELECT *, lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS next_offset FROM pos)
+SELECT topic, "partition", "offset" + 1 AS gap_start, next_offset - 1 AS gap_end, next_offset - "offset" - 1 AS missing
+FROM n WHERE next_offset - "offset" > 1
+"""
+LATE_RECORD_REPORT_SQL = f"""
+WITH pos AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM {_ALL_TOPICS}),
+m AS (
+  SELECT *, max("timestamp") OVER (
+    PARTITION BY topic, "partition" ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+  ) AS prior_max_ts
+  FROM pos
+)
+SELECT topic, "partition", "offset", "timestamp", prior_max_ts,
+       (epoch_us(prior_max_ts) - epoch_us("timestamp")) / 1000000.0 AS lateness_seconds
+FROM m WHERE "timestamp" < prior_max_ts
+"""
+REDELIVERY_REPORT_SQL = f"""
+SELECT topic, "partition", "offset", count(*) AS copies FROM {_ALL_TOPICS}
+GROUP BY topic, "partition", "offset" HAVING count(*) > 1
+"""
+HOT_KEY_REPORT_SQL = f"""
+WITH pos AS (SELECT DISTINCT topic, "partition", "offset", key FROM {_ALL_TOPICS}),
+c AS (SELECT topic, key_text AS key, count(*) AS records
+      FROM (SELECT topic, {utf8_text_sql('key')} AS key_text FROM pos) GROUP BY topic, key_text),
+t AS (SELECT topic, sum(records) AS positions FROM c GROUP BY topic)
+SELECT c.topic, c.key, c.records, c.records / t.positions AS share
+FROM c JOIN t USING (topic) WHERE c.records / t.positions >= 0.01
+"""
+SCHEMA_ID_USAGE_SQL = f"""
+WITH pos AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM {_AVRO_TOPICS}),
+h AS (
+  SELECT topic, "timestamp",
+         CASE WHEN octet_length(value) >= 5 AND substr(hex(value), 1, 2) = '00'
+              THEN CAST(('0x' || substr(hex(value), 3, 8)) AS BIGINT) END AS uid
+  FROM pos
+),
+s AS (
+  SELECT topic, "timestamp", CAST(CASE WHEN uid >= 2147483648 THEN uid - 4294967296 ELSE uid END AS INTEGER) AS schema_id
+  FROM h WHERE uid IS NOT NULL
+)
+SELECT topic, schema_id, count(*) AS records, min("timestamp") AS first_ts, max("timestamp") AS last_ts,
+       EXISTS (SELECT 1 FROM avro_schemas a WHERE a.schema_id = s.schema_id AND a.subject = s.topic || '-value')
+         AS registered
+FROM s GROUP BY topic, schema_id
+"""
+BAD_FRAME_QUARANTINE_SQL = (
+    "WITH RECURSIVE "
+    + decoded_topic_cte("person_topic", "persons-v1-value", READER_FIELDS["person_topic"], "_p") + ","
+    + decoded_topic_cte("subscriber_topic", "subscribers-v1-value", READER_FIELDS["subscriber_topic"], "_s") + ","
+    + decoded_topic_cte("message_topic", "events-message-v1-value", READER_FIELDS["message_topic"], "_m")
+    + """
+SELECT topic, "partition", "offset", status AS reason, hex(value) AS value_hex FROM decoded_p WHERE status <> 'ok'
+UNION ALL
+SELECT topic, "partition", "offset", status, hex(value) FROM decoded_s WHERE status <> 'ok'
+UNION ALL
+SELECT topic, "partition", "offset", status, hex(value) FROM decoded_m WHERE status <> 'ok'
+"""
+)

@@ -15,6 +15,7 @@ from recordflow.functions.text import anagram_key, upper_text
 from recordflow.functions.utf8 import encode_utf8, is_valid_utf8
 from recordflow.operators.ordering import first_by, running_count
 from recordflow.operators.sketches import approx_distinct
+from recordflow.plans.text_sql import upper_sql, utf8_text_sql, utf8_valid_sql
 from recordflow.sources.records import text_records
 from recordflow.sources.tables import read_table
 from recordflow.sources.topics import distinct_positions, read_topic
@@ -126,3 +127,55 @@ def delivery_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
         f["offset"].alias("offset"),
         f["timestamp"].alias("timestamp"),
     )
+
+
+# Reference SQL (DuckDB) for the jobs above, over views named after the tables.
+_WORDS_CTES = f"""
+tpos AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", key, value FROM text_topic),
+w AS (
+  SELECT topic, "partition", "offset", "timestamp", value IS NULL AS tombstone,
+         {utf8_text_sql('key')} AS key_text, {utf8_text_sql('value')} AS value_text,
+         {utf8_valid_sql('value')} AS valid_utf8
+  FROM tpos
+),
+a AS (
+  SELECT *, array_to_string(list_sort(string_split(replace(value_text, ' ', ''), '')), '') AS anagram_key
+  FROM w WHERE NOT tombstone
+)
+"""
+_WORDS_SQL = "WITH " + _WORDS_CTES
+
+UPPERCASE_TEXT_TOPIC_SQL = _WORDS_SQL + f"""
+SELECT "partition", "offset", key_text AS key, {upper_sql('value_text')} AS value FROM w WHERE NOT tombstone
+"""
+ANAGRAM_COUNT_TOPIC_SQL = _WORDS_SQL + """
+SELECT "partition", "offset", anagram_key,
+       row_number() OVER (PARTITION BY anagram_key ORDER BY "offset", "partition") AS count
+FROM a
+"""
+ANAGRAM_COUNT_TOTALS_SQL = _WORDS_SQL + "SELECT anagram_key, count(*) AS count FROM a GROUP BY anagram_key"
+ANAGRAM_GROUP_MEMBERS_SQL = _WORDS_SQL + """
+SELECT anagram_key, value_text AS value, count(*) AS occurrences FROM a GROUP BY anagram_key, value_text
+"""
+CONVERT_PRIMITIVE_RECORDS_SQL = _WORDS_SQL + """
+SELECT "partition", "offset", key_text AS key, value_text AS value, valid_utf8 FROM w
+"""
+ENCODE_COUNT_RECORDS_SQL = _WORDS_SQL + """
+SELECT hex(encode(anagram_key)) AS key_hex, printf('%016X', count(*)) AS value_hex FROM a GROUP BY anagram_key
+"""
+FIND_FIRST_RECORD_SQL = _WORDS_SQL + """
+SELECT "partition", "offset", "timestamp", key_text AS key, value_text AS value
+FROM w WHERE value_text = (SELECT value FROM send_log ORDER BY send_id LIMIT 1)
+ORDER BY "offset", "partition" LIMIT 1
+"""
+DELIVERY_RECEIPTS_SQL = _WORDS_SQL + """,
+f AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY topic, key_text, value_text ORDER BY "offset", "partition") AS rn
+    FROM w WHERE NOT tombstone
+  ) WHERE rn = 1
+)
+SELECT s.send_id, f.topic IS NOT NULL AS delivered, f."partition", f."offset", f."timestamp"
+FROM send_log s
+LEFT JOIN f ON s.topic = f.topic AND s.key IS NOT DISTINCT FROM f.key_text AND s.value = f.value_text
+"""
