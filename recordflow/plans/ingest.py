@@ -17,7 +17,7 @@ from recordflow.functions.json_body import MESSAGE_FIELDS, field_kind, json_obje
 from recordflow.plans.messages import _STORED_CTES, _ranked_union, _seed_part, _store_part
 from recordflow.sources.records import MESSAGE_FIELDS as MESSAGE_READER
 from recordflow.sources.registry import read_registry, subject_schemas
-from recordflow.sources.tables import read_table
+from recordflow.sources.tables import read_table, spread_for_cpu
 
 MESSAGE = list(MESSAGE_FIELDS)
 MESSAGE_SCHEMA_ID = 6
@@ -27,7 +27,7 @@ MESSAGE_TOPIC = "events-message-v1"
 def validated_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(post_id, received_at, body, status, error_field, id, from, to, text) for every post."""
     posts = read_table(spark, tables_dir, "message_posts")
-    return validate_posts(posts)
+    return validate_posts(spread_for_cpu(posts))
 
 
 def validate_posts(posts: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def ingest_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def post_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per message field, over object bodies: missing, JSON null, non-string and string counts."""
-    posts = read_table(spark, tables_dir, "message_posts")
+    posts = spread_for_cpu(read_table(spark, tables_dir, "message_posts"))
     obj = posts.select(json_object(F.col("body")).alias("obj")).where(F.col("obj").isNotNull())
     rows = obj.select(
         F.explode(

@@ -19,6 +19,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Run generated code the JIT can compile; wider stages fall back per stage.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from recordflow.functions.avro import OK, decode_frames
 from recordflow.functions.utf8 import decode_utf8
 from recordflow.sources.registry import read_registry, subject_schemas
+from recordflow.sources.tables import spread_for_cpu
 from recordflow.sources.topics import TOPIC_TABLES, distinct_positions, read_topic, subject_of
 
 # Reader schemas of the record types, fields in declaration order.
@@ -36,7 +37,7 @@ def text_records(spark: SparkSession, tables_dir: str, columns: list[str], keep_
     raw = read_topic(spark, tables_dir, "text_topic")
     if not keep_tombstones:
         raw = raw.where(F.col("value").isNotNull())
-    typed = raw.withColumns({"key_text": decode_utf8("key"), "value_text": decode_utf8("value")})
+    typed = spread_for_cpu(raw).withColumns({"key_text": decode_utf8("key"), "value_text": decode_utf8("value")})
     return distinct_positions(typed.select(*_with_position(columns, with_status=False)))
 
 
@@ -62,7 +63,7 @@ def avro_records(
     """
     registry = registry if registry is not None else read_registry(spark, tables_dir)
     schemas = subject_schemas(registry, subject_of(TOPIC_TABLES[table]))
-    raw = read_topic(spark, tables_dir, table).where(F.col("value").isNotNull())
+    raw = spread_for_cpu(read_topic(spark, tables_dir, table).where(F.col("value").isNotNull()))
     decoded = decode_frames(raw, schemas, READER_FIELDS[table]).withColumn("key_text", decode_utf8("key"))
     out = distinct_positions(decoded.select(*_with_position(columns)))
     if only_ok:
