@@ -11,13 +11,16 @@ a replay, so a batch retried after a failure is written once.
 from __future__ import annotations
 
 import os
+import time
 import urllib.request
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import DataStreamWriter
 
 from recordflow.session import ship_by_value
@@ -54,6 +57,17 @@ def read_batch_table(spark, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(os.path.join(path, "batch_id=*"))
 
 
+def append_attempt(df: DataFrame, path: str, batch_id: int) -> None:
+    """Log one attempt at a micro-batch in a folder of its own, so a replay never erases an earlier attempt."""
+    attempt = f"attempt={int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(os.path.join(path, f"batch_id={batch_id}", attempt))
+
+
+def read_attempts(spark, path: str, schema: T.StructType) -> DataFrame:
+    """Every logged attempt written by ``append_attempt``."""
+    return spark.read.schema(schema).parquet(os.path.join(path, "batch_id=*", "attempt=*"))
+
+
 def http_post_transport(url: str, timeout: float = 30.0) -> Callable[[str], int]:
     """POST a JSON body to ``url`` and return the status; the store answers 201 when it stores a message."""
 
@@ -128,18 +142,23 @@ def http_sink(
     """A ``foreachBatch`` function delivering decoded messages to an HTTP store.
 
     Offsets already logged as delivered by an earlier attempt are skipped, the
-    outcomes are logged once per batch, and the stream fails after the log is
-    written when any record failed, as the store's first conflict stops the job.
+    outcomes of each attempt are appended to the log, and the stream fails
+    after the log is written when any record failed, as the store's first
+    conflict stops the job.  A crash between a POST and the log write repeats
+    that POST on replay, so delivery is at least once.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         todo = batch
-        if os.path.exists(outcome_log):
-            done = read_batch_table(spark, outcome_log, OUTCOME_SCHEMA).where(F.col("outcome") == "delivered")
+        try:
+            done = read_attempts(spark, outcome_log, OUTCOME_SCHEMA).where(F.col("outcome") == "delivered")
             todo = batch.join(done.select("partition", "offset"), ["partition", "offset"], "left_anti")
+        except AnalysisException:
+            # No outcome log yet: nothing was delivered before.
+            todo = batch
         outcomes = deliver_in_order(todo, transport_factory).cache()
-        write_batch_table(outcomes, outcome_log, batch_id)
+        append_attempt(outcomes, outcome_log, batch_id)
         failed = outcomes.where(F.col("outcome") == "failed").limit(1).collect()
         outcomes.unpersist()
         if failed:

@@ -129,3 +129,29 @@ def test_http_delivery_fails_on_200(spark):
     assert (got["status"], got["outcome"]) == (200, "failed")
     assert OUTCOME_SCHEMA.names == ["partition", "offset", "id", "status", "outcome"]
 
+
+
+def test_http_sink_logs_once_and_skips_delivered_offsets_on_replay(spark, scratch):
+    # The store below is made up for the test: it answers 201 for every message and counts requests in a file.
+    calls = os.path.join(scratch, "calls.txt")
+
+    def store():
+        def post(body):
+            with open(calls, "a") as f:
+                f.write(json.loads(body)["id"] + "\n")
+            return 201
+
+        return post
+
+    from recordflow.streaming.sinks import http_sink, read_attempts
+
+    rows = [(0, i, f"m-{i}", "a", "b", "c") for i in range(5)]
+    batch = spark.createDataFrame(rows, "partition int, offset bigint, id string, `from` string, `to` string, text string")
+    log = os.path.join(scratch, "outcomes")
+    sink = http_sink(store, log)
+    sink(batch, 0)
+    sink(batch, 0)
+    with open(calls) as f:
+        assert sorted(f.read().split()) == [f"m-{i}" for i in range(5)]
+    logged = read_attempts(spark, log, OUTCOME_SCHEMA)
+    assert logged.where("outcome = 'delivered'").count() == 5
