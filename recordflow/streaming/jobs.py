@@ -29,7 +29,7 @@ from recordflow.functions.text import anagram_key, upper_text
 from recordflow.functions.utf8 import decode_utf8, encode_utf8
 from recordflow.plans.ingest import MESSAGE_SCHEMA_ID, MESSAGE_TOPIC, validate_posts
 from recordflow.session import ship_by_value
-from recordflow.sources.records import MESSAGE_FIELDS, PERSON_FIELDS
+from recordflow.sources.records import MESSAGE_FIELDS, PERSON_FIELDS, SUBSCRIBER_FIELDS
 from recordflow.sources.registry import subject_schemas
 from recordflow.sources.tables import read_table_stream
 from recordflow.streaming.sinks import topic_writer, write_batch_table
@@ -228,3 +228,61 @@ def state_lookup(spark: SparkSession, checkpoint: str, keys: DataFrame, key_col:
 def state_size(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Exact number of keys held in a stateful job's state."""
     return spark.read.format("statestore").load(checkpoint).agg(F.count(F.lit(1)).alias("entries"))
+
+
+def start_uppercase_persons(
+    spark: SparkSession, source: str, registry: DataFrame, sink: str, rejects: str, checkpoint: str,
+    schema_id: int = 1, **trigger,
+) -> StreamingQuery:
+    """Upper-case id, name and lastname of each decodable person and write it back as Avro under ``schema_id``.
+
+    The record key is kept as it is; undecodable values go to the reject table
+    with their reason, and every written record carries its trace line.
+    """
+    schema = next(s for s in subject_schemas(registry, "persons-v1-value") if s.schema_id == schema_id)
+    decoded = person_stream(spark, source, registry).dropDuplicates(["topic", "partition", "offset"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.cache()
+        upper = batch.where(F.col("status") == OK).select(
+            "key", "topic", "partition", "offset", "timestamp", *[upper_text(f).alias(f) for f, _ in PERSON_FIELDS]
+        )
+        out = upper.select(
+            "key", encode_frame(schema, {f: F.col(f) for f, _ in PERSON_FIELDS}).alias("value"), "topic", "partition",
+            "offset", "timestamp", F.concat_ws(" ", "id", "name", "lastname").alias("trace"),
+        )
+        bad = batch.where(F.col("status") != OK).select(
+            "topic", "partition", "offset", F.col("status").alias("reason"), F.hex("value").alias("value_hex")
+        )
+        write_batch_table(out, sink, batch_id)
+        write_batch_table(bad, rejects, batch_id)
+        batch.unpersist()
+
+    writer = decoded.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def start_subscriber_consume(
+    spark: SparkSession, source: str, registry: DataFrame, typed: str, rejects: str, checkpoint: str, **trigger
+) -> StreamingQuery:
+    """Decode the subscribers topic: 'ok' rows to a typed table, bad frames with their reason to a reject table."""
+    schemas = subject_schemas(registry, "subscribers-v1-value")
+    raw = read_table_stream(spark, source, "subscriber_topic").where(F.col("value").isNotNull())
+    decoded = decode_frames(raw, schemas, SUBSCRIBER_FIELDS).withColumn("key_text", decode_utf8("key"))
+    decoded = decoded.dropDuplicates(["topic", "partition", "offset"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.cache()
+        ok = batch.where(F.col("status") == OK).select(
+            "partition", "offset", F.col("key_text").alias("key"), *[f for f, _ in SUBSCRIBER_FIELDS]
+        )
+        bad = batch.where(F.col("status") != OK).select(
+            "partition", "offset", F.col("key_text").alias("key"), F.col("status").alias("reason"),
+            F.hex("value").alias("value_hex"),
+        )
+        write_batch_table(ok, typed, batch_id)
+        write_batch_table(bad, rejects, batch_id)
+        batch.unpersist()
+
+    writer = decoded.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()

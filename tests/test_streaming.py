@@ -155,3 +155,27 @@ def test_http_sink_logs_once_and_skips_delivered_offsets_on_replay(spark, scratc
         assert sorted(f.read().split()) == [f"m-{i}" for i in range(5)]
     logged = read_attempts(spark, log, OUTCOME_SCHEMA)
     assert logged.where("outcome = 'delivered'").count() == 5
+
+
+def test_subscriber_and_uppercase_person_streams(spark, scratch):
+    from recordflow.plans import subscribers
+
+    tables = data_dir("odd")
+    registry = read_registry(spark, tables)
+    subs = os.path.join(scratch, "subs")
+    land_in_order("subscriber_topic", tables, subs, 2)
+    typed, rejects = os.path.join(scratch, "typed"), os.path.join(scratch, "sub_rejects")
+    jobs.start_subscriber_consume(spark, subs, registry, typed, rejects, os.path.join(scratch, "c1")).awaitTermination()
+    expected = subscribers.subscriber_avro_consume(spark, tables)
+    got_ok = spark.read.parquet(os.path.join(typed, "batch_id=*")).count()
+    got_bad = spark.read.parquet(os.path.join(rejects, "batch_id=*")).count()
+    assert got_ok == expected.where("status = 'ok'").count()
+    assert got_bad == expected.where("status <> 'ok'").count()
+
+    src = os.path.join(scratch, "persons")
+    land_in_order("person_topic", tables, src, 2)
+    sink, prej = os.path.join(scratch, "upper"), os.path.join(scratch, "person_rejects")
+    jobs.start_uppercase_persons(spark, src, registry, sink, prej, os.path.join(scratch, "c2")).awaitTermination()
+    written = spark.read.parquet(os.path.join(sink, "batch_id=*"))
+    assert written.count() == persons.uppercase_person_topic(spark, tables).count()
+    assert written.where(F.col("trace").isNull()).count() == 0
