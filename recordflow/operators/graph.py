@@ -1,20 +1,16 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
-Min-label propagation with pointer jumping, all as DataFrame joins and
-aggregates.  Every node starts with the smallest name among itself and its
-neighbours.  Each round:
-
-1. propagate: a node takes the smallest label of its neighbours,
-2. jump: a node takes the label of the node its label names,
-
-until no label changes.  Labels only decrease and always name a node of the
-same component, so at the fixed point every node carries its component's
-smallest name.  Jumping halves label chains, so a long path needs a number of
-rounds logarithmic in its length rather than linear.
-
-Neighbour minima are aggregates, which combine map-side before the shuffle, so
-a hub with millions of links does not pile up on one task.  Each round's
-labels are checkpointed to the session's checkpoint directory to cut lineage.
+Large-star and small-star steps alternate until the edges stop changing.  A
+large-star step links each node's larger neighbours to the smallest node it
+knows; a small-star step does the same with its smaller neighbours and itself.
+Both keep components intact and never add edges, and together they turn every
+component into a star around its smallest node, long paths included, in a
+number of steps that grows with the logarithm of a component's size.
+
+The smallest neighbour of a node is an aggregate, which combines before the
+shuffle, and the join that follows is one that adaptive execution can split,
+so a hub with a large share of all edges does not fill one task.  Each step's
+edges are written to the checkpoint folder and the previous ones deleted.
 """
 
 from __future__ import annotations
@@ -22,47 +18,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.session import reliable_checkpoint
-
-
-def _neighbour_min(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """(node, label): the smallest label among each node's neighbours."""
-    return (
-        edges.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("dst_label")), "dst")
-        .groupBy(F.col("src").alias("node"))
-        .agg(F.min("dst_label").alias("label"))
-    )
-
-
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
-    """(node, component): the smallest node name of each node's component, compared by code point."""
-    e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).where(
-        F.col("src").isNotNull() & F.col("dst").isNotNull()
-    )
-    both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = reliable_checkpoint(both)
-    labels = both.groupBy(F.col("src").alias("node")).agg(F.least(F.first("src"), F.min("dst")).alias("label"))
-    labels = reliable_checkpoint(labels)
-
-    for _ in range(max_rounds):
-        propagated = (
-            labels.join(_neighbour_min(both, labels).withColumnRenamed("label", "nbr"), "node", "left")
-            .select("node", F.least("label", F.coalesce("nbr", "label")).alias("label"))
-        )
-        jumped = (
-            propagated.join(
-                propagated.select(F.col("node").alias("label"), F.col("label").alias("label_of_label")), "label", "left"
-            )
-            .select("node", F.least("label", F.coalesce("label_of_label", "label")).alias("label"))
-        )
-        jumped = reliable_checkpoint(jumped)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+from recordflow.session import written
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """`edges` holds (high, low) with high > low; the result does too."""
+    both = edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
+    hubs = both.groupBy("high").agg(F.min("low").alias("hub")).select(F.col("high").alias("low"), F.least("high", "hub").alias("hub"))
+    return edges.join(hubs, "low").select("high", F.col("hub").alias("low")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    hubs = edges.groupBy("high").agg(F.min("low").alias("hub"))
+    moved = edges.join(hubs, "high").where(F.col("low") != F.col("hub")).select(F.col("low").alias("high"), F.col("hub").alias("low"))
+    return moved.unionByName(hubs.select("high", F.col("hub").alias("low"))).distinct()
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """(node, component): the smallest node of each node's component.
+
+    Edges with a null end are left out; a node linked only to itself is a
+    component of its own.  Strings compare by code point.
+    """
+    linked = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a is not null and b is not null")
+    linked, _ = written(linked.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct())
+    current, delete = linked.where("high > low"), None
+    before = None
+    while True:
+        stars, delete_next = written(_small_star(_large_star(current)))
+        after = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
+        if delete:
+            delete()
+        current, delete = stars, delete_next
+        if after == before:
+            break
+        before = after
+    hubs = current.select(F.col("low").alias("node")).distinct().select("node", F.col("node").alias("component"))
+    members = current.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(hubs)
+    alone = linked.where("high = low").select(F.col("high").alias("node")).join(members, "node", "left_anti")
+    return members.unionByName(alone.select("node", F.col("node").alias("component")))

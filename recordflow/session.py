@@ -1,13 +1,15 @@
 """Session settings the jobs rely on.
 
-Jobs read the shared checkpoint folder from ``spark.checkpoint.dir`` and never
-fall back to a machine-local temporary folder: on a cluster, a checkpoint must
-survive the loss of the executor that wrote it.
+Jobs cut long lineage by writing a table to the folder that
+``spark.checkpoint.dir`` names, or else to one under the warehouse.  Every
+executor can reach both, so a written table survives the loss of the executor
+that wrote it.
 """
 
 from __future__ import annotations
 
-import tempfile
+from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,28 +27,22 @@ RECOMMENDED_CONF = {
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session's ``spark.checkpoint.dir``.
-
-    Only a single-machine session (``local`` master) without the setting gets
-    a fresh folder of its own; a cluster session must name a shared folder.
-    """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if path:
-        return path
-    if spark.sparkContext.master.startswith("local"):
-        path = tempfile.mkdtemp(prefix="recordflow-checkpoint-")
-        spark.conf.set("spark.checkpoint.dir", path)
-        return path
-    raise RuntimeError("spark.checkpoint.dir is not set; name a folder every executor can reach")
-
-
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy."""
+    """The folder for written intermediate tables, shared by the driver and all executors."""
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    return named or f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints"
+
+
+def written(df: DataFrame) -> tuple[DataFrame, Callable[[], None]]:
+    """``df`` as a table in the checkpoint folder, and a function that deletes that table."""
     spark = df.sparkSession
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(checkpoint_dir(spark))
-    return df.checkpoint(eager=True)
+    path = f"{checkpoint_dir(spark).rstrip('/')}/table-{uuid4().hex}"
+    df.write.parquet(path)
+
+    def delete() -> None:
+        target = spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+    return spark.read.schema(df.schema).parquet(path), delete
 
 
 def ship_by_value() -> None:

@@ -107,3 +107,12 @@ def test_connected_components_against_union_find(spark):
         members[find(node)].append(node)
     expected = {node: min(group) for group in members.values() for node in group}
     assert got == expected
+
+
+def test_connected_components_of_a_long_shuffled_path(spark):
+    names = list(range(5000))
+    random.Random(5).shuffle(names)
+    df = spark.createDataFrame(list(zip(names, names[1:])), "src bigint, dst bigint")
+    got = connected_components(df).collect()
+    assert len(got) == 5000
+    assert {r["component"] for r in got} == {0}
