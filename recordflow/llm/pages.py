@@ -83,13 +83,17 @@ def parse(html: str) -> Element:
     return root
 
 
+def _mark(text: str) -> str:
+    return blake2b(text.encode("utf-8", "replace"), digest_size=8).hexdigest()
+
+
 def wrapper_of(element: Element) -> dict:
     """The wrapper of one page: repeated groups folded, each text slot with its text's hash."""
     found: dict = {}
     for child in element[1]:
         if isinstance(child, str):
             if text := _WHITE.sub(" ", child).strip(" "):
-                mark = blake2b(text.encode("utf-8", "replace"), digest_size=8).hexdigest()
+                mark = _mark(text)
                 found["#"] = mark if found.get("#", mark) == mark else "*"
         else:
             inner = wrapper_of(child)
@@ -147,11 +151,10 @@ def _collect(element: Element, wrapper: dict | None, out: list[str]) -> None:
             out.append(" " * block)
 
 
-def main_text(html: str, wrapper: dict, shared: bool) -> str:
+def main_text(html: str, wrapper: dict | None) -> str:
     """The text of a page's articles, or of all slots of its host's wrapper if it has none.
 
-    `shared` tells that the wrapper comes from several different pages; texts
-    of a lone page are all taken as slots.
+    Without a wrapper, all texts are taken as slots.
     """
     page, out = parse(html), []
     if found := _articles(page):
@@ -159,7 +162,7 @@ def main_text(html: str, wrapper: dict, shared: bool) -> str:
             _collect(article, None, out)
             out.append(" ")
     else:
-        _collect(page, wrapper if shared else None, out)
+        _collect(page, wrapper, out)
     return _WHITE.sub(" ", "".join(out)).strip(" ")
 
 
@@ -168,25 +171,28 @@ def _host(url: str) -> F.Column:
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """(host, wrapper, shared) from columns `host` and `html`; wrappers are JSON."""
-    schema = pa.schema([("host", pa.string()), ("wrapper", pa.string()), ("shared", pa.bool_())])
+    """(host, wrapper, page) from columns `host` and `html`; wrappers are JSON.
+
+    `page` is the hash of the only page that a wrapper comes from, or `*` if
+    it comes from pages that differ.
+    """
+    schema = pa.schema([("host", pa.string()), ("wrapper", pa.string()), ("page", pa.string())])
 
     def flush(found: dict) -> pa.RecordBatch:
-        rows = [(host, json.dumps(w, sort_keys=True), shared) for host, (w, shared) in found.items()]
+        rows = [(host, json.dumps(w, sort_keys=True), page) for host, (w, page) in found.items()]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
 
-    def add(found: dict, host: str, wrapper: dict, shared: bool) -> None:
-        known = found.get(host)
-        if known is None:
-            found[host] = (wrapper, shared)
-        elif known[0] != wrapper:
-            found[host] = (aligned(known[0], wrapper), True)
+    def add(found: dict, host: str, wrapper: dict, page: str) -> None:
+        known = found.setdefault(host, (wrapper, page))
+        if known != (wrapper, page):
+            found[host] = (aligned(known[0], wrapper), page if page == known[1] else "*")
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict = {}
         for batch in batches:
             for host, html in zip(batch[0], batch[1]):
-                add(found, host.as_py(), wrapper_of(parse(html.as_py() or "")), False)
+                text = html.as_py() or ""
+                add(found, host.as_py(), wrapper_of(parse(text)), _mark(text))
                 if len(found) >= 5000:
                     yield flush(found)
                     found = {}
@@ -197,10 +203,10 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         found: dict = {}
         for batch in batches:
             for row in batch.to_pylist():
-                add(found, row["host"], json.loads(row["wrapper"]), row["shared"])
+                add(found, row["host"], json.loads(row["wrapper"]), row["page"])
         yield flush(found)
 
-    kinds = "host string, wrapper string, shared boolean"
+    kinds = "host string, wrapper string, page string"
     return pages.select("host", "html").mapInArrow(partial, kinds).distinct().groupBy("host").applyInArrow(merge, kinds)
 
 
@@ -216,10 +222,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         load = lru_cache(256)(json.loads)
         for batch in batches:
-            texts = [main_text(html.as_py() or "", load(w.as_py()), shared.as_py()) for html, w, shared in zip(batch["html"], batch["wrapper"], batch["shared"])]
+            texts = [main_text(html.as_py() or "", load(w.as_py()) if page.as_py() == "*" else None) for html, w, page in zip(batch["html"], batch["wrapper"], batch["page"])]
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
-    rows = pages.join(infer_wrappers(pages), "host").select("page_id", "url", "html", "wrapper", "shared")
+    rows = pages.join(infer_wrappers(pages), "host").select("page_id", "url", "html", "wrapper", "page")
     schema = ", ".join(f"{name} {kind.simpleString()}" for name, kind in kinds.items())
     return rows.mapInArrow(extract, f"{schema}, text string").withColumn("n_chars", F.char_length("text").cast("long"))
 

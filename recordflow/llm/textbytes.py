@@ -8,7 +8,6 @@ slab size and the number of words, not eight-byte arrays over whole texts.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,6 @@ SPACED = np.array([b not in WHITE for b in range(256)])
 ALNUM = np.array([chr(b).isalnum() or b >= 0x80 for b in range(256)])
 
 _ODD = 0x9E3779B97F4A7C15
-_MASK = (1 << 64) - 1
 
 
 def text_chunks(column: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -52,18 +50,18 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@cache
-def _byte_codes() -> np.ndarray:
-    codes = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_ODD))
-    codes[65:91] = codes[97:123]  # upper-case ASCII letters count as lower case
-    return codes
+_BYTE_CODES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_ODD))
+_BYTE_CODES[65:91] = _BYTE_CODES[97:123]  # upper-case ASCII letters count as lower case
+_known_powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
-@cache
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    up, down = np.full(n, _ODD, np.uint64), np.full(n, pow(_ODD, -1, 1 << 64), np.uint64)
-    up[0] = down[0] = 1
-    return np.multiply.accumulate(up), np.multiply.accumulate(down)
+    """The first n powers of an odd number and of its inverse, modulo 2**64."""
+    if n not in _known_powers:
+        up, down = np.full(n, _ODD, np.uint64), np.full(n, pow(_ODD, -1, 1 << 64), np.uint64)
+        up[0] = down[0] = 1
+        _known_powers[n] = np.multiply.accumulate(up), np.multiply.accumulate(down)
+    return _known_powers[n]
 
 
 def words(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -87,7 +85,7 @@ def words(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> tuple[n
         size = SLAB_BYTES if len(part) <= SLAB_BYTES else 1 << int(len(part) - 1).bit_length()
         up, down = _powers(size)
         total = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum(_byte_codes()[part] * up[: len(part)], out=total[1:])
+        np.cumsum(_BYTE_CODES[part] * up[: len(part)], out=total[1:])
         a, b = starts[done:stop] - low, ends[done:stop] - low
         hashes[done:stop] = mixed((total[b] - total[a]) * down[a])
         done = stop
