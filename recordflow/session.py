@@ -8,6 +8,7 @@ that wrote it.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable
 from uuid import uuid4
 
@@ -45,6 +46,16 @@ def written(df: DataFrame) -> tuple[DataFrame, Callable[[], None]]:
     return spark.read.schema(df.schema).parquet(path), delete
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of finished jobs now.
+
+    It deletes them once the driver's JVM has collected what refers to them,
+    which in a long chain of large jobs can be too late for the disks.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def ship_by_value() -> None:
     """Pickle this package's functions by value, so Python workers need not have it installed."""
     import recordflow
