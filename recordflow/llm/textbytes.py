@@ -50,7 +50,8 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE_CODES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_ODD))
+_EXACT_CODES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_ODD))
+_BYTE_CODES = _EXACT_CODES.copy()
 _BYTE_CODES[65:91] = _BYTE_CODES[97:123]  # upper-case ASCII letters count as lower case
 _known_powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
@@ -64,6 +65,23 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _known_powers[n]
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the bytes of every span; spans are ordered by their starts."""
+    out = np.empty(len(starts), np.uint64)
+    done = 0
+    while done < len(starts):
+        low = starts[done]
+        stop = max(int(np.searchsorted(starts, low + SLAB_BYTES)), done + 1)
+        part = data[low : ends[done:stop].max()]
+        up, down = _powers(1 << max(int(len(part)).bit_length(), 20))
+        total = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_EXACT_CODES[part] * up[: len(part)], out=total[1:])
+        a, b = starts[done:stop] - low, ends[done:stop] - low
+        out[done:stop] = mixed((total[b] - total[a]) * down[a] + (b - a).astype(np.uint64))
+        done = stop
+    return out
+
+
 def words(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(hash, start, end) of every word, and the index of each text's first word.
 
