@@ -9,6 +9,7 @@ that wrote it.
 from __future__ import annotations
 
 import gc
+import time
 from collections.abc import Callable
 from uuid import uuid4
 
@@ -50,10 +51,13 @@ def release_shuffles(spark: SparkSession) -> None:
     """Have Spark delete the shuffle files of finished jobs now.
 
     It deletes them once the driver's JVM has collected what refers to them,
-    which in a long chain of large jobs can be too late for the disks.
+    which in a long chain of large jobs can be too late for the disks.  Python
+    lets go of its references in one round, the JVM in the next.
     """
-    gc.collect()
-    spark._jvm.System.gc()
+    for _ in range(2):
+        gc.collect()
+        spark._jvm.System.gc()
+        time.sleep(1)
 
 
 def ship_by_value() -> None:
