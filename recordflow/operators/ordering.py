@@ -113,7 +113,3 @@ def next_in_group(
     return joined.withColumn(out, F.coalesce(F.lead(order_col).over(within), F.col("__next_bucket"))).drop(
         _BUCKET, "__next_bucket"
     )
-
-
-def share_of(count: Column, total: Column) -> Column:
-    return (count.cast("double") / total.cast("double")).cast("double")

@@ -1,70 +1,11 @@
-"""Record-level transforms: DataFrame -> DataFrame functions over topic rows.
-
-Each works on a batch or a streaming DataFrame and uses only built-in
-expressions, so it is fused into whole-stage generated code.  Compose them
-with ``DataFrame.transform``.
-"""
+"""Record-level transforms over topic rows, for batches and streams alike."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.functions.json_body import MESSAGE_FIELDS
-from recordflow.functions.text import anagram_key, trace_line, upper_text
-
-
-def upper_values(df: DataFrame, value: str = "value") -> DataFrame:
-    """Upper-case each string value; the key is left as it is."""
-    return df.withColumn(value, upper_text(value))
-
-
-def upper_record_fields(df: DataFrame, fields=("id", "name", "lastname")) -> DataFrame:
-    """Upper-case the given record fields; the record key is left as it is."""
-    return df.withColumns({f: upper_text(f) for f in fields})
-
-
-def rekey_by_anagram(df: DataFrame, value: str = "value", key: str = "key") -> DataFrame:
-    """Set the key to the value's sorted characters with spaces removed; the value is unchanged."""
-    return df.withColumn(key, anagram_key(value))
-
-
-def rekey_by_field(df: DataFrame, field: str, key: str = "key") -> DataFrame:
-    """Set the key from a field of the value."""
-    return df.withColumn(key, F.col(field))
-
-
-def project_message(df: DataFrame, prefix: str | None = None) -> DataFrame:
-    """Keep the four message fields in the order id, from, to, text (optionally from a struct column)."""
-    cols = [F.col(f"{prefix}.{f}" if prefix else f).alias(f) for f in MESSAGE_FIELDS]
-    return df.select(*[c for c in df.columns if c not in MESSAGE_FIELDS and c != prefix], *cols)
-
 
 def filter_key_matches_id(df: DataFrame, key: str = "key_text", id_col: str = "id") -> DataFrame:
     """Keep records whose key equals the record id exactly; a null key never matches."""
-    return df.where(F.col(key).isNotNull() & (F.col(key) == F.col(id_col)))
-
-
-def required_error(fields: list[str]) -> Column:
-    """Name of the first of ``fields`` that is null, or null when all are set."""
-    expr = None
-    for f in fields:
-        expr = F.when(F.col(f).isNull(), F.lit(f)) if expr is None else expr.when(F.col(f).isNull(), F.lit(f))
-    return expr
-
-
-def validate_required(df: DataFrame, fields: list[str], error_col: str = "error_field", status_col: str = "status"):
-    """Add the first null required field and an HTTP-style status: 202 accepted, 400 rejected."""
-    df = df.withColumn(error_col, required_error(fields))
-    return df.withColumn(status_col, F.when(F.col(error_col).isNull(), F.lit(202)).otherwise(F.lit(400)))
-
-
-def with_trace(df: DataFrame, fields=("id", "name", "lastname"), out: str = "trace") -> DataFrame:
-    """Add a trace line of the fields joined by single spaces."""
-    return df.withColumn(out, trace_line(*fields))
-
-
-def observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    """Attach a row-count metric; read it from the Observation after an action on the result."""
-    obs = Observation(name)
-    return df.observe(obs, F.count(F.lit(1)).alias("records")), obs
+    return df.where(F.col(key) == F.col(id_col))

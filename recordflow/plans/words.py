@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.avro import long_be
 from recordflow.functions.text import anagram_key, upper_text
-from recordflow.functions.utf8 import encode_utf8, is_valid_utf8
+from recordflow.functions.utf8 import decode_utf8, encode_utf8, is_valid_utf8
 from recordflow.operators.ordering import first_by, running_count
 from recordflow.operators.sketches import approx_distinct
 from recordflow.plans.text_sql import upper_sql, utf8_text_sql, utf8_valid_sql
 from recordflow.sources.records import text_records
 from recordflow.sources.tables import read_table
-from recordflow.sources.topics import distinct_positions, read_topic
+from recordflow.sources.topics import read_topic
 
 
 def anagram_keyed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,7 +85,8 @@ def find_first_record(spark: SparkSession, tables_dir: str, target: str | None =
     Without a target, looks for the value of the earliest logged send, as a
     producer checks that its first message arrived.
     """
-    words = text_records(spark, tables_dir, ["timestamp", "key_text", "value_text"], keep_tombstones=True)
+    raw = read_topic(spark, tables_dir, "text_topic")  # copies of a record do not change which is first
+    words = raw.withColumns({"key_text": decode_utf8("key"), "value_text": decode_utf8("value")})
     if target is None:
         first_send = read_table(spark, tables_dir, "send_log").orderBy("send_id").select("value").limit(1)
         wanted = F.col("value_text") == first_send.scalar()
@@ -112,7 +113,7 @@ def delivery_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.make_valid_utf8(F.col("key").cast("string")).alias("r_key"),
         F.make_valid_utf8(F.col("value").cast("string")).alias("r_value"),
     ).where(F.col("r_value").isNotNull())
-    firsts = first_by(distinct_positions(decoded), ["topic", "r_key", "r_value"], ["timestamp"])
+    firsts = first_by(decoded, ["topic", "r_key", "r_value"], ["timestamp"])
     sends = read_table(spark, tables_dir, "send_log")
     f = firsts.withColumnRenamed("topic", "r_topic")
     joined = sends.join(

@@ -15,23 +15,13 @@ from pyspark.sql import functions as F
 from recordflow.functions.avro import RecordSchema
 from recordflow.sources.tables import read_table
 
-MAX_SCHEMAS_PER_SUBJECT = 10_000
-
-
 def read_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "avro_schemas")
 
 
 def subject_schemas(registry: DataFrame, subject: str) -> list[RecordSchema]:
     """The record schemas registered under ``subject``, parsed on the driver."""
-    rows = (
-        registry.where(F.col("subject") == subject)
-        .select("schema_id", "subject", "schema_json")
-        .limit(MAX_SCHEMAS_PER_SUBJECT + 1)
-        .collect()
-    )
-    if len(rows) > MAX_SCHEMAS_PER_SUBJECT:
-        raise ValueError(f"subject {subject!r} has more than {MAX_SCHEMAS_PER_SUBJECT} schemas")
+    rows = registry.where(F.col("subject") == subject).select("schema_id", "subject", "schema_json").collect()
     schemas = [RecordSchema.parse(r["schema_id"], r["subject"], r["schema_json"]) for r in rows]
     return sorted(schemas, key=lambda s: s.schema_id)
 

@@ -197,7 +197,11 @@ def start_message_materialize(
 def start_message_ingest(
     spark: SparkSession, posts: str, registry: DataFrame, topic: str, rejects: str, checkpoint: str, **trigger
 ) -> StreamingQuery:
-    """Validate posted bodies: accepted ones go to the message topic as Avro keyed by id, rejects to a table."""
+    """Validate posted bodies: accepted ones go to the message topic as Avro keyed by id, rejects to a table.
+
+    A post's id is its record's offset, so a restarted job gives every message
+    the same position again and readers can tell copies from new records.
+    """
     schema = next(s for s in subject_schemas(registry, f"{MESSAGE_TOPIC}-value") if s.schema_id == MESSAGE_SCHEMA_ID)
     validated = validate_posts(read_table_stream(spark, posts, "message_posts"))
 
@@ -207,7 +211,9 @@ def start_message_ingest(
             encode_utf8("id").alias("key"),
             encode_frame(schema, {f: F.col(f) for f, _ in MESSAGE_FIELDS}).alias("value"),
             F.lit(MESSAGE_TOPIC).alias("topic"),
-            "post_id", "received_at",
+            F.lit(0).alias("partition"),
+            F.col("post_id").alias("offset"),
+            F.col("received_at").alias("timestamp"),
         )
         rejected = batch.where(F.col("status") != 202).select("post_id", "received_at", "status", "error_field", "body")
         write_batch_table(accepted, topic, batch_id)

@@ -4,7 +4,7 @@ Offline, a topic is a directory of Parquet files with the envelope columns of
 Spark's Kafka source; with ``bootstrap_servers`` the same rows go to Kafka
 with ``acks=all`` (the Kafka connector must be on the classpath).
 
-Table sinks write each micro-batch under ``batch_id=<n>`` and overwrite it on
+Table sinks write each micro-batch under its query's id and ``batch_id=<n>`` and overwrite it on
 a replay, so a batch retried after a failure is written once.
 """
 
@@ -48,13 +48,13 @@ def topic_writer(
 
 
 def write_batch_table(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch under ``batch_id=<n>``, replacing an earlier attempt of the same batch."""
-    df.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
+    """Write one micro-batch to a folder of its own, replacing an earlier attempt of the same batch.
 
-
-def read_batch_table(spark, path: str, schema: T.StructType) -> DataFrame:
-    """All micro-batches written by ``write_batch_table``."""
-    return spark.read.schema(schema).parquet(os.path.join(path, "batch_id=*"))
+    The folder is named after the streaming query, whose id stays the same
+    across restarts, so two jobs that write to one table keep apart.
+    """
+    query = df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    df.write.mode("overwrite").parquet(os.path.join(path, f"query_id={query}", f"batch_id={batch_id}"))
 
 
 def append_attempt(df: DataFrame, path: str, batch_id: int) -> None:

@@ -33,12 +33,12 @@ def test_int_encoding_matches_avro_vectors(spark, value, hexed):
 def test_string_and_record_encoding_match_avro_vectors(spark):
     assert one(spark, lambda c: F.hex(encode_field(c, "string")), "") == "00"
     assert one(spark, lambda c: F.hex(encode_field(c, "string")), "é") == "04C3A9"
-    row = spark.createDataFrame([("id-1", "oleg", "threadqa")], "id string, name string, lastname string")
+    row = spark.createDataFrame([("id-1", "anna", "lindgren")], "id string, name string, lastname string")
     frame = row.select(F.hex(encode_frame(PERSON, {f: F.col(f) for f in ["id", "name", "lastname"]}))).first()[0]
-    assert frame == "00" + "00000001" + "0869642D31086F6C6567107468726561647161"
-    sub = spark.createDataFrame([("id-async", "Oleg", 23, True)], "id string, name string, age int, is_qa_automation boolean")
+    assert frame == "00" + "00000001" + "0869642D3108616E6E61106C696E646772656E"
+    sub = spark.createDataFrame([("id-async", "Anna", 23, True)], "id string, name string, age int, is_qa_automation boolean")
     frame = sub.select(F.hex(encode_frame(SUBSCRIBER, {f: F.col(f) for f in ["id", "name", "age", "is_qa_automation"]}))).first()[0]
-    assert frame == "0000000005" + "1069642D6173796E63084F6C65672E01"
+    assert frame == "0000000005" + "1069642D6173796E6308416E6E612E01"
 
 
 def frames(spark, hex_values):
@@ -46,19 +46,19 @@ def frames(spark, hex_values):
 
 
 def test_decode_resolves_writer_schemas_by_field_name(spark):
-    body = "0869642D31086F6C6567107468726561647161"  # id-1, oleg, threadqa
-    reordered = "086F6C65670869642D31107468726561647161"  # oleg, id-1, threadqa
+    body = "0869642D3108616E6E61106C696E646772656E"  # id-1, anna, lindgren
+    reordered = "08616E6E610869642D31106C696E646772656E"  # anna, id-1, lindgren
     extra = body + "086E69636B"  # plus nickname "nick"
-    short = "0869642D31086F6C6567"
+    short = "0869642D3108616E6E61"
     hexes = ["0000000001" + body, "0000000002" + reordered, "0000000003" + extra, "0000000004" + short,
              "0100000001" + body, "0000000009" + body, "0000000001" + body[:-4], "0000000001" + body + "00",
              "00000000", None]
     df = decode_frames(frames(spark, hexes), [PERSON, PERSON_REORDERED, PERSON_EXTRA, PERSON_SHORT], READER)
     got = [(r["status"], r["schema_id"], r["id"], r["name"], r["lastname"]) for r in df.collect()]
     assert got == [
-        ("ok", 1, "id-1", "oleg", "threadqa"),
-        ("ok", 2, "id-1", "oleg", "threadqa"),
-        ("ok", 3, "id-1", "oleg", "threadqa"),
+        ("ok", 1, "id-1", "anna", "lindgren"),
+        ("ok", 2, "id-1", "anna", "lindgren"),
+        ("ok", 3, "id-1", "anna", "lindgren"),
         ("missing_field", 4, None, None, None),
         ("bad_magic", None, None, None, None),
         ("unknown_schema", 9, None, None, None),
@@ -70,7 +70,7 @@ def test_decode_resolves_writer_schemas_by_field_name(spark):
 
 
 def test_decode_subscriber_ints_and_booleans(spark):
-    good = "0000000005" + "1069642D6173796E63084F6C65672E01"
+    good = "0000000005" + "1069642D6173796E6308416E6E612E01"
     huge_age = "0000000005" + "02610262" + "FEFFFFFF0F" + "00"
     bad_bool = "0000000005" + "02610262" + "2E" + "02"
     df = decode_frames(frames(spark, [good, huge_age, bad_bool]), [SUBSCRIBER], list(SUBSCRIBER.fields))
@@ -107,7 +107,7 @@ def test_anagram_key(spark, value, key):
     assert one(spark, anagram_key, value) == key
 
 
-@pytest.mark.parametrize("value,upper", [("straße", "STRASSE"), ("ﬁx", "FIX"), ("threadqa", "THREADQA"), ("a 😀", "A 😀")])
+@pytest.mark.parametrize("value,upper", [("straße", "STRASSE"), ("ﬁx", "FIX"), ("lindgren", "LINDGREN"), ("a 😀", "A 😀")])
 def test_full_upper_casing(spark, value, upper):
     assert one(spark, upper_text, value) == upper
 

@@ -91,15 +91,30 @@ def test_ingest_stream_writes_topic_and_rejects(spark, scratch):
     land_in_order("message_posts", tables, src, 2, order_col="post_id")
     topic, rejects, ckpt = (os.path.join(scratch, n) for n in ("topic", "rejects", "ckpt"))
     jobs.start_message_ingest(spark, src, read_registry(spark, tables), topic, rejects, ckpt).awaitTermination()
-    frames = spark.read.parquet(os.path.join(topic, "batch_id=*")).select(
-        "post_id", F.col("key").cast("string").alias("key"), F.hex("value").alias("frame_hex"))
+    frames = spark.read.parquet(topic).select(
+        F.col("offset").alias("post_id"), F.col("key").cast("string").alias("key"), F.hex("value").alias("frame_hex"))
     expected = ingest.message_avro_encode(spark, tables)
     assert sorted(map(tuple, frames.collect())) == sorted(map(tuple, expected.collect()))
-    rej = spark.read.parquet(os.path.join(rejects, "batch_id=*")).select("post_id", "error_field")
+    rej = spark.read.parquet(rejects).select("post_id", "error_field")
     exp_rej = ingest.message_ingest(spark, tables).where("status = 400").select("post_id", "error_field")
     assert sorted(map(tuple, rej.collect())) == sorted(map(tuple, exp_rej.collect()))
 
 
+def test_posted_messages_reach_the_table_across_a_restart(spark, scratch):
+    tables = data_dir("sf0.001")
+    landed, topic, stored = (os.path.join(scratch, d) for d in ("landed", "topic", "stored"))
+    posts = spark.read.parquet(os.path.join(tables, "message_posts.parquet"))
+    registry = read_registry(spark, tables)
+    for half in (0, 1):
+        posts.where(F.col("post_id") % 2 == half).coalesce(1).write.mode("append").parquet(landed)
+        jobs.start_message_ingest(spark, landed, registry, topic, scratch + "/r1", scratch + "/c1").awaitTermination()
+        jobs.start_message_materialize(spark, topic, registry, stored, scratch + "/r2", scratch + "/c2").awaitTermination()
+    got = spark.read.parquet(stored).select(F.col("offset").alias("post_id"), "id", "from", "to", "text")
+    expected = ingest.message_ingest(spark, tables).where("status = 202").select("post_id", "id", "from", "to", "text")
+    assert got.count() > 100
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
 def test_http_delivery_stops_partition_at_first_conflict(spark):
     # Messages and the store's answers are made up for the test: the store replies 201 once per id, then 409.
     rows = [(0, 0, "id-1", "from-1", "to-1", "text-1"), (0, 1, "id-1", "from-1", "to-1", "text-1"),
@@ -167,8 +182,8 @@ def test_subscriber_and_uppercase_person_streams(spark, scratch):
     typed, rejects = os.path.join(scratch, "typed"), os.path.join(scratch, "sub_rejects")
     jobs.start_subscriber_consume(spark, subs, registry, typed, rejects, os.path.join(scratch, "c1")).awaitTermination()
     expected = subscribers.subscriber_avro_consume(spark, tables)
-    got_ok = spark.read.parquet(os.path.join(typed, "batch_id=*")).count()
-    got_bad = spark.read.parquet(os.path.join(rejects, "batch_id=*")).count()
+    got_ok = spark.read.parquet(typed).count()
+    got_bad = spark.read.parquet(rejects).count()
     assert got_ok == expected.where("status = 'ok'").count()
     assert got_bad == expected.where("status <> 'ok'").count()
 
@@ -176,6 +191,6 @@ def test_subscriber_and_uppercase_person_streams(spark, scratch):
     land_in_order("person_topic", tables, src, 2)
     sink, prej = os.path.join(scratch, "upper"), os.path.join(scratch, "person_rejects")
     jobs.start_uppercase_persons(spark, src, registry, sink, prej, os.path.join(scratch, "c2")).awaitTermination()
-    written = spark.read.parquet(os.path.join(sink, "batch_id=*"))
+    written = spark.read.parquet(sink)
     assert written.count() == persons.uppercase_person_topic(spark, tables).count()
     assert written.where(F.col("trace").isNull()).count() == 0
