@@ -13,7 +13,6 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from hashlib import sha256
-from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,7 +26,9 @@ _TURN = re.compile(r"### ((?:[^\\:]|\\.)*): ((?:[^\\<]|\\.)*)</turn>\n", re.DOTA
 
 def escape(text: str) -> str:
     """Put a backslash before every character that a control string needs."""
-    return re.sub(r"[\\#<:]", r"\\\g<0>", text)
+    for special in "\\#<:":
+        text = text.replace(special, "\\" + special)
+    return text
 
 
 def unescape(text: str) -> str:
@@ -51,6 +52,18 @@ def read_marked_turns(formatted: str) -> list[Turn]:
     return turns
 
 
+def shared_prefix(a: str, b: str) -> int:
+    """The number of characters that two strings share at their start."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
 def locate_turns(turns: list[Turn], template: Template) -> tuple[str, list[tuple[int, int, int, int]], bool]:
     """(output, spans, rewrites): each turn's start and end, and those of its text, in characters.
 
@@ -60,10 +73,10 @@ def locate_turns(turns: list[Turn], template: Template) -> tuple[str, list[tuple
     before, spans, rewrites = template([]), [], False
     for n, (role, text) in enumerate(turns, 1):
         after = template(turns[:n])
-        start = len(before) if after.startswith(before) else len(commonprefix([before, after]))
+        start = len(before) if after.startswith(before) else shared_prefix(before, after)
         rewrites |= start < len(before)
         a, b = (template([*turns[: n - 1], (role, letter)]) for letter in "ab")
-        head = len(commonprefix([a, b]))
+        head = shared_prefix(a, b)
         spans.append((start, len(after), head, len(after) - (len(a) - head - 1)))
         before = after
     return before, spans, rewrites
