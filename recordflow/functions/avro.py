@@ -5,11 +5,9 @@ binary body of a flat record.  The body holds the writer schema's fields in
 order: a string is a zigzag-varint byte length followed by UTF-8 bytes, an int
 or long is a zigzag varint, a boolean is one byte 0 or 1.
 
-Decoding and encoding are built only from built-in expressions (``substring``,
-``hex``, ``conv``, shifts and ``CASE``), so they run inside whole-stage code
-generation on the executors with no Python worker.  Schemas come from the
-registry table; the decoder is planned once per subject from the handful of
-schemas registered under it.
+Values are decoded in Arrow batches, all rows of a schema at once; the plan has
+one step however many schemas are registered.  Encoding is built from built-in
+expressions.  Schemas come from the registry table.
 
 Status of a decoded value, in the order the checks apply:
 
@@ -25,24 +23,21 @@ Status of a decoded value, in the order the checks apply:
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from recordflow.functions.frames import decode_column
+from recordflow.session import ship_by_value
 
 SUPPORTED_TYPES = ("string", "int", "long", "boolean")
 
 # Spark types of the supported Avro primitive types.
-SPARK_TYPES = {"string": "string", "int": "int", "long": "bigint", "boolean": "boolean"}
-
-# Longest varint of each integer width, in bytes.
-_VARINT_BYTES = {"int": 5, "long": 10}
-
-OK = "ok"
-BAD_MAGIC = "bad_magic"
-UNKNOWN_SCHEMA = "unknown_schema"
-BAD_BODY = "bad_body"
-MISSING_FIELD = "missing_field"
+SPARK_TYPES = {"string": T.StringType(), "int": T.IntegerType(), "long": T.LongType(), "boolean": T.BooleanType()}
 
 
 @dataclass(frozen=True)
@@ -67,22 +62,12 @@ class RecordSchema:
             fields.append((f["name"], t))
         return RecordSchema(int(schema_id), subject, doc.get("name", ""), tuple(fields))
 
-    def field_index(self, name: str) -> int | None:
-        for i, (n, _) in enumerate(self.fields):
-            if n == name:
-                return i
-        return None
-
 
 def _byte_at(value: Column, pos: Column) -> Column:
     """Unsigned byte at 1-based position ``pos``; null past the end."""
     return F.conv(F.hex(value.substr(pos, F.lit(1))), 16, 10).cast("bigint")
 
 
-def _zigzag_decode(raw: Column) -> Column:
-    return F.shiftrightunsigned(raw, 1).bitwiseXOR(-raw.bitwiseAND(F.lit(1)))
-
-
 def _zigzag_encode(n: Column) -> Column:
     n = n.cast("bigint")
     return F.shiftleft(n, 1).bitwiseXOR(F.shiftright(n, 63))
@@ -103,79 +88,6 @@ def header_schema_id(value: Column) -> Column:
     return F.when(header_ok(value), _signed_int32(unsigned))
 
 
-def _decode_slot(df: DataFrame, value: Column, j: int, by_type: dict[str, list[int]], tmp: str) -> DataFrame:
-    """Decode field slot ``j`` of every live row, as plain columns in small projection steps.
-
-    Each step materializes its columns, so no expression is copied into the
-    next step and the generated code stays small.  Every Avro type here starts
-    with a varint except boolean, whose single byte is the varint's first byte.
-    """
-    sid = F.col(f"{tmp}_sid")
-    pos = F.col(f"{tmp}_p{j}")
-    live = F.col(f"{tmp}_known") & ~F.col(f"{tmp}_e{j}") & sid.isin(sorted(i for ids in by_type.values() for i in ids))
-    max_bytes = max(_VARINT_BYTES.get(t, 10 if t == "string" else 1) for t in by_type)
-    hx = f"{tmp}_x{j}"
-    df = df.withColumn(hx, F.when(live, F.hex(value.substr(pos.cast("int"), F.lit(max_bytes)))))
-    b = [f"{tmp}_b{j}_{k}" for k in range(max_bytes)]
-    df = df.withColumns({b[k]: F.conv(F.substring(F.col(hx), 2 * k + 1, 2), 16, 10).cast("bigint")
-                         for k in range(max_bytes)})
-    nb_expr = None
-    for k in range(max_bytes):
-        cond = F.col(b[k]) < 128
-        nb_expr = F.when(cond, F.lit(k + 1)) if nb_expr is None else nb_expr.when(cond, F.lit(k + 1))
-    nb = f"{tmp}_nb{j}"
-    df = df.withColumn(nb, nb_expr)
-    raw_expr = None
-    for k in range(max_bytes):
-        term = F.when(F.col(nb) > k, F.shiftleft(F.col(b[k]).bitwiseAND(F.lit(127)), 7 * k)).otherwise(F.lit(0))
-        raw_expr = term if raw_expr is None else raw_expr.bitwiseOR(term)
-    raw = f"{tmp}_raw{j}"
-    df = df.withColumn(raw, F.when(F.col(nb).isNotNull(), raw_expr)).drop(*b)
-
-    total = F.length(value).cast("bigint")
-    r = F.col(raw)
-    n = F.col(nb).cast("bigint")
-    zz = _zigzag_decode(r)
-    outs = {"str": None, "num": None, "flag": None, "next": None, "bad": None}
-
-    def add(key, cond, expr):
-        outs[key] = F.when(cond, expr) if outs[key] is None else outs[key].when(cond, expr)
-
-    for avro_type, ids in sorted(by_type.items()):
-        is_t = live & sid.isin(ids)
-        if avro_type == "boolean":
-            b0 = F.conv(F.substring(F.col(hx), 1, 2), 16, 10).cast("bigint")
-            good = F.coalesce(b0.isin(0, 1), F.lit(False))
-            add("flag", is_t & good, b0 == 1)
-            add("next", is_t, pos + 1)
-            add("bad", is_t, ~good)
-        elif avro_type in ("int", "long"):
-            fits = r.isNotNull() & (n <= _VARINT_BYTES[avro_type])
-            if avro_type == "int":
-                fits = fits & (r >= 0) & (r < F.lit(2**32))
-            good = F.coalesce(fits, F.lit(False))
-            add("num", is_t & good, zz)
-            add("next", is_t & good, pos + n)
-            add("bad", is_t, ~good)
-        else:
-            start = pos + n
-            in_range = F.coalesce(r.isNotNull() & (zz >= 0) & (zz <= total) & (start + zz - 1 <= total), F.lit(False))
-            add("str", is_t & in_range, value.substr(start.cast("int"), zz.cast("int")).cast("string"))
-            add("next", is_t & in_range, start + zz)
-            add("bad", is_t, ~in_range)
-    cols = {f"{tmp}_{k}{j}": (e if e is not None else F.lit(None)) for k, e in outs.items()}
-    cols[f"{tmp}_str{j}"] = cols[f"{tmp}_str{j}"].cast("string")
-    cols[f"{tmp}_num{j}"] = cols[f"{tmp}_num{j}"].cast("bigint")
-    cols[f"{tmp}_flag{j}"] = cols[f"{tmp}_flag{j}"].cast("boolean")
-    df = df.withColumns(cols).drop(hx, nb, raw)
-    # A string slot with invalid UTF-8 is a bad body as well.
-    utf8_bad = F.coalesce(~F.is_valid_utf8(F.col(f"{tmp}_str{j}")), F.lit(False))
-    return df.withColumns({
-        f"{tmp}_p{j + 1}": F.coalesce(F.col(f"{tmp}_next{j}"), pos),
-        f"{tmp}_e{j + 1}": F.col(f"{tmp}_e{j}") | F.coalesce(F.col(f"{tmp}_bad{j}"), F.lit(False)) | utf8_bad,
-    })
-
-
 def decode_frames(
     df: DataFrame,
     schemas: list[RecordSchema],
@@ -189,74 +101,25 @@ def decode_frames(
     Adds ``schema_id`` (INT, null for a bad header), ``status`` (null for a null
     value) and one column per reader field, set only when status is ``ok``.
     Writer fields are matched to reader fields by name; extra writer fields are
-    skipped, and an int writer field may fill a long reader field.
+    skipped, and an int writer field may fill a long reader field.  Existing
+    columns of these names are replaced.
     """
     if not schemas:
         raise ValueError("no writer schemas registered for this subject")
-    value = F.col(value_col)
-    tmp = "__avro"
-    sid = F.col(f"{tmp}_sid")
-    df = df.withColumn(f"{tmp}_sid", header_schema_id(value))
-    ids = sorted({s.schema_id for s in schemas})
-    df = df.withColumns({
-        f"{tmp}_known": F.coalesce(sid.isin(ids), F.lit(False)),
-        f"{tmp}_p0": F.lit(6).cast("bigint"),
-        f"{tmp}_e0": F.lit(False),
-    })
-
-    n_slots = max(len(s.fields) for s in schemas)
-    for j in range(n_slots):
-        by_type: dict[str, list[int]] = {}
-        for s in schemas:
-            if j < len(s.fields):
-                by_type.setdefault(s.fields[j][1], []).append(s.schema_id)
-        df = _decode_slot(df, value, j, by_type, tmp)
-
-    end = F.col(f"{tmp}_p{n_slots}")
-    bad_body = F.col(f"{tmp}_e{n_slots}") | (end != F.length(value).cast("bigint") + 1)
-
-    # Writer schemas that cannot fill every reader field.
-    incomplete = []
-    for s in schemas:
-        for name, rtype in reader_fields:
-            i = s.field_index(name)
-            if i is None or not _promotable(s.fields[i][1], rtype):
-                incomplete.append(s.schema_id)
-                break
-
-    status = (
-        F.when(value.isNull(), F.lit(None).cast("string"))
-        .when(sid.isNull(), F.lit(BAD_MAGIC))
-        .when(~F.col(f"{tmp}_known"), F.lit(UNKNOWN_SCHEMA))
-        .when(bad_body, F.lit(BAD_BODY))
-        .when(sid.isin(incomplete) if incomplete else F.lit(False), F.lit(MISSING_FIELD))
-        .otherwise(F.lit(OK))
-    )
-    df = df.withColumn(status_col, status)
-
-    is_ok = F.col(status_col) == F.lit(OK)
-    outputs = {}
-    for name, rtype in reader_fields:
-        expr = None
-        for s in schemas:
-            i = s.field_index(name)
-            if i is None or not _promotable(s.fields[i][1], rtype):
-                continue
-            wtype = s.fields[i][1]
-            kind = "str" if wtype == "string" else "flag" if wtype == "boolean" else "num"
-            src = F.col(f"{tmp}_{kind}{i}")
-            cond = is_ok & (sid == s.schema_id)
-            expr = F.when(cond, src) if expr is None else expr.when(cond, src)
-        if expr is None:
-            expr = F.lit(None)
-        outputs[name] = expr.cast(SPARK_TYPES[rtype])
-    outputs[schema_id_col] = sid
-    df = df.withColumns(outputs)
-    return df.drop(*[c for c in df.columns if c.startswith(tmp)])
-
-
-def _promotable(writer: str, reader: str) -> bool:
-    return writer == reader or (writer == "int" and reader == "long")
+    writers = {s.schema_id: s.fields for s in schemas}
+    added = [status_col, schema_id_col, *[name for name, _ in reader_fields]]
+    kept = [f for f in df.schema if f.name == value_col or f.name not in added]
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            status, ids, fields = decode_column(batch[value_col], writers, reader_fields)
+            yield pa.RecordBatch.from_arrays([*batch.columns, status, ids, *fields], names=[*[f.name for f in kept], *added])
+
+    out = T.StructType([T.StructField(f.name, f.dataType) for f in kept]).add(status_col, T.StringType()).add(schema_id_col, T.IntegerType())
+    for name, kind in reader_fields:
+        out = out.add(name, SPARK_TYPES[kind])
+    ship_by_value()
+    return df.select(*[F.col(f"`{f.name}`") for f in kept]).mapInArrow(decode, out)
 
 
 def varint(n: Column) -> Column:

@@ -25,14 +25,14 @@ MESSAGE = list(MESSAGE_FIELDS)
 SEED_SCHEMA = "messages array<struct<id: string, `from`: string, `to`: string, text: string>>"
 
 
-def messages(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
-    """Decodable message records, one row per position."""
-    return avro_records(spark, tables_dir, "message_topic", columns)
+def messages(spark: SparkSession, tables_dir: str, columns: list[str], once: bool = True) -> DataFrame:
+    """Decodable message records, one row per position unless copies do no harm (``once=False``)."""
+    return avro_records(spark, tables_dir, "message_topic", columns, once=once)
 
 
 def first_messages(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
     """The first decodable record of each message id, with its position."""
-    df = messages(spark, tables_dir, [*MESSAGE, *extra])
+    df = messages(spark, tables_dir, [*MESSAGE, *extra], once=False)
     return first_by(df, ["id"], ["from", "to", "text", *extra])
 
 
@@ -93,7 +93,7 @@ def message_volume_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_active_senders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct senders per UTC hour of record time (HyperLogLog++, within 5%)."""
-    df = messages(spark, tables_dir, ["timestamp", "from"])
+    df = messages(spark, tables_dir, ["timestamp", "from"], once=False)
     return (
         df.groupBy(F.window("timestamp", "1 hour"))
         .agg(approx_distinct("from").alias("senders"))
@@ -202,7 +202,7 @@ def message_materialize_until_conflict(spark: SparkSession, tables_dir: str) ->
 
 def user_message_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users grouped into connected components of who messages whom, with component sizes."""
-    topic_edges = messages(spark, tables_dir, ["from", "to"]).select(F.col("from").alias("src"), F.col("to").alias("dst"))
+    topic_edges = messages(spark, tables_dir, ["from", "to"], once=False).select(F.col("from").alias("src"), F.col("to").alias("dst"))
     store_edges = (
         read_table(spark, tables_dir, "message_store")
         .where(F.col("from").isNotNull() & F.col("to").isNotNull())

@@ -25,19 +25,19 @@ from recordflow.sources.tables import read_table
 PERSON = ["id", "name", "lastname"]
 
 
-def persons(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
-    """Decodable person records, one row per position."""
-    return avro_records(spark, tables_dir, "person_topic", columns)
+def persons(spark: SparkSession, tables_dir: str, columns: list[str], once: bool = True) -> DataFrame:
+    """Decodable person records, one row per position unless copies do no harm (``once=False``)."""
+    return avro_records(spark, tables_dir, "person_topic", columns, once=once)
 
 
-def valid_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
+def valid_persons(spark: SparkSession, tables_dir: str, once: bool = True) -> DataFrame:
     """Decodable person records whose key equals their id."""
-    return filter_key_matches_id(persons(spark, tables_dir, ["key_text", *PERSON]))
+    return filter_key_matches_id(persons(spark, tables_dir, ["key_text", *PERSON], once))
 
 
 def person_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The de-duplication store: the first valid record of each id, with its position."""
-    return first_by(valid_persons(spark, tables_dir), ["id"], ["name", "lastname"])
+    return first_by(valid_persons(spark, tables_dir, once=False), ["id"], ["name", "lastname"])
 
 
 def person_schema_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,7 +100,7 @@ def person_state_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def person_state_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact number of ids in the de-duplication store."""
-    return valid_persons(spark, tables_dir).select("id").distinct().agg(F.count(F.lit(1)).alias("entries"))
+    return valid_persons(spark, tables_dir, once=False).select("id").distinct().agg(F.count(F.lit(1)).alias("entries"))
 
 
 def person_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,7 +119,7 @@ def uppercase_person_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def uppercase_dedup_person(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upper-case first, then keep the first record whose untouched key equals the upper-cased id."""
-    df = persons(spark, tables_dir, ["key_text", *PERSON]).select(
+    df = persons(spark, tables_dir, ["key_text", *PERSON], once=False).select(
         "partition", "offset", "key_text", *[upper_text(f).alias(f) for f in PERSON]
     )
     valid = filter_key_matches_id(df)

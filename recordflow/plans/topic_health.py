@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.functions.avro import OK, header_schema_id
+from recordflow.functions.avro import header_schema_id
+from recordflow.functions.frames import OK
 from recordflow.operators.ordering import next_in_group, prior_max
 from recordflow.plans.avro_sql import decoded_topic_cte
 from recordflow.plans.text_sql import utf8_text_sql

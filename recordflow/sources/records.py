@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.functions.avro import OK, decode_frames
+from recordflow.functions.avro import decode_frames
+from recordflow.functions.frames import OK
 from recordflow.functions.utf8 import decode_utf8
 from recordflow.sources.registry import read_registry, subject_schemas
-from recordflow.sources.tables import spread_for_cpu
 from recordflow.sources.topics import TOPIC_TABLES, distinct_positions, read_topic, subject_of
 
 # Reader schemas of the record types, fields in declaration order.
@@ -37,7 +37,7 @@ def text_records(spark: SparkSession, tables_dir: str, columns: list[str], keep_
     raw = read_topic(spark, tables_dir, "text_topic")
     if not keep_tombstones:
         raw = raw.where(F.col("value").isNotNull())
-    typed = spread_for_cpu(raw).withColumns({"key_text": decode_utf8("key"), "value_text": decode_utf8("value")})
+    typed = raw.withColumns({"key_text": decode_utf8("key"), "value_text": decode_utf8("value")})
     return distinct_positions(typed.select(*_with_position(columns, with_status=False)))
 
 
@@ -49,6 +49,7 @@ def avro_records(
     only_ok: bool = True,
     registry: DataFrame | None = None,
     where: Column | None = None,
+    once: bool = True,
 ) -> DataFrame:
     """An Avro topic decoded into its reader fields, one row per non-tombstone position.
 
@@ -57,19 +58,21 @@ def avro_records(
     expressions over those columns.  With ``only_ok`` the view holds decodable
     records only; ``where`` filters further.
 
-    Filters on decoded columns are applied after copies are removed: the
-    position aggregate keeps the optimizer from pushing them down through the
-    decoding steps, which would copy the whole decoder into the predicate.
+    Rows are filtered before copies are removed.  Jobs whose result copies
+    cannot change, such as the first record of a key, pass ``once=False`` and
+    save that shuffle.
     """
     registry = registry if registry is not None else read_registry(spark, tables_dir)
     schemas = subject_schemas(registry, subject_of(TOPIC_TABLES[table]))
-    raw = spread_for_cpu(read_topic(spark, tables_dir, table).where(F.col("value").isNotNull()))
-    decoded = decode_frames(raw, schemas, READER_FIELDS[table]).withColumn("key_text", decode_utf8("key"))
-    out = distinct_positions(decoded.select(*_with_position(columns)))
+    raw = read_topic(spark, tables_dir, table).where(F.col("value").isNotNull())
+    out = decode_frames(raw, schemas, READER_FIELDS[table]).withColumn("key_text", decode_utf8("key"))
     if only_ok:
         out = out.where(F.col("status") == OK)
+    out = out.select(*_with_position(columns))
     if where is not None:
         out = out.where(where)
+    if once:
+        out = distinct_positions(out)
     return out.drop(*[c for c in ("status",) if c not in _names(columns)])
 
 

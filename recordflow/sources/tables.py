@@ -95,19 +95,3 @@ def read_table_stream(spark: SparkSession, path: str, name: str, max_files_per_t
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
-
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread a batch scan that has fewer splits than the session has cores.
-
-    Decoding frames and parsing JSON cost CPU per row.  A landed file written
-    as one row group scans as a single task, so such a scan is dealt
-    round-robin over all cores first.  A large input already has far more
-    splits than cores and is left as it is, with no extra shuffle.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -24,7 +24,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from recordflow.functions.avro import OK, decode_frames, encode_frame, long_be
+from recordflow.functions.avro import decode_frames, encode_frame, long_be
+from recordflow.functions.frames import OK
 from recordflow.functions.text import anagram_key, upper_text
 from recordflow.functions.utf8 import decode_utf8, encode_utf8
 from recordflow.plans.ingest import MESSAGE_SCHEMA_ID, MESSAGE_TOPIC, validate_posts
