@@ -1,13 +1,14 @@
 """Extract the main text of web pages with wrappers inferred per host.
 
-Pages of one host come from the same few templates.  Their element trees are
-aligned one after another into a wrapper: a regular expression without
-alternatives, in which what some pages lack is optional, what recurs under one
-parent is a repeated group, and text that differs between pages is a slot.
-Text that never differs outside the article belongs to the template.
-
-A wrapper has one entry per kind of element, so its size follows the host's
-templates and not its pages.  Partial wrappers are built where the pages are
+Pages of one host come from the same few templates.  A page is read as lines,
+the texts between starts and ends of blocks, and every line belongs to a part:
+the kinds of all blocks around it.  Pages are aligned part by part into the
+host's wrapper.  Parts that some pages lack are optional, blocks of one kind
+under one parent are a repeated group, and a line that is on every page with
+its part is the template's.  All other lines are slots, and slots are the text.
+
+For each part, the wrapper has the lines that all its pages share, so it
+shrinks as pages are added.  Partial wrappers are built where the pages are
 read, equal ones are merged by the shuffle, and the few left meet per host.
 """
 
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import blake2b
@@ -42,157 +44,146 @@ OTHER = {"aside", "button", "dialog", "footer", "form", "head", "header", "menu"
 #: Words in class, id or role that mark menus, notices, adverts and comments.
 OTHER_NAMES = {"ad", "ads", "advert", "advertisement", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "discussion", "disqus", "footer", "header", "masthead", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "replies", "respond", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
 DEEPEST = 60
+#: A line must be on this many differing pages to be the template's.
+PAGES = 3
+#: Pages that share more than this share of their text are versions of one article.
+MOST_SHARED = 0.9
 
-#: An element is [key, children], a text is a string.
-Element = list
+#: Per part, hashes of up to `PAGES` differing pages that have it and of the lines that all of them share.
+Wrapper = dict[str, tuple[set[str], set[str]]]
 
 
-def parse(html: str) -> Element:
-    """The element tree of a page; tolerant of missing and stray end tags.
+def _mark(text: str) -> str:
+    return blake2b(text.encode("utf-8", "replace"), digest_size=8).hexdigest()
+
+
+@lru_cache(1 << 14)
+def _kind(tag: str, attributes: str) -> tuple[str, bool]:
+    """An element's tag with the words that name it, and whether it never holds the article's text."""
+    names = {w for m in _NAMES.findall(attributes) for w in re.findall(r"[a-z]+", "".join(m).lower())}
+    named_other = tag not in ("html", "body", "article", "main") and not OTHER_NAMES.isdisjoint(names)
+    other = tag in OTHER or named_other or "hidden" in names or bool(_HIDDEN.search(attributes))
+    return " ".join([tag, *sorted(names)]), other
+
+
+@lru_cache(1 << 14)
+def _part(parent: str, kind: str) -> str:
+    return _mark(f"{parent} {kind}")
+
 
-    Elements nested deeper than `DEEPEST` count as children of the last level.
+def lines(html: str) -> list[tuple[str, str]]:
+    """(part, text) of the lines in a page's articles, or in the whole page if it has none.
+
+    Menus, adverts and the like are left out.  Missing and stray end tags are
+    tolerated.
     """
-    root: Element = ["", []]
-    path = [root]
+    # Of every open element: tag, place of the innermost block, its part, whether it is left out, whether in an article.
+    path = [("", 0, "", False, False)]
+    opened: Counter[str] = Counter()
+    found: list[tuple[str, str, bool]] = []
+    line: list[str] = []
+    any_article = False
     at = 0
-    while found := _TOKEN.match(html, at):
-        at = found.end()
-        tag = found[2]
+
+    def end_line(part: str, inside: bool) -> None:
+        if text := _WHITE.sub(" ", "".join(line)).strip(" "):
+            found.append((part, text, inside))
+        line.clear()
+
+    while token := _TOKEN.match(html, at):
+        at = token.end()
+        tag = token[2]
+        _, block, part, other, inside = path[-1]
         if tag is None:
-            if not found[0].startswith(("<!", "<?")):
-                path[-1][1].append(found[0])
+            if not other and not token[0].startswith(("<!", "<?")):
+                line.append(unescape(token[0]))
             continue
         tag = tag.lower()
-        if found[1]:
-            level = next((n for n in range(len(path) - 1, 0, -1) if path[n][0].split(" ", 1)[0] == tag), 0)
-            if level:
-                del path[level:]
+        if token[1]:
+            if opened[tag]:
+                last = ""
+                while last != tag:
+                    last = path.pop()[0]
+                    opened[last] -= 1
+                if path[-1][1] != block:
+                    end_line(part, inside)
             continue
-        names = " ".join(sorted({w for m in _NAMES.findall(found[3]) for w in re.findall(r"[a-z]+", "".join(m).lower())}))
-        if _HIDDEN.search(found[3]):
-            names += " hidden"
-        element: Element = [f"{tag} {names}".strip(), []]
-        if tag in ("p", "li") and path[-1][0].split(" ", 1)[0] == tag:
-            path.pop()
-        path[-1][1].append(element)
+        kind, is_other = _kind(tag, token[3])
         if tag in RAW:
             end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(html, at)
             at = end.end() if end else len(html)
-        elif tag not in VOID and len(path) < DEEPEST:
-            path.append(element)
-    return root
-
-
-def _mark(text: str) -> str:
-    return blake2b(text.encode("utf-8", "replace"), digest_size=8).hexdigest()
-
-
-def wrapper_of(element: Element) -> dict:
-    """The wrapper of one page: repeated groups folded, each text slot with its text's hash."""
-    found: dict = {}
-    for child in element[1]:
-        if isinstance(child, str):
-            if text := _WHITE.sub(" ", child).strip(" "):
-                mark = _mark(text)
-                found["#"] = mark if found.get("#", mark) == mark else "*"
+        elif tag in VOID:
+            if tag not in INLINE and not other:
+                line.append(" ")
         else:
-            inner = wrapper_of(child)
-            if child[0] in found:
-                inner = aligned(found[child[0]][1], inner)
-                found[child[0]] = ["+", inner]
-            else:
-                found[child[0]] = ["", inner]
-    return found
-
-
-def aligned(a: dict, b: dict) -> dict:
-    """The wrapper of all pages of two wrappers.
-
-    An element that one of them lacks becomes optional (`?`), one that recurs
-    in either stays repeated (`+`), and texts that differ become a slot (`*`).
-    """
-    out = {}
-    for key in sorted(a.keys() | b.keys()):
-        x, y = a.get(key), b.get(key)
-        if key == "#":
-            out[key] = x or y if None in (x, y) or x == y else "*"
-        elif x is None or y is None:
-            flags, inner = x or y
-            out[key] = ["".join(sorted({*flags, "?"})), inner]
+            if tag not in INLINE:
+                end_line(part, inside)
+                if tag in ("p", "li") and path[block][0] == tag:
+                    for last, *_ in path[block:]:
+                        opened[last] -= 1
+                    del path[block:]
+                    _, _, part, other, inside = path[-1]
+                block, part = len(path), _part(part, kind)
+            other = other or is_other
+            inside = inside or (tag in ("article", "main") and not other)
+            any_article = any_article or inside
+            if len(path) < DEEPEST:
+                path.append((tag, block, part, other, inside))
+                opened[tag] += 1
+    end_line(path[-1][2], path[-1][4])
+    return [(part, text) for part, text, inside in found if inside or not any_article]
+
+
+def align(wrapper: Wrapper, other: Wrapper) -> None:
+    """Make `wrapper` that of the pages of both."""
+    for part, (pages, shared) in other.items():
+        if part in wrapper:
+            known = wrapper[part]
+            wrapper[part] = set(sorted(known[0] | pages)[:PAGES]), known[1] & shared
         else:
-            out[key] = ["".join(sorted({*x[0], *y[0]})), aligned(x[1], y[1])]
-    return out
-
+            wrapper[part] = pages, shared
 
-def _is_other(key: str) -> bool:
-    tag, *names = key.split(" ")
-    return tag in OTHER or (tag not in ("html", "body", "article", "main") and not OTHER_NAMES.isdisjoint(names)) or "hidden" in names
 
+def wrapper_of(found: list[tuple[str, str]]) -> Wrapper:
+    """The wrapper of one page from its lines."""
+    page = _mark("\n".join(text for _, text in found))
+    wrapper: Wrapper = {}
+    for part, text in found:
+        wrapper.setdefault(part, ({page}, set()))[1].add(_mark(text))
+    return wrapper
 
-def _articles(element: Element) -> list[Element]:
-    """The outermost articles of a page outside menus, adverts and the like."""
-    found = []
-    for child in element[1]:
-        if not isinstance(child, str) and not _is_other(child[0]):
-            found += [child] if child[0].split(" ")[0] in ("article", "main") else _articles(child)
-    return found
 
-
-def _collect(element: Element, wrapper: dict | None, out: list[str]) -> None:
-    """Texts of an element; with a wrapper, only those in slots."""
-    for child in element[1]:
-        if isinstance(child, str):
-            if wrapper is None or wrapper.get("#", "*") == "*":
-                out.append(unescape(child))
-        elif not _is_other(child[0]):
-            block = child[0].split(" ", 1)[0] not in INLINE
-            out.append(" " * block)
-            _collect(child, wrapper and wrapper.get(child[0], ["", None])[1], out)
-            out.append(" " * block)
-
-
-def main_text(html: str, wrapper: dict | None) -> str:
-    """The text of a page's articles, or of all slots of its host's wrapper if it has none.
-
-    Without a wrapper, all texts are taken as slots.
-    """
-    page, out = parse(html), []
-    if found := _articles(page):
-        for article in found:
-            _collect(article, None, out)
-            out.append(" ")
-    else:
-        _collect(page, wrapper, out)
-    return _WHITE.sub(" ", "".join(out)).strip(" ")
+def main_text(html: str, template: dict[str, list[str]]) -> str:
+    """The text of a page without the lines of its host's template, which are given as hashes per part."""
+    found = lines(html)
+    texts = [text for _, text in found]
+    if template:
+        own = [text for part, text in found if part not in template or _mark(text) not in template[part]]
+        if sum(map(len, own)) >= (1 - MOST_SHARED) * sum(map(len, texts)):
+            texts = own
+    return " ".join(texts)
 
 
 def _host(url: str) -> F.Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
 
 
-def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """(host, wrapper, page) from columns `host` and `html`; wrappers are JSON.
-
-    `page` is the hash of the only page that a wrapper comes from, or `*` if
-    it comes from pages that differ.
-    """
-    schema = pa.schema([("host", pa.string()), ("wrapper", pa.string()), ("page", pa.string())])
+def infer_templates(pages: DataFrame) -> DataFrame:
+    """(host, template) from columns `host` and `html`: per part the hashes of the template's lines, as JSON."""
+    schema = pa.schema([("host", pa.string()), ("wrapper", pa.string())])
 
-    def flush(found: dict) -> pa.RecordBatch:
-        rows = [(host, json.dumps(w, sort_keys=True), page) for host, (w, page) in found.items()]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
+    def packed(found: dict[str, dict]) -> pa.RecordBatch:
+        rows = [json.dumps(w, sort_keys=True, separators=(",", ":")) for w in found.values()]
+        return pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array(rows, pa.string())], schema=schema)
 
-    def add(found: dict, host: str, wrapper: dict, page: str) -> None:
-        known = found.setdefault(host, (wrapper, page))
-        if known != (wrapper, page):
-            found[host] = (aligned(known[0], wrapper), page if page == known[1] else "*")
+    def flush(found: dict[str, Wrapper]) -> pa.RecordBatch:
+        return packed({host: {part: [sorted(x) for x in sets] for part, sets in w.items()} for host, w in found.items()})
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict = {}
+        found: dict[str, Wrapper] = {}
         for batch in batches:
             for host, html in zip(batch[0], batch[1]):
-                text = html.as_py() or ""
-                add(found, host.as_py(), wrapper_of(parse(text)), _mark(text))
+                align(found.setdefault(host.as_py(), {}), wrapper_of(lines(html.as_py() or "")))
                 if len(found) >= 5000:
                     yield flush(found)
                     found = {}
@@ -200,14 +191,16 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
             yield flush(found)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict = {}
+        found: dict[str, Wrapper] = {}
         for batch in batches:
-            for row in batch.to_pylist():
-                add(found, row["host"], json.loads(row["wrapper"]), row["page"])
-        yield flush(found)
+            for host, wrapper in zip(batch["host"], batch["wrapper"]):
+                sets = {part: (set(pages), set(shared)) for part, (pages, shared) in json.loads(wrapper.as_py()).items()}
+                align(found.setdefault(host.as_py(), {}), sets)
+        yield packed({host: {part: sorted(shared) for part, (pages, shared) in w.items() if shared and len(pages) == PAGES} for host, w in found.items()})
 
-    kinds = "host string, wrapper string, page string"
-    return pages.select("host", "html").mapInArrow(partial, kinds).distinct().groupBy("host").applyInArrow(merge, kinds)
+    kinds = "host string, wrapper string"
+    partials = pages.select("host", "html").mapInArrow(partial, kinds).distinct()
+    return partials.groupBy("host").applyInArrow(merge, kinds).withColumnRenamed("wrapper", "template")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -222,10 +215,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         load = lru_cache(256)(json.loads)
         for batch in batches:
-            texts = [main_text(html.as_py() or "", load(w.as_py()) if page.as_py() == "*" else None) for html, w, page in zip(batch["html"], batch["wrapper"], batch["page"])]
+            texts = [main_text(html.as_py() or "", load(template.as_py())) for html, template in zip(batch["html"], batch["template"])]
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
-    rows = pages.join(infer_wrappers(pages), "host").select("page_id", "url", "html", "wrapper", "page")
+    rows = pages.join(infer_templates(pages), "host").select("page_id", "url", "html", "template")
     schema = ", ".join(f"{name} {kind.simpleString()}" for name, kind in kinds.items())
     return rows.mapInArrow(extract, f"{schema}, text string").withColumn("n_chars", F.char_length("text").cast("long"))
 

@@ -55,6 +55,20 @@ def test_main_text_of_pages(spark):
     assert extract_main_text(df.limit(0)).collect() == []
 
 
+def test_template_lines_inside_articles_are_left_out(spark):
+    share = "<ul class='tools'><li>Send it<li>Print it</ul><p>Read <b>more</b> in our app.</p>"
+    page = "<article><h1>Title {0}</h1><p>Story <i>number</i> {0}, <a>told</a> at length.</p>{1}{2}</article>"
+    rows = [(i, f"http://a.x/{i}", page.format(i, "<blockquote>Only here</blockquote>" * (i == 2), share)) for i in range(5)]
+    # Versions of one article and copies of one page show no template.
+    rows += [(10 + i, f"http://b.x/{i}", page.format("b" * 200, f"<p>v{i}</p>", share)) for i in range(4)]
+    rows += [(20 + i, f"http://c.x/{i}", page.format("c", "", share)) for i in range(4)]
+    got = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[1] == "Title 1 Story number 1, told at length."
+    assert got[2] == "Title 2 Story number 2, told at length. Only here"
+    assert got[11].startswith("Title bbb") and "v1" in got[11]
+    assert got[20] == "Title c Story number c, told at length. Send it Print it Read more in our app."
+
+
 def test_nearest_against_brute_force(spark):
     x = np.random.default_rng(3).normal(size=(3000, 24)).astype("float32")
     x[7] = x[8] = x[9] = x[50]
