@@ -43,7 +43,6 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "del", "dfn", "em", "f
 OTHER = {"aside", "button", "dialog", "footer", "form", "head", "header", "menu", "nav", "select", "svg", "template", *RAW}
 #: Words in class, id or role that mark menus, notices, adverts and comments.
 OTHER_NAMES = {"ad", "ads", "advert", "advertisement", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "discussion", "disqus", "footer", "header", "masthead", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "replies", "respond", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
-DEEPEST = 60
 #: A line must be on this many differing pages to be the template's.
 PAGES = 3
 #: Pages that share more than this share of their text are versions of one article.
@@ -127,9 +126,8 @@ def lines(html: str) -> list[tuple[str, str]]:
             other = other or is_other
             inside = inside or (tag in ("article", "main") and not other)
             any_article = any_article or inside
-            if len(path) < DEEPEST:
-                path.append((tag, block, part, other, inside))
-                opened[tag] += 1
+            path.append((tag, block, part, other, inside))
+            opened[tag] += 1
     end_line(path[-1][2], path[-1][4])
     return [(part, text) for part, text, inside in found if inside or not any_article]
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from recordflow.llm.chat import format_conversations, locate_turns, marked_turns, read_marked_turns, unescape
 from recordflow.llm.nearest import nearest
-from recordflow.llm.pages import extract_main_text
+from recordflow.llm.pages import extract_main_text, main_text
 
 pieces = st.lists(st.sampled_from(["\\", "#", "###", "</turn>", "\n", ": ", "é", "a", " "]), max_size=8).map("".join)
 
@@ -69,6 +69,11 @@ def test_template_lines_inside_articles_are_left_out(spark):
     assert got[20] == "Title c Story number c, told at length. Send it Print it Read more in our app."
 
 
+def test_text_after_deep_nesting_stays_in_its_article():
+    deep = "<div>" * 5000 + "<nav><div>menu</div></nav>deep" + "</div>" * 5000
+    assert main_text(f"<div><article>{deep}<p>rest</p></article>after</div>", {}) == "deep rest"
+
+
 def test_nearest_against_brute_force(spark):
     x = np.random.default_rng(3).normal(size=(3000, 24)).astype("float32")
     x[7] = x[8] = x[9] = x[50]
