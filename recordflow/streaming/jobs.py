@@ -5,16 +5,13 @@ and state in a checkpoint, and resumes from it after a stop.  Keyed state
 (running counts, first record per id) lives in Spark's state store, readable
 afterwards with ``spark.read.format("statestore")`` (see ``state_lookup``).
 
-Redelivered copies: a topic delivers each partition in offset order, so a
-copy always has an offset at or below the highest one already seen in its
-partition.  The stateful jobs keep that high-water mark per partition inside
-each key's state and skip such rows, which counts every position once without
-keeping every position in state.
+Redelivered copies: files can land in any order, so only a position that was
+read before marks a copy.  Jobs that count or copy records keep the positions
+read so far in state, spread over all tasks.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -35,10 +32,7 @@ from recordflow.sources.registry import subject_schemas
 from recordflow.sources.tables import read_table_stream
 from recordflow.streaming.sinks import topic_writer, write_batch_table
 
-COUNT_STATE = T.StructType([
-    T.StructField("count", T.LongType()),
-    T.StructField("high_water", T.StringType()),
-])
+COUNT_STATE = T.StructType([T.StructField("count", T.LongType())])
 COUNT_OUT = T.StructType([
     T.StructField("partition", T.IntegerType()),
     T.StructField("offset", T.LongType()),
@@ -52,21 +46,15 @@ def _running_counts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
 
     Rows whose ``counted`` flag is false are not counted.
     """
-    count, high = (state.get[0], json.loads(state.get[1])) if state.exists else (0, {})
+    count = state.get[0] if state.exists else 0
     pdf = pd.concat(list(batches), ignore_index=True)
     pdf = pdf[pdf["counted"].astype(bool)]
     if pdf.empty or key[0] is None:
         return
-    pdf = pdf.drop_duplicates(["partition", "offset"]).sort_values(["offset", "partition"])
-    marks = pdf["partition"].astype(str).map(lambda p: high.get(p, -1))
-    pdf = pdf[pdf["offset"] > marks]
-    if len(pdf):
-        pdf = pdf.assign(count=range(count + 1, count + 1 + len(pdf)), key=key[0])
-        count += len(pdf)
-        for p, o in pdf.groupby("partition")["offset"].max().items():
-            high[str(p)] = int(max(o, high.get(str(p), -1)))
-        state.update((count, json.dumps(high)))
-        yield pdf[["partition", "offset", "key", "count"]]
+    pdf = pdf.sort_values(["offset", "partition"])
+    pdf = pdf.assign(count=range(count + 1, count + 1 + len(pdf)), key=key[0])
+    state.update((count + len(pdf),))
+    yield pdf[["partition", "offset", "key", "count"]]
 
 
 def running_count_stream(keyed: DataFrame, counted=None) -> DataFrame:
@@ -78,7 +66,8 @@ def running_count_stream(keyed: DataFrame, counted=None) -> DataFrame:
     """
     ship_by_value()
     flag = F.coalesce(counted, F.lit(False)) if counted is not None else F.lit(True)
-    return keyed.select("partition", "offset", "key", flag.alias("counted")).groupBy("key").applyInPandasWithState(
+    rows = keyed.select("partition", "offset", "key", flag.alias("counted")).dropDuplicates(["partition", "offset"])
+    return rows.groupBy("key").applyInPandasWithState(
         _running_counts, COUNT_OUT, COUNT_STATE, "append", GroupStateTimeout.NoTimeout
     )
 

@@ -68,6 +68,17 @@ def test_anagram_counts_stream_restarts_without_recounting(spark, scratch):
     assert {r["k"]: r["c"] for r in state.collect()} == totals
 
 
+def test_counts_include_lower_offsets_that_land_later(spark, scratch):
+    src, sink, ckpt = (os.path.join(scratch, n) for n in ("words", "counts", "ckpt"))
+    topic = spark.read.parquet(os.path.join(data_dir("sf0.001"), "text_topic.parquet")).where("value is not null").limit(1)
+    for offsets in ([5, 6], [1, 5, 2], [1, 7]):
+        rows = topic.drop("offset").crossJoin(spark.createDataFrame([(o,) for o in offsets], "offset long"))
+        rows.select(topic.columns).coalesce(1).write.mode("append").parquet(src)
+        jobs.start_anagram_counts(spark, src, sink, ckpt).awaitTermination()
+    got = spark.read.parquet(sink).select("offset", from_long_be(F.col("value")).alias("count")).collect()
+    assert sorted(map(tuple, got)) == [(1, 3), (2, 4), (5, 1), (6, 2), (7, 5)]
+
+
 def test_person_dedup_stream_matches_batch_and_state(spark, scratch):
     tables = data_dir("sf0.001")
     src = os.path.join(scratch, "persons")
