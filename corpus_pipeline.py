@@ -25,8 +25,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of every group of near duplicates, the one with the smallest id."""
-    copies, _ = written(near_duplicates(docs).where("not kept").select("doc_id").distinct())
+    """One document of every group at least 80 per cent alike, the one with the smallest id."""
+    copies, _ = written(near_duplicates(docs, similar=80).where("not kept").select("doc_id").distinct())
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 

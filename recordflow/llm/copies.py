@@ -13,6 +13,7 @@ a task are dealt into blocks, and every pair of blocks is compared.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,14 +27,19 @@ from recordflow.operators.graph import connected_components
 from recordflow.session import written
 
 WIDTH = 5
-SIMILAR = (85, 100)
-#: At a similarity of 0.85, a pair shares no band once in a million times.
-BANDS, ROWS = 36, 7
+SIMILAR = 85  # per cent
+ROWS = 7
+MISSED = 1e-6  # chance that a pair at the threshold shares no band
 BLOCK_RUNS = 250_000
 CHUNK = 1 << 20
 FILTER_SLOTS = 1 << 20
 
 
+def bands_for(similar: int) -> int:
+    """How many bands find pairs of this similarity, in per cent."""
+    return math.ceil(math.log(MISSED) / math.log1p(-((similar / 100) ** ROWS))) if similar < 100 else 1
+
+
 def run_sets(column: pa.Array) -> Iterator[list[np.ndarray]]:
     """The sorted distinct run hashes of every text, slice by slice."""
     for _, data, offsets in text_chunks(column, CHUNK):
@@ -42,7 +48,7 @@ def run_sets(column: pa.Array) -> Iterator[list[np.ndarray]]:
         yield [np.unique(found[a:b]) for a, b in zip(index[:-1], index[1:])]
 
 
-def signatures(sets: list[np.ndarray], size: int = BANDS * ROWS) -> np.ndarray:
+def signatures(sets: list[np.ndarray], size: int = bands_for(SIMILAR) * ROWS) -> np.ndarray:
     """Circulant MinHash values, one row for each non-empty set."""
     items = (mixed(np.concatenate(sets)) >> np.uint64(32)).astype(np.uint32)
     starts = np.concatenate([[0], np.cumsum([len(s) for s in sets])[:-1]])
@@ -61,22 +67,22 @@ def signatures(sets: list[np.ndarray], size: int = BANDS * ROWS) -> np.ndarray:
 
 def band_keys(values: np.ndarray) -> np.ndarray:
     """One key per band, different for different bands."""
-    out = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(values), 1))
+    out = np.tile(np.arange(1, values.shape[1] // ROWS + 1, dtype=np.uint64), (len(values), 1))
     for row in range(ROWS):
         out = mixed(out * np.uint64(0x9E3779B97F4A7C15) + values[:, row::ROWS])
     return out
 
 
-def _described(documents: DataFrame) -> DataFrame:
+def _described(documents: DataFrame, similar: int) -> DataFrame:
     """Per document the size and a hash of its set, and its band keys."""
-    keys = pa.list_(pa.int64())
+    keys, size = pa.list_(pa.int64()), bands_for(similar) * ROWS
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
             for sets in run_sets(batch["text"]):
                 full = [s for s in sets if len(s)]
-                bands = iter(band_keys(signatures(full)).view(np.int64) if full else ())
+                bands = iter(band_keys(signatures(full, size)).view(np.int64) if full else ())
                 sizes = [len(s) for s in sets]
                 hashes = np.array([mixed(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
                 lists = pa.array([next(bands) if n else [] for n in sizes], keys)
@@ -86,7 +92,7 @@ def _described(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, set_hash long, bands array<long>")
 
 
-def similar_links(sets: list[np.ndarray], similar: tuple[int, int] = SIMILAR) -> list[tuple[int, int]]:
+def similar_links(sets: list[np.ndarray], similar: int = SIMILAR) -> list[tuple[int, int]]:
     """Links between similar sets that connect exactly what all of them would.
 
     A link between two groups has an end outside the largest group, so members
@@ -104,7 +110,7 @@ def similar_links(sets: list[np.ndarray], similar: tuple[int, int] = SIMILAR) ->
         one = int(left[0])
         searched[one] = True
         shared = np.bincount(np.concatenate([holders[starts[i] : starts[i + 1]] for i in items[one]]), minlength=len(sets))
-        close = np.flatnonzero(similar[1] * shared >= similar[0] * (sizes + sizes[one] - shared))
+        close = np.flatnonzero(100 * shared >= similar * (sizes + sizes[one] - shared))
         for other in close:
             if group[other] != group[one]:
                 links.append((one, int(other)))
@@ -113,30 +119,30 @@ def similar_links(sets: list[np.ndarray], similar: tuple[int, int] = SIMILAR) ->
     return links
 
 
-def _compared(members: DataFrame) -> DataFrame:
+def _compared(members: DataFrame, similar: int) -> DataFrame:
     """(a, b): links within groups of `cluster`, `i` and `j`, from `doc_id` and `text`."""
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def compare(table: pa.Table) -> pa.Table:
         ids = table["doc_id"].to_numpy()
         sets = [s for part in run_sets(table["text"].combine_chunks()) for s in part]
-        links = similar_links(sets)
+        links = similar_links(sets, similar)
         return pa.table([pa.array([ids[x[end]] for x in links], pa.int64()) for end in (0, 1)], schema=schema)
 
     return members.groupBy("cluster", "i", "j").applyInArrow(compare, "a long, b long")
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
+def near_duplicates(documents: DataFrame, similar: int = SIMILAR) -> DataFrame:
     """`doc_id`, `n_shingles`, `component_id` and `kept` of every document.
 
-    Documents are linked if their sets have a Jaccard similarity of 0.85 or
-    more; `component_id` is the smallest id that links lead to, and the one
+    Documents are linked if their sets have a Jaccard similarity of `similar`
+    per cent or more; `component_id` is the smallest id that links lead to, and the one
     document with that id is kept.  Texts that are null or without words have
     an empty set and stay alone, as do documents without an id.  Rows with the
     same id are kept or dropped by their own texts.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    described, _ = written(_described(documents))
+    described, _ = written(_described(documents, similar))
     full = described.where("n_shingles > 0 and doc_id is not null")
     classes, _ = written(full.groupBy("n_shingles", "set_hash").agg(F.min("doc_id").alias("first"), F.first("bands").alias("bands"), F.count(F.lit(1)).alias("rows")))
 
@@ -155,7 +161,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_SLOTS)).cast("int")
     slots = placed.select(slot.alias("slot")).distinct()
     texts = documents.withColumn("slot", slot).join(F.broadcast(slots), "slot", "left_semi").drop("slot")
-    links, _ = written(_compared(texts.join(placed, "doc_id")))
+    links, _ = written(_compared(texts.join(placed, "doc_id"), similar))
 
     groups = connected_components(links, "a", "b").select(F.col("node").alias("first"), "component")
     shared = classes.select("n_shingles", "set_hash", "first", "rows").join(groups, "first", "left").where("rows > 1 or component is not null")

@@ -4,8 +4,9 @@ import random
 
 import numpy as np
 
+from corpus_pipeline import drop_near_duplicates
 from recordflow.llm import copies
-from recordflow.llm.copies import band_keys, near_duplicates, signatures, similar_links
+from recordflow.llm.copies import band_keys, bands_for, near_duplicates, signatures, similar_links
 
 
 def runs_of(text):
@@ -70,3 +71,17 @@ def test_links_connect_a_chain():
     sets = [np.arange(i, i + 100) for i in range(0, 60, 5)]
     links = similar_links(sets)
     assert len(links) == len(sets) - 1
+
+
+def test_training_data_keeps_one_of_documents_above_the_threshold(spark):
+    shared = [f"w{i}" for i in range(104)]
+    # 100 runs in common and 11 more in each: a similarity of 0.82.
+    docs = [(i, " ".join([*shared, *(f"own{i}x{k}" for k in range(11))])) for i in (1, 2)]
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    assert near_duplicates(df).where("kept").count() == 2
+    assert [r["doc_id"] for r in drop_near_duplicates(spark, df, "").collect()] == [1]
+
+
+def test_bands_suit_the_threshold():
+    for similar in (50, 80, 85, 99):
+        assert (1 - (similar / 100) ** 7) ** bands_for(similar) <= 1e-6
