@@ -2,8 +2,9 @@
 
 A token's score is the log-odds that it comes from a toxic document.  Rare
 words lean on the words that share their first letters: the odds of a prefix
-are the Dirichlet prior of the next longer one, from four bytes up to eight.
-Tokens without toxic evidence score slightly below zero.
+are the Dirichlet prior of the next longer one, from four bytes up to eight and
+then the whole word.  Scripts without spaces between words give a token at every
+character, the run of characters that starts there.  Tokens without toxic evidence score slightly below zero.
 
 One pass over a text finds all its maximal segments.  By the theory of extreme
 values, the number of segments of score S expected by chance in a text of n
@@ -24,22 +25,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.llm.tables import read
-from recordflow.llm.textbytes import ALNUM, text_chunks, words
+from recordflow.llm.textbytes import ALNUM, span_hashes, text_chunks, words
 from recordflow.session import written
 
 FIT_ROWS = 50_000  # labelled documents that the model is fitted on
 PREFIXES = (4, 5, 6, 7, 8)  # bytes
+WHOLE = 9  # the level of whole words, which only longer words than the last prefix have
+LEVELS = (*PREFIXES, WHOLE)
+RUN = 4  # characters of a token in scripts without spaces
 PRIOR = 4.0  # documents that a prior counts for
 NOTABLE = 0.5  # log-odds by which a prefix must differ from the shorter one to be kept
 LEAST = 2.0  # log-odds from which segments of clean documents show how often chance makes one
 MOST_PREFIXES = 500_000
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+#: By the first two bytes of a character: Thai, Lao, Tibetan, Burmese, Khmer, kana and Han, all of three bytes.
+UNSPACED = np.zeros(1 << 16, bool)
+for _first, _last in ((0xE0B8, 0xE0BF), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE381, 0xE383), (0xE390, 0xE9BF)):
+    UNSPACED[_first : _last + 1] = True
 
 
 @dataclass
 class Model:
-    """Per prefix length its sorted keys and log-odds; the score of other tokens; K; the logistic curve."""
+    """Per level its sorted keys and log-odds; the score of other tokens; K; the logistic curve."""
 
     keys: list[np.ndarray]
     odds: list[np.ndarray]
@@ -49,6 +57,26 @@ class Model:
     base: float = -1.0
 
 
+def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, start, end) of every token by start, and the index of each text's first one."""
+    at = np.flatnonzero((data & 0xF0) == 0xE0)
+    at = at[UNSPACED[data[at].astype(np.intp) << 8 | data[at + 1]]]
+    if not len(at):
+        return words(data, offsets, ALNUM)
+    unspaced = np.zeros(len(data), bool)
+    for k in range(3):
+        unspaced[at + k] = True
+    edges = np.flatnonzero(unspaced[1:] != unspaced[:-1]) + 1
+    hashes, starts, ends, _ = words(data, np.union1d(offsets, edges), ALNUM)
+    spaced = ~unspaced[starts]
+    stops = np.minimum(at + 3 * RUN, ends[np.searchsorted(starts, at, side="right") - 1])
+    starts = np.concatenate([starts[spaced], at])
+    order = np.argsort(starts, kind="stable")
+    hashes = np.concatenate([hashes[spaced], span_hashes(data, at, stops)])[order]
+    starts, ends = starts[order], np.concatenate([ends[spaced], stops])[order]
+    return hashes, starts, ends, np.searchsorted(starts, offsets)
+
+
 def _starts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The first eight bytes of each word in lower case, as one number."""
     out = np.zeros(len(starts), np.uint64)
@@ -63,18 +91,25 @@ def _prefix(starts: np.ndarray, size: int) -> np.ndarray:
 
 
 def _count(labelled: DataFrame) -> DataFrame:
-    """(size, key, fitted, toxic, clean): documents of either kind that hold a word with the prefix."""
-    schema = pa.schema([("fitted", pa.bool_()), ("size", pa.int32()), ("key", pa.int64()), ("toxic", pa.int64()), ("clean", pa.int64())])
+    """(size, key, start, fitted, toxic, clean): documents of either kind that hold a word with the prefix.
+
+    Whole words have their hash as key, and their longest prefix as start.
+    """
+    schema = pa.schema([("fitted", pa.bool_()), ("size", pa.int32()), ("key", pa.int64()), ("start", pa.int64()), ("toxic", pa.int64()), ("clean", pa.int64())])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             toxic = batch["toxic"].to_numpy(zero_copy_only=False).astype(np.int64)
             fitted = batch["fitted"].to_numpy(zero_copy_only=False).astype(np.int64)
             for at, data, offsets in text_chunks(batch["text"]):
-                _, a, b, first = words(data, offsets, ALNUM)
+                hashes, a, b, first = tokens(data, offsets)
                 start, text = _starts(data, a, b), np.repeat(np.arange(len(offsets) - 1), np.diff(first))
-                for size in PREFIXES:
-                    keys, row = np.unique(_prefix(start, size), return_inverse=True)
+                long = b - a > PREFIXES[-1]
+                for size in LEVELS:
+                    if size == WHOLE:
+                        start, text = start[long], text[long]
+                    keys, example, row = np.unique(hashes[long] if size == WHOLE else _prefix(start, size), return_index=True, return_inverse=True)
+                    begins = pa.array(start[example].view(np.int64), mask=np.full(len(keys), size != WHOLE))
                     once = np.unique(row.astype(np.int64) * len(offsets) + text)
                     row, text_of = once // len(offsets), at + once % len(offsets)
                     for part in (0, 1):
@@ -83,23 +118,23 @@ def _count(labelled: DataFrame) -> DataFrame:
                         both = np.bincount(row[own], minlength=len(keys))
                         some = both > 0
                         n = int(some.sum())
-                        yield pa.RecordBatch.from_arrays([pa.array([bool(part)] * n, pa.bool_()), pa.array(np.full(n, size, np.int32)), pa.array(keys[some].view(np.int64)), pa.array(bad[some]), pa.array((both - bad)[some])], schema=schema)
+                        yield pa.RecordBatch.from_arrays([pa.array([bool(part)] * n, pa.bool_()), pa.array(np.full(n, size, np.int32)), pa.array(keys[some].view(np.int64)), begins.filter(pa.array(some)), pa.array(bad[some]), pa.array((both - bad)[some])], schema=schema)
 
-    counts = labelled.select("toxic", "fitted", "text").mapInArrow(count, "fitted boolean, size int, key long, toxic long, clean long")
-    return counts.groupBy("size", "key", "fitted").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counts = labelled.select("toxic", "fitted", "text").mapInArrow(count, "fitted boolean, size int, key long, start long, toxic long, clean long")
+    return counts.groupBy("size", "key", "start", "fitted").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
 def _notable_odds(counts: DataFrame, base: float) -> DataFrame:
-    """(size, key, odds) of the prefixes whose log-odds differ from those of the next shorter one."""
+    """(size, key, odds) of the prefixes and words whose log-odds differ from those of the next shorter one."""
     logit = lambda p: F.log(p / (1 - p))
-    counts = counts.groupBy("size", "key").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counts = counts.groupBy("size", "key", "start").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     levels, shorter = [], None
-    for size in PREFIXES:
+    for size in LEVELS:
         level = counts.where(F.col("size") == size)
         if shorter is None:
             level = level.withColumn("prior", F.lit(base))
         else:
-            cut = F.col("key").bitwiseAND(F.lit((1 << 8 * known) - 1))
+            cut = F.col("start") if size == WHOLE else F.col("key").bitwiseAND(F.lit((1 << 8 * known) - 1))
             level = level.withColumn("parent", cut).join(shorter, "parent")
         level = level.withColumn("p", (F.col("toxic") + PRIOR * F.col("prior")) / (F.col("toxic") + F.col("clean") + PRIOR))
         shorter, known = level.select(F.col("key").alias("parent"), F.col("p").alias("prior")), size
@@ -107,12 +142,12 @@ def _notable_odds(counts: DataFrame, base: float) -> DataFrame:
     return reduce(DataFrame.unionByName, levels)
 
 
-def token_scores(model: Model, starts: np.ndarray) -> np.ndarray:
-    """The log-odds of each word's longest known prefix."""
+def token_scores(model: Model, starts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The log-odds of each word, or else of its longest known prefix."""
     out = np.full(len(starts), model.other)
-    for size, keys, odds in zip(PREFIXES, model.keys, model.odds):
+    for size, keys, odds in zip(LEVELS, model.keys, model.odds):
         if len(keys):
-            wanted = _prefix(starts, size)
+            wanted = hashes if size == WHOLE else _prefix(starts, size)
             at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
             hit = keys[at] == wanted
             out[hit] = odds[at[hit]]
@@ -147,12 +182,11 @@ def evidence(chance: float, scores: list[float], tokens: int) -> float:
 def _texts(model: Model, column: pa.Array) -> Iterator[tuple[list[tuple[int, int, float]], int]]:
     """Segments, in bytes of the text, and number of tokens of every text."""
     for _, data, offsets in text_chunks(column):
-        _, a, b, first = words(data, offsets, ALNUM)
-        start = _starts(data, a, b)
-        scores = token_scores(model, start)
+        hashes, a, b, first = tokens(data, offsets)
+        scores = token_scores(model, _starts(data, a, b), hashes)
         # A word counts once in a text: repeats are no further evidence.
         high = np.flatnonzero(scores > 0)
-        _, once = np.unique(np.stack([np.searchsorted(first, high, side="right").astype(np.uint64), start[high]]), axis=1, return_index=True)
+        _, once = np.unique(np.stack([np.searchsorted(first, high, side="right").astype(np.uint64), hashes[high]]), axis=1, return_index=True)
         scores[np.setdiff1d(high, high[once], assume_unique=True)] = model.other
         some = np.concatenate([[0], np.cumsum(scores > 0)])
         for text in range(len(offsets) - 1):
@@ -175,7 +209,7 @@ def _with_odds(odds: DataFrame) -> Model:
     table = odds.orderBy(F.desc(F.abs("odds")), "size", "key").limit(MOST_PREFIXES).toArrow()
     size, key, value = (table[c].to_numpy() for c in ("size", "key", "odds"))
     model = Model([], [])
-    for n in PREFIXES:
+    for n in LEVELS:
         keys, values = key[size == n].view(np.uint64), value[size == n]
         order = np.argsort(keys)
         model.keys.append(keys[order])
@@ -196,7 +230,7 @@ def learn(documents: DataFrame, labels: DataFrame, may_learn: Column) -> Model:
     total = labelled.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
     if not all(total):
         delete()
-        return Model([np.zeros(0, np.uint64)] * len(PREFIXES), [np.zeros(0)] * len(PREFIXES))
+        return Model([np.zeros(0, np.uint64)] * len(LEVELS), [np.zeros(0)] * len(LEVELS))
     base = total[0] / sum(total)
     counts, delete_counts = written(_count(labelled))
     # The curve is fitted on texts whose words the odds have not seen.

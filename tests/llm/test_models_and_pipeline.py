@@ -41,6 +41,23 @@ def test_toxic_texts_are_found(spark):
     assert {r["predicted"] for r in toxicity.score_toxicity(df, none).collect()} == {0}
 
 
+def test_whole_words_and_unspaced_text_decide(spark):
+    rng = random.Random(4)
+    # All words are made up.  Those that tell toxic texts differ from harmless ones after their eighth byte.
+    plain = [chr(0x4E00 + 2 * i) + chr(0x4E01 + 2 * i) for i in range(40)]
+    docs, labels = [], []
+    for i in range(1600):
+        bad, unspaced = i % 4 == 0, i % 8 < 4
+        parts = [rng.choice(plain) for _ in range(40)] if unspaced else text(rng, "xx", 40).split()
+        parts.insert(rng.randrange(10, 40), ("猫犬" if bad else "猫鳥") if unspaced else ("громкато" if bad else "громмиру"))
+        docs.append((i, ("" if unspaced else " ").join(parts)))
+        labels.append((i, int(bad)))
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    model = toxicity.learn(df, spark.createDataFrame(labels, "doc_id long, toxic int"), F.col("doc_id") % 3 != 0)
+    held_out = [r for r in toxicity.score_toxicity(df, model).collect() if r["doc_id"] % 3 == 0]
+    assert sum(r["predicted"] == (r["doc_id"] % 4 == 0) for r in held_out) > 0.95 * len(held_out)
+
+
 def test_segments_are_maximal():
     scores = [-1, 4, -2, 3, -6, 2, -1, 1.5, -9, 1]
     import numpy as np
