@@ -60,6 +60,14 @@ def test_first_by_keeps_earliest_position(spark):
     assert got == {"a": (2, 0, "z"), "b": (9, 3, "w"), None: (1, 0, "n")}
 
 
+def test_heavy_hitters_read_the_rows_once(spark):
+    rows = spark.range(1000).select(F.when(F.col("id") % 4 > 0, F.concat(F.lit("n"), F.col("id") % 2)).alias("name"))
+    found = heavy_hitters(rows, "name", 0.01, 0.001)
+    assert sorted(map(tuple, found.collect())) == [("n0", 250.0), ("n1", 500.0)]
+    assert "MapInPandas" not in found._jdf.queryExecution().toString()
+    assert heavy_hitters(rows.limit(0), "name", 0.01, 0.001).collect() == []
+
+
 def test_heavy_hitters_bounds(spark):
     rng = random.Random(3)
     names = ["big"] * 3000 + ["mid"] * 120 + ["edge"] * 60 + [f"n{rng.randrange(5000)}" for _ in range(8000)]
