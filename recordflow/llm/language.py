@@ -196,15 +196,16 @@ def cross_entropies(model: Model, data: np.ndarray, offsets: np.ndarray) -> tupl
     return -sums / np.maximum(counts, 1)[:, None], some[first[1:]] > some[first[:-1]]
 
 
-def _scores(model: Model, entropies: np.ndarray) -> np.ndarray:
-    odds = np.exp(-model.scale * (entropies - entropies.min(axis=1, keepdims=True)))
+def _scores(entropies: np.ndarray, scale: float) -> np.ndarray:
+    odds = np.exp(-scale * (entropies - entropies.min(axis=1, keepdims=True)))
     return odds / odds.sum(axis=1, keepdims=True)
 
 
 def learn(documents: DataFrame, is_labelled: Column) -> Model:
     """A model of all documents where `is_labelled` holds and `lang` is known.
 
-    The score is calibrated on the `FIT_ROWS` of them with the smallest hashes.
+    The score is calibrated on the whole texts of the `FIT_ROWS` of them with the
+    smallest hashes.
     """
     labelled = documents.where(is_labelled & F.col("lang").isNotNull() & F.col("text").isNotNull())
     table = count_runs(labelled).orderBy(F.desc("count"), "lang", "run").limit(MOST_RUNS).toArrow()
@@ -212,18 +213,31 @@ def learn(documents: DataFrame, is_labelled: Column) -> Model:
         return Model([], [], [], [], [])
     languages, lang = np.unique(table["lang"].to_numpy().astype(str), return_inverse=True)
     model = fit(languages.tolist(), lang, table["run"].to_numpy().astype(np.uint64), table["count"].to_numpy())
-    known = np.array([], int), np.zeros((0, len(languages)))
-    sample = labelled.select("lang", F.substring("text", 1, 200).alias("text"), F.xxhash64("doc_id").alias("h")).orderBy("h", "text").limit(FIT_ROWS).toArrow()
-    for at, data, offsets in text_chunks(sample["text"].combine_chunks()):
-        entropies, has_letter = cross_entropies(model, data, offsets)
-        own = np.searchsorted(languages, sample["lang"].to_numpy().astype(str)[at : at + len(entropies)])
-        known = np.concatenate([known[0], own[has_letter]]), np.concatenate([known[1], entropies[has_letter]])
+    model.scale = _scale(labelled, model)
+    return model
+
+
+def _scale(labelled: DataFrame, model: Model) -> float:
+    """The scale at which scores of whole labelled texts are the chances that they are right."""
+    chosen = F.xxhash64("doc_id", "text")
+    last = labelled.select(chosen.alias("h")).orderBy("h").limit(FIT_ROWS).agg(F.max("h")).first()[0]
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = np.searchsorted(model.languages, batch["lang"].to_numpy(zero_copy_only=False).astype(str))
+            for at, data, offsets in text_chunks(batch["text"]):
+                entropies, has_letter = cross_entropies(model, data, offsets)
+                rows = [pa.array(own[at : at + len(entropies)][has_letter], pa.int64()), pa.array(list(entropies[has_letter]), pa.list_(pa.float64()))]
+                yield pa.RecordBatch.from_arrays(rows, names=["own", "entropies"])
+
+    sample = labelled.where(chosen <= last).select("lang", "text").mapInArrow(weigh, "own long, entropies array<double>").toArrow()
+    own = sample["own"].to_numpy()
+    entropies = sample["entropies"].combine_chunks().flatten().to_numpy().reshape(len(own), len(model.languages))
     losses = {}
     for scale in 2.0 ** np.arange(-2, 8):
-        model.scale = float(scale)
-        losses[model.scale] = -np.log(np.maximum(_scores(model, known[1])[np.arange(len(known[0])), known[0]], 1e-9)).sum()
-    model.scale = min(losses, key=losses.get)
-    return model
+        chances = _scores(entropies, float(scale))[np.arange(len(own)), own]
+        losses[float(scale)] = -np.log(np.maximum(chances, 1e-9)).sum()
+    return min(losses, key=losses.get)
 
 
 def identify(documents: DataFrame, model: Model, reject_below: float = 0.0) -> DataFrame:
@@ -245,7 +259,7 @@ def identify(documents: DataFrame, model: Model, reject_below: float = 0.0) -> D
                     continue
                 entropies, has_letter = cross_entropies(model, data, offsets)
                 best = entropies.argmin(axis=1)
-                chance = np.where(has_letter, _scores(model, entropies)[np.arange(len(best)), best], 0.0)
+                chance = np.where(has_letter, _scores(entropies, model.scale)[np.arange(len(best)), best], 0.0)
                 found += [model.languages[b] if ok else "und" for b, ok in zip(best, has_letter & (chance >= reject_below))]
                 scores += chance.tolist()
             kept = [batch[n] for n in names if n != "text"]

@@ -81,6 +81,15 @@ def test_languages_are_told_apart(spark):
     assert {r["lang_pred"] for r in language.identify(df, unknown).collect()} == {"und"}
 
 
+def test_language_scores_are_calibrated_on_whole_texts(spark):
+    rng = random.Random(5)
+    # All texts start alike, so only whole ones show how far scores can be trusted.
+    docs = [(i, "preface " * 25 + text(rng, "xy"[i % 2] * 2, 400), "xy"[i % 2] * 2) for i in range(200)]
+    df = spark.createDataFrame(docs, "doc_id long, text string, lang string")
+    got = language.identify(df, language.learn(df, F.lit(True))).collect()
+    assert all(r["lang_pred"] == r["lang"] and r["score"] > 0.9 for r in got)
+
+
 def test_pipeline_keeps_columns_and_shards_evenly(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = spark.read.parquet(f"{tables}/documents.parquet")
