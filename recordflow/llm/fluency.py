@@ -32,7 +32,7 @@ from recordflow.session import written
 BLOCK_BYTES = 6 << 20  # of text, about a million words
 SHARD_TOKENS = 3_000_000
 #: How much the probability after fewer words weighs, in occurrences.
-WEIGHT_2, WEIGHT_3 = 100.0, 10.0
+WEIGHT_2, WEIGHT_3 = 1000.0, 10.0
 END = np.uint64(1)  # stands after every text, and before it
 #: What a code stands for: 0, small counts as they are, and larger ones rounded down by up to an eighth.
 COUNTS = np.concatenate([np.arange(32), np.floor(32 * 1.126 ** np.arange(224))])
