@@ -30,7 +30,8 @@ from recordflow.llm.triefile import Trie
 from recordflow.session import written
 
 BLOCK_BYTES = 6 << 20  # of text, about a million words
-SHARD_TOKENS = 3_000_000
+SHARD_TOKENS = 1_500_000
+ASKED_AT_ONCE = 1 << 19
 #: How much the probability after fewer words weighs, in occurrences.
 WEIGHT_2, WEIGHT_3 = 1000.0, 10.0
 END = np.uint64(1)  # stands after every text, and before it
@@ -39,22 +40,29 @@ COUNTS = np.concatenate([np.arange(32), np.floor(32 * 1.126 ** np.arange(224))])
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
-ANSWER = pa.schema([("block", pa.int64()), ("shard", pa.int64()), ("counts", pa.binary()), ("codes", pa.binary())])
-
-
 def squeezed(x: np.ndarray) -> bytes:
-    """Whole numbers as their lowest bytes, then the next ones, up to the highest that any needs; compresses well."""
-    planes = max((int(x.max(initial=0)).bit_length() + 7) // 8, 1)
-    return bytes([planes]) + np.ascontiguousarray(x.astype("<u8").view(np.uint8).reshape(-1, 8).T[:planes]).tobytes()
+    """Whole numbers, compressed: their lowest bytes, then the next ones, up to the highest that any needs."""
+    size = max((int(x.max(initial=0)).bit_length() + 7) // 8, 1)
+    planes = np.ascontiguousarray(x.astype("<u8").view(np.uint8).reshape(-1, 8).T[:size])
+    return bytes([size]) + len(x).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
 def unsqueezed(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
-    out = np.zeros((planes.shape[1], 8), np.uint8)
-    out[:, : data[0]] = planes.T
+    size, count = data[0], int.from_bytes(data[1:9], "little")
+    planes = np.frombuffer(pa.decompress(data[9:], size * count, codec="zstd"), np.uint8).reshape(size, count)
+    out = np.zeros((count, 8), np.uint8)
+    out[:, :size] = planes.T
     return out.view("<u8").ravel()
 
 
+def steps(rising: np.ndarray) -> bytes:
+    return squeezed(np.diff(rising, prepend=np.uint64(0)))
+
+
+def unstepped(data: bytes) -> np.ndarray:
+    return np.cumsum(unsqueezed(data), dtype=np.uint64)
+
+
 def blocks(documents: DataFrame, id: str, trains: Column) -> DataFrame:
     """One row per block of texts: ids, training marks and lengths of its texts, its distinct words and its text in them."""
 
@@ -68,7 +76,7 @@ def blocks(documents: DataFrame, id: str, trains: Column) -> DataFrame:
                 one = lambda values: pa.array([values])
                 yield pa.RecordBatch.from_arrays(
                     [one(secrets.randbits(62)), one(batch["id"][rows].to_pylist()).cast(pa.list_(pa.int64())), one(marks.tolist()), one(lengths.tolist()),
-                     one(int(lengths[marks].sum())), one(int(lengths.sum())), one(known.tobytes()), one(squeezed(tokens))],
+                     one(int(lengths[marks].sum())), one(int(lengths.sum())), one(steps(known)), one(squeezed(tokens))],
                     names=["block", "ids", "trains", "lengths", "trained", "size", "words", "tokens"],
                 )
 
@@ -76,8 +84,8 @@ def blocks(documents: DataFrame, id: str, trains: Column) -> DataFrame:
     return documents.select(F.col(id).cast("long").alias("id"), F.coalesce(trains, F.lit(False)).alias("trains"), "text").mapInArrow(cut, schema)
 
 
-def _runs(known: np.ndarray, tokens: np.ndarray, lengths: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the runs of two and of three words that end at each token; only the first two in a text lack the latter.
+def _runs(known: np.ndarray, tokens: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the runs of two and of three words that end at each token; the first in a text ends no run of three.
 
     A key's high bits belong to the last word and the ones before it together, so they spread evenly.
     """
@@ -100,63 +108,76 @@ def _shards(high: np.ndarray, bits: int, shards: int) -> tuple[np.ndarray, np.nd
     return found.astype(np.int64), np.append(first, len(high))
 
 
-def questions(cut: DataFrame, shards: int, width: int, with_runs: bool = True) -> DataFrame:
-    """(shard, block, words, counts, runs, run_counts): what each block asks of each shard."""
+def questions(cut: DataFrame, shards: int, width: int) -> DataFrame:
+    """(shard, block, keys, counts): what each block asks of each shard, words if `width` is 0, or else runs."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                known, tokens = np.frombuffer(row["words"], np.uint64), unsqueezed(row["tokens"]).astype(np.int64)
-                lengths = np.array(row["lengths"])
-                learned = np.repeat(np.array(row["trains"]), lengths)
-                counts = np.bincount(tokens[learned], minlength=len(known))
-                out = {s: [known[a:b].tobytes(), squeezed(counts[a:b]), b"", b""] for s, a, b in _slices(_shards(known, 64, shards))}
-                if with_runs:
-                    pairs, triples = _runs(known, tokens, lengths, width)
-                    inside = np.ones(len(tokens), bool)
-                    inside[_starts(lengths)] = False
-                    runs, kind = np.unique(np.concatenate([pairs, triples[inside]]), return_inverse=True)
-                    counts = np.bincount(kind[np.concatenate([learned, learned[inside]])], minlength=len(runs))
-                    for s, a, b in _slices(_shards(runs, 2 * width, shards)):
-                        out.setdefault(s, [b"", squeezed(counts[:0]), b"", b""])[2:] = squeezed(np.diff(runs[a:b], prepend=np.uint64(0))), squeezed(counts[a:b])
-                columns = [pa.array(list(out), pa.int64()), pa.array([row["block"]] * len(out), pa.int64())]
-                yield pa.RecordBatch.from_arrays([*columns, *(pa.array([v[n] for v in out.values()], pa.binary()) for n in range(4))], names=["shard", "block", "words", "counts", "runs", "run_counts"])
-
-    return cut.select("block", "trains", "lengths", "words", "tokens").mapInArrow(ask, "shard long, block long, words binary, counts binary, runs binary, run_counts binary")
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            known, tokens, lengths = unstepped(row["words"]), unsqueezed(row["tokens"]).astype(np.int64), np.array(row["lengths"])
+            learned = np.repeat(np.array(row["trains"]), lengths)
+            if width:
+                known, tokens, inside = _asked_runs(known, tokens, lengths, width)
+                learned = np.concatenate([learned, learned[inside]])
+            counts = np.bincount(tokens[learned], minlength=len(known))
+            parts = _slices(_shards(known, 2 * width or 64, shards))
+            columns = [[s for s, _, _ in parts], [row["block"]] * len(parts), [steps(known[a:b]) for _, a, b in parts], [squeezed(counts[a:b]) for _, a, b in parts]]
+            yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, [pa.int64()] * 2 + [pa.binary()] * 2)], names=["shard", "block", "keys", "counts"])
+
+    return cut.select("block", "trains", "lengths", "words", "tokens").mapInArrow(ask, "shard long, block long, keys binary, counts binary")
+
+
+def _asked_runs(known: np.ndarray, tokens: np.ndarray, lengths: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct runs, the place among them of every pair and then of every triple, and the tokens that end a triple."""
+    pairs, triples = _runs(known, tokens, width)
+    inside = np.ones(len(tokens), bool)
+    inside[_starts(lengths)] = False
+    return *np.unique(np.concatenate([pairs, triples[inside]]), return_inverse=True), inside
 
 
 def _slices(parts: tuple[np.ndarray, np.ndarray]) -> list[tuple[int, int, int]]:
     return list(zip(parts[0].tolist(), parts[1][:-1].tolist(), parts[1][1:].tolist()))
 
 
-def _added(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys, the sum of the counts of each, and the place of every key among them."""
-    found, place = np.unique(np.concatenate(keys), return_inverse=True)
-    return found, np.bincount(place, np.concatenate(counts), len(found)).astype(np.int64), place
+def _added(rows: list[dict], turn: int = 0) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Distinct keys asked for, the sum of the counts of each, and the places among them of what each block asks."""
+    keys = [unstepped(row["keys"]) for row in rows]
+    ends = np.cumsum([len(k) for k in keys])[:-1]
+    keys = np.concatenate(keys)
+    if turn:  # the context first
+        keys = (keys & np.uint64((1 << turn) - 1)) << np.uint64(turn) | keys >> np.uint64(turn)
+    keys, place = np.unique(keys, return_inverse=True)
+    counts = np.bincount(place, np.concatenate([unsqueezed(row["counts"]) for row in rows]), len(keys))
+    return keys, counts.astype(np.int64), np.split(place, ends)
 
 
-def answers(asked: DataFrame, width: int) -> DataFrame:
-    """(block, shard, counts, codes): how often words, and about how often runs, occur in all training texts."""
+def word_counts(asked: DataFrame) -> DataFrame:
+    """(block, shard, counts, distinct): how often words occur in all training texts, and how many of the shard's do."""
 
     def answer(table: pa.Table) -> pa.Table:
-        rows = table.to_pylist()
-        known = [np.frombuffer(r["words"], np.uint64) for r in rows]
-        _, total, place = _added(known, [unsqueezed(r["counts"]) for r in rows])
-        counts = np.split(total[place], np.cumsum([len(k) for k in known])[:-1])
-        asked_runs = [np.cumsum(unsqueezed(r["runs"]), dtype=np.uint64) if r["runs"] else np.zeros(0, np.uint64) for r in rows]
-        half = np.uint64(width)
-        turned = [k << half & np.uint64((1 << 2 * width) - 1) | k >> half for k in asked_runs]  # context first
-        keys, total, place = _added(turned, [unsqueezed(r["run_counts"]) if r["runs"] else np.zeros(0, np.uint64) for r in rows])
+        _, total, places = _added(table.to_pylist())
+        counts = pa.array([squeezed(total[place]) for place in places], pa.binary())
+        return pa.table([table["block"], table["shard"], counts, pa.array([int((total > 0).sum())] * len(table))], names=["block", "shard", "counts", "distinct"])
+
+    return asked.groupBy("shard").applyInArrow(answer, "block long, shard long, counts binary, distinct long")
+
+
+def run_codes(asked: DataFrame, width: int) -> DataFrame:
+    """(block, shard, codes): about how often runs occur in all training texts, looked up in the shard's trie."""
+
+    def answer(table: pa.Table) -> pa.Table:
+        keys, total, places = _added(table.to_pylist(), width)
         learned = total > 0
         packed = Trie.pack(keys[learned], np.searchsorted(COUNTS, total[learned], side="right") - 1, width)
         with mmap.mmap(-1, len(packed)) as levels:
             levels.write(packed)
             trie = Trie(levels, width)
-            codes = np.split(trie.find(keys)[place], np.cumsum([len(k) for k in asked_runs])[:-1])
+            found = [trie.find(keys[at : at + ASKED_AT_ONCE]) for at in range(0, len(keys), ASKED_AT_ONCE)]
             del trie
-        return pa.table([table["block"], table["shard"], pa.array([squeezed(c) for c in counts], pa.binary()), pa.array([c.tobytes() for c in codes], pa.binary())], schema=ANSWER)
+        found = np.concatenate(found)
+        codes = pa.array([squeezed(found[place]) for place in places], pa.binary())
+        return pa.table([table["block"], table["shard"], codes], names=["block", "shard", "codes"])
 
-    return asked.groupBy("shard").applyInArrow(answer, "block long, shard long, counts binary, codes binary")
+    return asked.groupBy("shard").applyInArrow(answer, "block long, shard long, codes binary")
 
 
 def score_texts(documents: DataFrame, id: str, trains: Column) -> DataFrame:
@@ -176,26 +197,19 @@ def score_texts(documents: DataFrame, id: str, trains: Column) -> DataFrame:
     tokens, trained = size["all"] or 0, size["trained"] or 0
     shards, width = tokens // SHARD_TOKENS + 1, min((tokens.bit_length() + 21) // 2, 32)
 
-    def count_known(table: pa.Table) -> pa.Table:
-        rows = table.to_pylist()
-        _, total, _ = _added([np.frombuffer(r["words"], np.uint64) for r in rows], [unsqueezed(r["counts"]) for r in rows])
-        return pa.table({"known": [int((total > 0).sum())]})
-
-    distinct = questions(cut, shards, width, with_runs=False).groupBy("shard").applyInArrow(count_known, "known long").agg(F.sum("known")).first()[0] or 0
-    replies = answers(questions(cut, shards, width), width)
+    counted, _ = written(word_counts(questions(cut, shards, 0)))
+    distinct = counted.groupBy("shard").agg(F.max("distinct").alias("distinct")).agg(F.sum("distinct")).first()[0] or 0
+    replies = run_codes(questions(cut, shards, width), width).withColumn("counts", F.lit(None).cast("binary"))
+    replies = replies.unionByName(counted.select("block", "shard", F.lit(None).cast("binary").alias("codes"), "counts"))
     out = pa.schema([("id", pa.int64()), ("trains", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
 
     def score(block: pa.Table, replies: pa.Table) -> pa.Table:
         row, replies = block.to_pylist()[0], replies.sort_by("shard").to_pylist()
-        known, tokens, lengths = np.frombuffer(row["words"], np.uint64), unsqueezed(row["tokens"]).astype(np.int64), np.array(row["lengths"])
-        counts = np.concatenate([unsqueezed(r["counts"]) for r in replies]).astype(np.float64)
-        codes = np.frombuffer(b"".join(r["codes"] for r in replies), np.uint8)
-        first = _starts(lengths)
-        inside = np.ones(len(tokens), bool)
-        inside[first] = False
-        pairs, triples = _runs(known, tokens, lengths, width)
-        _, kind = np.unique(np.concatenate([pairs, triples[inside]]), return_inverse=True)
-        found = COUNTS[codes[kind]]
+        known, tokens, lengths = unstepped(row["words"]), unsqueezed(row["tokens"]).astype(np.int64), np.array(row["lengths"])
+        counts = np.concatenate([unsqueezed(r["counts"]) for r in replies if r["counts"]]).astype(np.float64)
+        codes = np.concatenate([unsqueezed(r["codes"]) for r in replies if r["codes"]])
+        _, place, inside = _asked_runs(known, tokens, lengths, width)
+        found = COUNTS[codes[place]]
         pair, triple = found[: len(tokens)], np.zeros(len(tokens))
         triple[inside] = found[len(tokens) :]
         context = np.concatenate([[0.0], pair[:-1]]) * inside
@@ -203,6 +217,7 @@ def score_texts(documents: DataFrame, id: str, trains: Column) -> DataFrame:
         before = counts[np.concatenate([[np.searchsorted(known, END)], tokens[:-1]])]
         after_one = (pair + WEIGHT_2 * alone) / (before + WEIGHT_2)
         after_two = (triple + WEIGHT_3 * after_one) / (context + WEIGHT_3)
+        first = _starts(lengths)
         added = lambda x: np.add.reduceat(x, first)
         columns = [row["ids"], row["trains"], lengths, added((counts[tokens] > 0).astype(np.int64)), np.full(len(first), trained), added(np.log10(alone)), added(np.log10(after_two))]
         return pa.table([pa.array(c, f.type) for c, f in zip(columns, out)], schema=out)
