@@ -113,3 +113,16 @@ def next_in_group(
     return joined.withColumn(out, F.coalesce(F.lead(order_col).over(within), F.col("__next_bucket"))).drop(
         _BUCKET, "__next_bucket"
     )
+
+
+def previous(
+    df: DataFrame, keys: list[str], value: str, out: str, order: tuple[str, ...] = ORDER, bucket_width: int = DEFAULT_BUCKET_WIDTH
+) -> DataFrame:
+    """Add ``out``: ``value`` of the row before in ``order`` with the same ``keys``, null for the first."""
+    b = _bucketed(df, order[0], bucket_width)
+    per_bucket = b.groupBy(*keys, _BUCKET).agg(F.max(F.struct(*order, value))[value].alias("__last"))
+    buckets = Window.partitionBy(*keys).orderBy(_BUCKET)
+    carried = per_bucket.select(*keys, _BUCKET, F.lag("__last").over(buckets).alias("__carried"))
+    joined = _join_on(b, carried, [*keys, _BUCKET])
+    within = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
+    return joined.withColumn(out, F.coalesce(F.lag(value).over(within), F.col("__carried"))).drop(_BUCKET, "__carried")

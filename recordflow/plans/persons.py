@@ -9,11 +9,11 @@ id in (offset, partition) order and never replaces it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions.text import trace_line, upper_text
-from recordflow.operators.ordering import first_by, running_count
+from recordflow.operators.ordering import first_by, previous, running_count
 from recordflow.operators.sketches import heavy_hitters
 from recordflow.operators.transforms import filter_key_matches_id
 from recordflow.plans.avro_sql import decoded_topic_sql
@@ -103,10 +103,23 @@ def person_state_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     return valid_persons(spark, tables_dir, once=False).select("id").distinct().agg(F.count(F.lit(1)).alias("entries"))
 
 
-def person_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decodable records passed through with an 'id name lastname' trace line."""
-    df = persons(spark, tables_dir, PERSON)
-    return df.select("partition", "offset", *PERSON, trace_line(*PERSON).alias("trace"))
+def person_trace(spark: SparkSession, tables_dir: str, traced: Observation | None = None) -> DataFrame:
+    """Decodable records passed through with an 'id name lastname' trace line.
+
+    Once the result has been computed, ``traced.get["records"]`` is the number of records traced.
+    """
+    df = persons(spark, tables_dir, PERSON).select("partition", "offset", *PERSON, trace_line(*PERSON).alias("trace"))
+    return df.observe(traced or Observation("traced_persons"), F.count(F.lit(1)).alias("records"))
+
+
+def person_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid records whose name or lastname differs from the person's valid record before, with the old values."""
+    df = valid_persons(spark, tables_dir).select("partition", "offset", *PERSON)
+    names = F.struct("name", "lastname")
+    before = previous(df.withColumn("now", names), ["id"], "now", "before")
+    changed = before.where(~F.col("now").eqNullSafe(F.col("before")))
+    old = [F.col(f"before.{f}").alias(f"previous_{f}") for f in ("name", "lastname")]
+    return changed.select("partition", "offset", *PERSON, *old)
 
 
 def uppercase_person_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -198,6 +211,14 @@ PERSON_STATE_SIZE_SQL = _PERSONS_SQL + "SELECT count(DISTINCT id) AS entries FRO
 PERSON_TRACE_SQL = _PERSONS_SQL + """
 SELECT "partition", "offset", id, name, lastname, id || ' ' || name || ' ' || lastname AS trace FROM ok
 """
+PERSON_CHANGE_FEED_SQL = _PERSONS_SQL + """,
+before AS (
+  SELECT *, lag(name) OVER w AS previous_name, lag(lastname) OVER w AS previous_lastname, row_number() OVER w AS n
+  FROM valid WINDOW w AS (PARTITION BY id ORDER BY "offset", "partition")
+)
+SELECT "partition", "offset", id, name, lastname, previous_name, previous_lastname
+FROM before WHERE n = 1 OR name <> previous_name OR lastname <> previous_lastname
+"""
 UPPERCASE_PERSON_TOPIC_SQL = _PERSONS_SQL + f"""
 SELECT "partition", "offset", key_text AS key,
        {upper_sql('id')} AS id, {upper_sql('name')} AS name, {upper_sql('lastname')} AS lastname

@@ -9,6 +9,7 @@ that wrote it.
 from __future__ import annotations
 
 import gc
+import sys
 import time
 from collections.abc import Callable
 from uuid import uuid4
@@ -60,9 +61,11 @@ def release_shuffles(spark: SparkSession) -> None:
         time.sleep(1)
 
 
-def ship_by_value() -> None:
-    """Pickle this package's functions by value, so Python workers need not have it installed."""
+def ship_by_value(function: Callable | None = None) -> None:
+    """Pickle this package's functions, and those of ``function``'s module, by value, so workers need not have them installed."""
     import recordflow
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(recordflow)
+    if function is not None and function.__module__ not in ("__main__", None):
+        cloudpickle.register_pickle_by_value(sys.modules[function.__module__])

@@ -2,74 +2,54 @@
 
 Every job reads a topic directory from the earliest file, keeps its progress
 and state in a checkpoint, and resumes from it after a stop.  Keyed state
-(running counts, first record per id) lives in Spark's state store, readable
-afterwards with ``spark.read.format("statestore")`` (see ``state_lookup``).
+(running counts, first and last record per id) is readable afterwards with
+``state_lookup``.
 
 Redelivered copies: files can land in any order, so only a position that was
-read before marks a copy.  Jobs that count or copy records keep the positions
-read so far in state, spread over all tasks.
+read before marks a copy.  Jobs that count or copy records remember positions
+as bits (``keyed.new_positions``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from recordflow.functions.avro import decode_frames, encode_frame, long_be
 from recordflow.functions.frames import OK
-from recordflow.functions.text import anagram_key, upper_text
+from recordflow.functions.text import anagram_key, trace_line, upper_text
 from recordflow.functions.utf8 import decode_utf8, encode_utf8
 from recordflow.plans.ingest import MESSAGE_SCHEMA_ID, MESSAGE_TOPIC, validate_posts
-from recordflow.session import ship_by_value
 from recordflow.sources.records import MESSAGE_FIELDS, PERSON_FIELDS, SUBSCRIBER_FIELDS
 from recordflow.sources.registry import subject_schemas
 from recordflow.sources.tables import read_table_stream
-from recordflow.streaming.sinks import topic_writer, write_batch_table
+from recordflow.streaming.keyed import keyed_transform, new_positions, start_ordered, state_table
+from recordflow.streaming.sinks import http_sink, topic_writer, write_batch_table
 
-COUNT_STATE = T.StructType([T.StructField("count", T.LongType())])
-COUNT_OUT = T.StructType([
-    T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()),
-    T.StructField("key", T.StringType()),
-    T.StructField("count", T.LongType()),
-])
+TRACED = "traced_persons"
 
 
-def _running_counts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Count the key's new positions in (offset, partition) order, continuing from the stored count.
+def _begin(writer: DataStreamWriter, trigger: dict) -> StreamingQuery:
+    """Start a job; without a trigger it reads what is there and stops."""
+    return start_ordered(writer.trigger(**(trigger or {"availableNow": True})))
 
-    Rows whose ``counted`` flag is false are not counted.
-    """
-    count = state.get[0] if state.exists else 0
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf[pdf["counted"].astype(bool)]
-    if pdf.empty or key[0] is None:
-        return
-    pdf = pdf.sort_values(["offset", "partition"])
-    pdf = pdf.assign(count=range(count + 1, count + 1 + len(pdf)), key=key[0])
-    state.update((count + len(pdf),))
-    yield pdf[["partition", "offset", "key", "count"]]
-
-
-def running_count_stream(keyed: DataFrame, counted=None) -> DataFrame:
+
+def count_one(state, record):
+    count = (state[0] if state else 0) + 1
+    return (count,), (record["partition"], record["offset"], record["key"], count)
+
+
+def running_count_stream(keyed: DataFrame, counted: Column | None = None) -> DataFrame:
     """(partition, offset, key, count) after every new position of a stream with a ``key`` column.
 
-    ``counted`` (a boolean column, default all rows) picks the rows that count.
-    It is evaluated inside the stateful step rather than as a filter, so the
-    optimizer never copies a decoder into a pushed-down predicate.
+    ``counted`` picks the records that count, all by default.
     """
-    ship_by_value()
-    flag = F.coalesce(counted, F.lit(False)) if counted is not None else F.lit(True)
-    rows = keyed.select("partition", "offset", "key", flag.alias("counted")).dropDuplicates(["partition", "offset"])
-    return rows.groupBy("key").applyInPandasWithState(
-        _running_counts, COUNT_OUT, COUNT_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    rows = keyed.where(counted) if counted is not None else keyed
+    rows = new_positions(rows.select("topic", "partition", "offset", "key"))
+    return keyed_transform(rows, "key", count_one, "count long", "partition int, offset long, key string, count long")
 
 
 def count_topic_records(counts: DataFrame, topic: str) -> DataFrame:
@@ -90,18 +70,18 @@ def words_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
 
 def start_uppercase_text(spark: SparkSession, source: str, sink: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Upper-case every word and append it to the sink topic, key and position kept."""
-    words = words_stream(spark, source).dropDuplicates(["topic", "partition", "offset"])
+    words = new_positions(words_stream(spark, source))
     out = words.select(
         "key", encode_utf8(upper_text("value_text")).alias("value"), "topic", "partition", "offset", "timestamp"
     )
-    return topic_writer(out, sink, checkpoint).trigger(**(trigger or {"availableNow": True})).start()
+    return _begin(topic_writer(out, sink, checkpoint), trigger)
 
 
 def start_anagram_counts(spark: SparkSession, source: str, sink: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Emit the running count of each word's anagram key to the count topic, with counts kept in state."""
     keyed = words_stream(spark, source).withColumn("key", anagram_key("value_text"))
     out = count_topic_records(running_count_stream(keyed), "word-counts-v1")
-    return topic_writer(out, sink, checkpoint).trigger(**(trigger or {"availableNow": True})).start()
+    return _begin(topic_writer(out, sink, checkpoint), trigger)
 
 
 def person_stream(spark: SparkSession, source: str, registry: DataFrame) -> DataFrame:
@@ -117,40 +97,47 @@ def start_name_counts(
     """Emit the running count of each decodable person's name to the count topic."""
     keyed = person_stream(spark, source, registry).withColumn("key", F.col("name"))
     out = count_topic_records(running_count_stream(keyed, F.col("status") == OK), "name-counts-v1")
-    return topic_writer(out, sink, checkpoint).trigger(**(trigger or {"availableNow": True})).start()
+    return _begin(topic_writer(out, sink, checkpoint), trigger)
 
 
-FIRST_STATE = T.StructType([
-    T.StructField("name", T.StringType()),
-    T.StructField("lastname", T.StringType()),
-    T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()),
-])
-FIRST_OUT = T.StructType([T.StructField("id", T.StringType()), *FIRST_STATE.fields])
+def valid_persons_stream(persons: DataFrame) -> DataFrame:
+    """Decoded persons whose key equals their id."""
+    valid = persons.where((F.col("status") == OK) & (F.col("key_text") == F.col("id")))
+    return valid.select("topic", "partition", "offset", "id", "name", "lastname")
 
 
-def _first_record(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit and remember the first record of an id; later records never replace it."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf[pdf["valid"].astype(bool)]
-    if state.exists or pdf.empty or key[0] is None:
-        return
-    first = pdf.sort_values(["offset", "partition"]).iloc[0]
-    state.update((first["name"], first["lastname"], int(first["partition"]), int(first["offset"])))
-    yield pd.DataFrame([{
-        "id": key[0], "name": first["name"], "lastname": first["lastname"],
-        "partition": int(first["partition"]), "offset": int(first["offset"]),
-    }])
+def keep_first(state, record):
+    if state:
+        return state, None
+    first = record["name"], record["lastname"], record["partition"], record["offset"]
+    return first, (record["id"], *first)
 
 
 def first_valid_person_stream(persons: DataFrame) -> DataFrame:
     """The first valid record per id of a decoded person stream; the state holds it for lookups."""
-    valid = F.coalesce((F.col("status") == OK) & (F.col("key_text") == F.col("id")), F.lit(False))
-    ship_by_value()
-    rows = persons.select("id", "name", "lastname", "partition", "offset", valid.alias("valid"))
-    return rows.groupBy("id").applyInPandasWithState(
-        _first_record, FIRST_OUT, FIRST_STATE, "append", GroupStateTimeout.NoTimeout
+    fields = "name string, lastname string, partition int, offset long"
+    return keyed_transform(valid_persons_stream(persons), "id", keep_first, fields, f"id string, {fields}")
+
+
+def report_change(state, record):
+    now = record["name"], record["lastname"]
+    if now == state:
+        return state, None
+    return now, (record["partition"], record["offset"], record["id"], *now, *(state or (None, None)))
+
+
+def start_person_changes(
+    spark: SparkSession, source: str, registry: DataFrame, sink: str, checkpoint: str, **trigger
+) -> StreamingQuery:
+    """Append a person's valid record when its name or lastname differs from the one before, with the old values."""
+    persons = new_positions(valid_persons_stream(person_stream(spark, source, registry)))
+    names = "name string, lastname string"
+    changes = keyed_transform(
+        persons, "id", report_change, names,
+        f"partition int, offset long, id string, {names}, previous_name string, previous_lastname string",
     )
+    writer = changes.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
+    return _begin(writer, trigger)
 
 
 def start_person_dedup(
@@ -159,7 +146,7 @@ def start_person_dedup(
     """Append each person id's first valid record, once, to the sink table."""
     firsts = first_valid_person_stream(person_stream(spark, source, registry))
     writer = firsts.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    return _begin(writer, trigger)
 
 
 def start_message_materialize(
@@ -168,7 +155,7 @@ def start_message_materialize(
     """Append every decodable message, resends included, to the message table; bad frames go to rejects."""
     schemas = subject_schemas(registry, f"{MESSAGE_TOPIC}-value")
     raw = read_table_stream(spark, source, "message_topic").where(F.col("value").isNotNull())
-    decoded = decode_frames(raw, schemas, MESSAGE_FIELDS).dropDuplicates(["topic", "partition", "offset"])
+    decoded = new_positions(decode_frames(raw, schemas, MESSAGE_FIELDS))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.cache()
@@ -181,7 +168,24 @@ def start_message_materialize(
         batch.unpersist()
 
     writer = decoded.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    return _begin(writer, trigger)
+
+
+def start_message_delivery(
+    spark: SparkSession, source: str, registry: DataFrame, transport_factory: Callable[[], Callable[[str], int]],
+    outcome_log: str, checkpoint: str, **trigger,
+) -> StreamingQuery:
+    """POST every decodable message to the REST store in offset order, until the store refuses one.
+
+    A refusal stops its topic partition, and fails the job when the others have
+    had their turn.  Started again, the job goes on with the refused message.
+    """
+    schemas = subject_schemas(registry, f"{MESSAGE_TOPIC}-value")
+    raw = read_table_stream(spark, source, "message_topic").where(F.col("value").isNotNull())
+    decoded = decode_frames(raw, schemas, MESSAGE_FIELDS).where(F.col("status") == OK)
+    messages = new_positions(decoded.select("topic", "partition", "offset", *[f for f, _ in MESSAGE_FIELDS]))
+    writer = messages.writeStream.foreachBatch(http_sink(transport_factory, outcome_log))
+    return _begin(writer.option("checkpointLocation", checkpoint), trigger)
 
 
 def start_message_ingest(
@@ -211,19 +215,22 @@ def start_message_ingest(
         batch.unpersist()
 
     writer = validated.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    return _begin(writer, trigger)
 
 
-def state_lookup(spark: SparkSession, checkpoint: str, keys: DataFrame, key_col: str = "key") -> DataFrame:
-    """Left join lookup keys to the keyed state of a stateful job; absent keys give nulls."""
-    state = spark.read.format("statestore").load(checkpoint)
-    flat = state.select(F.col("key").getField(state.schema["key"].dataType.names[0]).alias("__k"), "value")
-    return keys.join(flat, keys[key_col] == flat["__k"], "left").drop("__k")
+def state_lookup(spark: SparkSession, checkpoint: str, keys: DataFrame, key_col: str = "key", batch_id: int | None = None) -> DataFrame:
+    """``keys`` with what a stateful job holds for each: its count or record; absent keys give nulls.
+
+    ``batch_id`` asks for the state as it was after that micro-batch.
+    """
+    state = state_table(spark, checkpoint, batch_id)
+    held = state.withColumnRenamed(state.columns[0], "__key")
+    return keys.join(held, keys[key_col] == held["__key"], "left").drop("__key")
 
 
 def state_size(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Exact number of keys held in a stateful job's state."""
-    return spark.read.format("statestore").load(checkpoint).agg(F.count(F.lit(1)).alias("entries"))
+    return state_table(spark, checkpoint).agg(F.count(F.lit(1)).alias("entries"))
 
 
 def start_uppercase_persons(
@@ -233,19 +240,22 @@ def start_uppercase_persons(
     """Upper-case id, name and lastname of each decodable person and write it back as Avro under ``schema_id``.
 
     The record key is kept as it is; undecodable values go to the reject table
-    with their reason, and every written record carries its trace line.
+    with their reason.  Every written record carries the trace line of the decoded
+    one, and the metric ``TRACED`` in the query's progress counts them.
     """
     schema = next(s for s in subject_schemas(registry, "persons-v1-value") if s.schema_id == schema_id)
-    decoded = person_stream(spark, source, registry).dropDuplicates(["topic", "partition", "offset"])
+    decoded = new_positions(person_stream(spark, source, registry))
+    decoded = decoded.observe(TRACED, F.count_if(F.col("status") == OK).alias("records"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.cache()
         upper = batch.where(F.col("status") == OK).select(
-            "key", "topic", "partition", "offset", "timestamp", *[upper_text(f).alias(f) for f, _ in PERSON_FIELDS]
+            "key", "topic", "partition", "offset", "timestamp", *[upper_text(f).alias(f) for f, _ in PERSON_FIELDS],
+            trace_line(*[f for f, _ in PERSON_FIELDS]).alias("trace"),
         )
         out = upper.select(
             "key", encode_frame(schema, {f: F.col(f) for f, _ in PERSON_FIELDS}).alias("value"), "topic", "partition",
-            "offset", "timestamp", F.concat_ws(" ", "id", "name", "lastname").alias("trace"),
+            "offset", "timestamp", "trace",
         )
         bad = batch.where(F.col("status") != OK).select(
             "topic", "partition", "offset", F.col("status").alias("reason"), F.hex("value").alias("value_hex")
@@ -255,7 +265,7 @@ def start_uppercase_persons(
         batch.unpersist()
 
     writer = decoded.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    return _begin(writer, trigger)
 
 
 def start_subscriber_consume(
@@ -264,8 +274,7 @@ def start_subscriber_consume(
     """Decode the subscribers topic: 'ok' rows to a typed table, bad frames with their reason to a reject table."""
     schemas = subject_schemas(registry, "subscribers-v1-value")
     raw = read_table_stream(spark, source, "subscriber_topic").where(F.col("value").isNotNull())
-    decoded = decode_frames(raw, schemas, SUBSCRIBER_FIELDS).withColumn("key_text", decode_utf8("key"))
-    decoded = decoded.dropDuplicates(["topic", "partition", "offset"])
+    decoded = new_positions(decode_frames(raw, schemas, SUBSCRIBER_FIELDS).withColumn("key_text", decode_utf8("key")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.cache()
@@ -281,4 +290,4 @@ def start_subscriber_consume(
         batch.unpersist()
 
     writer = decoded.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    return _begin(writer, trigger)

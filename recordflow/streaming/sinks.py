@@ -11,13 +11,12 @@ a replay, so a batch retried after a failure is written once.
 from __future__ import annotations
 
 import os
-import time
+import urllib.error
 import urllib.request
-import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -57,15 +56,17 @@ def write_batch_table(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(path, f"query_id={query}", f"batch_id={batch_id}"))
 
 
-def append_attempt(df: DataFrame, path: str, batch_id: int) -> None:
-    """Log one attempt at a micro-batch in a folder of its own, so a replay never erases an earlier attempt."""
-    attempt = f"attempt={int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(os.path.join(path, f"batch_id={batch_id}", attempt))
-
-
-def read_attempts(spark, path: str, schema: T.StructType) -> DataFrame:
-    """Every logged attempt written by ``append_attempt``."""
-    return spark.read.schema(schema).parquet(os.path.join(path, "batch_id=*", "attempt=*"))
+def attempts(spark: SparkSession, log: str, batch_id: int | None = None) -> DataFrame | None:
+    """Logged outcomes of one micro-batch, or of all, with their ``batch_id`` and ``attempt`` from 1; None if there are none."""
+    folder = os.path.join(log, "batch_id=*" if batch_id is None else f"batch_id={batch_id}", "attempt=*")
+    try:
+        logged = spark.read.schema(OUTCOME_SCHEMA).parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    number = lambda name: F.regexp_extract(F.col("_metadata.file_path"), f"{name}=([0-9]+)", 1).cast("long").alias(name)
+    return logged.select("*", number("batch_id"), number("attempt"))
 
 
 def http_post_transport(url: str, timeout: float = 30.0) -> Callable[[str], int]:
@@ -141,31 +142,37 @@ def http_sink(
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function delivering decoded messages to an HTTP store.
 
-    Offsets already logged as delivered by an earlier attempt are skipped, the
-    outcomes of each attempt are appended to the log, and the stream fails
-    after the log is written when any record failed, as the store's first
-    conflict stops the job.  A crash between a POST and the log write repeats
-    that POST on replay, so delivery is at least once.
+    Every attempt at a micro-batch is logged in a folder of its own: the tasks
+    that send messages write their outcomes, and everything after reads the
+    log, so losing an executor later repeats no request.  When a record failed,
+    the stream fails once the log is written.  The next attempt resumes each
+    topic partition after its last delivered record, with the refused one first.
+
+    Delivery is at least once: a task that dies between a request and the log
+    is run again and repeats its requests.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        todo = batch
-        try:
-            done = read_attempts(spark, outcome_log, OUTCOME_SCHEMA).where(F.col("outcome") == "delivered")
-            todo = batch.join(done.select("partition", "offset"), ["partition", "offset"], "left_anti")
-        except AnalysisException:
-            # No outcome log yet: nothing was delivered before.
-            todo = batch
-        outcomes = deliver_in_order(todo, transport_factory).cache()
-        append_attempt(outcomes, outcome_log, batch_id)
-        failed = outcomes.where(F.col("outcome") == "failed").limit(1).collect()
-        outcomes.unpersist()
-        if failed:
-            r = failed[0]
-            raise RuntimeError(
-                f"store refused message {r['id']!r} at partition {r['partition']} offset {r['offset']} "
-                f"with status {r['status']}"
+        tried = attempts(spark, outcome_log, batch_id)
+        attempt = 1
+        if tried is not None:
+            attempt += tried.agg(F.max("attempt")).first()[0] or 0
+            # One row per topic partition.
+            reached = tried.where(F.col("outcome") == "delivered").groupBy("partition").agg(F.max("offset").alias("reached"))
+            batch = batch.join(F.broadcast(reached), "partition", "left").where("reached is null or offset > reached")
+        folder = os.path.join(outcome_log, f"batch_id={batch_id}", f"attempt={attempt}")
+        deliver_in_order(batch, transport_factory).write.mode("errorifexists").parquet(folder)
+        failed = spark.read.schema(OUTCOME_SCHEMA).parquet(folder).where(F.col("outcome") == "failed")
+        first = failed.orderBy("partition", "offset").first()
+        if first:
+            raise DeliveryError(
+                f"store refused message {first['id']!r} at partition {first['partition']} offset {first['offset']} "
+                f"with status {first['status']}"
             )
 
     return sink
+
+
+class DeliveryError(RuntimeError):
+    """The store refused a message; the outcome log tells which ones it took."""

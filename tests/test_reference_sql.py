@@ -21,6 +21,7 @@ CASES = {
     "person_name_variants": (persons.person_name_variants, persons.PERSON_NAME_VARIANTS_SQL),
     "person_state_lookup": (persons.person_state_lookup, persons.PERSON_STATE_LOOKUP_SQL),
     "person_state_size": (persons.person_state_size, persons.PERSON_STATE_SIZE_SQL),
+    "person_change_feed": (persons.person_change_feed, persons.PERSON_CHANGE_FEED_SQL),
     "person_trace": (persons.person_trace, persons.PERSON_TRACE_SQL),
     "uppercase_person_topic": (persons.uppercase_person_topic, persons.UPPERCASE_PERSON_TOPIC_SQL),
     "uppercase_dedup_person": (persons.uppercase_dedup_person, persons.UPPERCASE_DEDUP_PERSON_SQL),

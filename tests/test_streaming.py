@@ -6,14 +6,18 @@ import time
 
 import pyarrow.parquet as pq
 from conftest import data_dir
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from recordflow.functions.avro import from_long_be
+from recordflow.functions.avro import decode_frames, encode_frame, from_long_be
+from recordflow.functions.utf8 import decode_utf8
 from recordflow.plans import ingest, persons, words
-from recordflow.sources.registry import read_registry
+from recordflow.sources.records import PERSON_FIELDS
+from recordflow.sources.registry import read_registry, subject_schemas
 
 from recordflow.streaming import jobs
-from recordflow.streaming.sinks import OUTCOME_SCHEMA, deliver_in_order
+from recordflow.streaming.keyed import state_table
+from recordflow.streaming.sinks import OUTCOME_SCHEMA, attempts, deliver_in_order, http_sink
 
 
 def land_in_order(table: str, tables: str, out_dir: str, parts: int, order_col: str = "offset") -> list[str]:
@@ -63,9 +67,14 @@ def test_anagram_counts_stream_restarts_without_recounting(spark, scratch):
     expected = words.anagram_count_topic(spark, tables)
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, expected.collect()))
     totals = {r["anagram_key"]: r["count"] for r in words.anagram_count_totals(spark, tables).collect()}
-    state = spark.read.format("statestore").load(ckpt).select(
-        F.col("key.key").alias("k"), F.col("value.groupState.count").alias("c"))
-    assert {r["k"]: r["c"] for r in state.collect()} == totals
+    state = state_table(spark, ckpt)
+    assert {r["key"]: r["count"] for r in state.collect()} == totals
+    known = max(totals, key=totals.get)
+    keys = spark.createDataFrame([(1, known), (2, "not a key"), (3, None)], "n int, key string")
+    found = {r["n"]: r["count"] for r in jobs.state_lookup(spark, ckpt, keys).collect()}
+    assert found == {1: totals[known], 2: None, 3: None}
+    earlier = jobs.state_lookup(spark, ckpt, keys, batch_id=0).where("n = 1").first()
+    assert 0 < earlier["count"] < totals[known]
 
 
 def test_counts_include_lower_offsets_that_land_later(spark, scratch):
@@ -96,6 +105,34 @@ def test_person_dedup_stream_matches_batch_and_state(spark, scratch):
     assert size == persons.person_state_size(spark, tables).first()["entries"]
 
 
+def test_text_name_and_change_streams_match_batches_across_a_restart(spark, scratch):
+    tables = data_dir("sf0.001")
+    registry = read_registry(spark, tables)
+    src, texts = os.path.join(scratch, "persons"), os.path.join(scratch, "words")
+    later = [*land_in_order("person_topic", tables, src, 2)[1:], *land_in_order("text_topic", tables, texts, 2)[1:]]
+    hide(later)
+    for again in (False, True):
+        jobs.start_name_counts(spark, src, registry, scratch + "/names", scratch + "/c1").awaitTermination()
+        jobs.start_person_changes(spark, src, registry, scratch + "/changes", scratch + "/c2").awaitTermination()
+        jobs.start_uppercase_text(spark, texts, scratch + "/upper", scratch + "/c3").awaitTermination()
+        if not again:
+            reveal(later)
+    rows = lambda df: sorted(map(tuple, df.collect()), key=str)
+    counts = spark.read.parquet(scratch + "/names").select("partition", "offset", F.col("key").cast("string"), from_long_be(F.col("value")))
+    assert rows(counts) == rows(persons.name_count_topic(spark, tables))
+    assert rows(spark.read.parquet(scratch + "/changes")) == rows(persons.person_change_feed(spark, tables))
+    upper = spark.read.parquet(scratch + "/upper").select("partition", "offset", F.col("value").cast("string").alias("value"))
+    expected = words.uppercase_text_topic(spark, tables)
+    assert rows(upper) == rows(expected.select("partition", "offset", "value"))
+
+
+def test_traced_records_are_counted(spark):
+    from pyspark.sql import Observation
+
+    traced = Observation("traced")
+    assert len(persons.person_trace(spark, data_dir("odd"), traced).collect()) == traced.get["records"] > 0
+
+
 def test_ingest_stream_writes_topic_and_rejects(spark, scratch):
     tables = data_dir("odd")
     src = os.path.join(scratch, "posts")
@@ -169,8 +206,6 @@ def test_http_sink_logs_once_and_skips_delivered_offsets_on_replay(spark, scratc
 
         return post
 
-    from recordflow.streaming.sinks import http_sink, read_attempts
-
     rows = [(0, i, f"m-{i}", "a", "b", "c") for i in range(5)]
     batch = spark.createDataFrame(rows, "partition int, offset bigint, id string, `from` string, `to` string, text string")
     log = os.path.join(scratch, "outcomes")
@@ -179,10 +214,55 @@ def test_http_sink_logs_once_and_skips_delivered_offsets_on_replay(spark, scratc
     sink(batch, 0)
     with open(calls) as f:
         assert sorted(f.read().split()) == [f"m-{i}" for i in range(5)]
-    logged = read_attempts(spark, log, OUTCOME_SCHEMA)
+    logged = attempts(spark, log)
     assert logged.where("outcome = 'delivered'").count() == 5
 
 
+def test_a_refused_message_stops_the_stream_and_a_restart_repeats_no_delivered_one(spark, scratch):
+    # Messages and the store are made up for the test: the store keeps its ids in a file and answers 409 to known ones.
+    registry = read_registry(spark, data_dir("sf0.001"))
+    schema = next(s for s in subject_schemas(registry, "events-message-v1-value") if s.schema_id == 6)
+    calls = os.path.join(scratch, "calls.txt")
+
+    def store():
+        def post(body):
+            message = json.loads(body)
+            assert list(message) == ["id", "from", "to", "text"]
+            with open(calls, "a+") as f:
+                f.seek(0)
+                known = message["id"] in f.read().split()
+                f.write(message["id"] + "\n")
+            return 409 if known else 201
+
+        return post
+
+    def land(rows):
+        df = spark.createDataFrame(rows, "partition int, offset long, id string").selectExpr("*", "'a' `from`", "'b' `to`", "'c' text")
+        value = encode_frame(schema, {f: F.col(f) for f in ("id", "from", "to", "text")})
+        envelope = df.select(F.encode("id", "UTF-8").alias("key"), value.alias("value"), F.lit("events-message-v1").alias("topic"), "partition", "offset", F.current_timestamp().alias("timestamp"))
+        envelope.coalesce(1).write.mode("append").parquet(scratch + "/topic")
+
+    def deliver():
+        query = jobs.start_message_delivery(spark, scratch + "/topic", registry, store, scratch + "/log", scratch + "/ckpt")
+        try:
+            query.awaitTermination()
+        except StreamingQueryException as error:
+            return str(error)
+
+    land([(0, 1, "m-1"), (0, 1, "m-1"), (1, 1, "m-9")])
+    assert deliver() is None
+    land([(0, 1, "m-1"), (0, 2, "m-2"), (0, 3, "m-1"), (0, 4, "m-4"), (1, 2, "m-8")])
+    assert "store refused message 'm-1' at partition 0 offset 3 with status 409" in deliver()
+    assert "offset 3 with status 409" in deliver()
+    with open(calls) as f:
+        assert sorted(f.read().split()) == ["m-1", "m-1", "m-1", "m-2", "m-8", "m-9"]
+    log = [tuple(r) for r in attempts(spark, scratch + "/log").select("batch_id", "attempt", "partition", "offset", "status").collect()]
+    assert sorted(log, key=str) == sorted([
+        (0, 1, 0, 1, 201), (0, 1, 1, 1, 201), (1, 1, 0, 2, 201), (1, 1, 0, 3, 409), (1, 1, 0, 4, None), (1, 1, 1, 2, 201),
+        (1, 2, 0, 3, 409), (1, 2, 0, 4, None),
+    ], key=str)
+
+
 def test_subscriber_and_uppercase_person_streams(spark, scratch):
     from recordflow.plans import subscribers
 
@@ -193,15 +273,20 @@ def test_subscriber_and_uppercase_person_streams(spark, scratch):
     typed, rejects = os.path.join(scratch, "typed"), os.path.join(scratch, "sub_rejects")
     jobs.start_subscriber_consume(spark, subs, registry, typed, rejects, os.path.join(scratch, "c1")).awaitTermination()
     expected = subscribers.subscriber_avro_consume(spark, tables)
-    got_ok = spark.read.parquet(typed).count()
-    got_bad = spark.read.parquet(rejects).count()
-    assert got_ok == expected.where("status = 'ok'").count()
-    assert got_bad == expected.where("status <> 'ok'").count()
+    rows = lambda df: sorted(map(tuple, df.collect()), key=str)
+    fields = ["partition", "offset", "key", "id", "name", "age", "is_qa_automation"]
+    assert rows(spark.read.parquet(typed).select(fields)) == rows(expected.where("status = 'ok'").select(fields))
+    bad = spark.read.parquet(rejects).select("partition", "offset", "key", "reason")
+    assert rows(bad) == rows(expected.where("status <> 'ok'").select("partition", "offset", "key", "status"))
 
     src = os.path.join(scratch, "persons")
     land_in_order("person_topic", tables, src, 2)
     sink, prej = os.path.join(scratch, "upper"), os.path.join(scratch, "person_rejects")
-    jobs.start_uppercase_persons(spark, src, registry, sink, prej, os.path.join(scratch, "c2")).awaitTermination()
-    written = spark.read.parquet(sink)
-    assert written.count() == persons.uppercase_person_topic(spark, tables).count()
-    assert written.where(F.col("trace").isNull()).count() == 0
+    query = jobs.start_uppercase_persons(spark, src, registry, sink, prej, os.path.join(scratch, "c2"))
+    query.awaitTermination()
+    written = spark.read.parquet(sink).withColumn("key_text", decode_utf8("key"))
+    schemas = subject_schemas(registry, "persons-v1-value")
+    upper = decode_frames(written, schemas, PERSON_FIELDS).select("partition", "offset", "key_text", "id", "name", "lastname")
+    assert rows(upper) == rows(persons.uppercase_person_topic(spark, tables))
+    assert rows(written.select("partition", "offset", "trace")) == rows(persons.person_trace(spark, tables).select("partition", "offset", "trace"))
+    assert sum(p["observedMetrics"][jobs.TRACED]["records"] for p in query.recentProgress if p["observedMetrics"]) == written.count()
