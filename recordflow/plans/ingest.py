@@ -136,6 +136,25 @@ def message_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ranked_union([_store_part(spark, tables_dir), _seed_part(spark, tables_dir), posts])
 
 
+def posts_read_back(posts: DataFrame, store: DataFrame) -> DataFrame:
+    """For every post whether it put its id into the store, and whether the store serves what it posted.
+
+    ``store`` has the position of each message on the topic, where an accepted
+    post's offset is its id.  Rejected posts have neither answer.
+    """
+    served = store.select("id", *[F.col(f).alias(f"stored_{f}") for f in MESSAGE[1:]], "offset")
+    found = validate_posts(posts).join(served, "id", "left")
+    accepted = F.col("status") == 202
+    same = F.lit(True)
+    for f in MESSAGE[1:]:
+        same = same & F.coalesce(F.col(f) == F.col(f"stored_{f}"), F.lit(False))
+    return found.select(
+        "post_id", "status", F.when(accepted, F.col("id")).alias("id"),
+        F.when(accepted, F.coalesce(F.col("offset") == F.col("post_id"), F.lit(False))).alias("stored"),
+        F.when(accepted, same).alias("same_content"),
+    )
+
+
 # Reference SQL (DuckDB) for the jobs above, over views named after the tables.
 def _kind_sql(field: str) -> str:
     t = f"json_type(body, '$.{field}')"

@@ -20,6 +20,7 @@ from recordflow.plans.avro_sql import decoded_topic_sql
 from recordflow.sources.records import MESSAGE_FIELDS as MESSAGE_FIELDS_SQL
 from recordflow.sources.records import avro_records
 from recordflow.sources.tables import read_table
+from recordflow.streaming.store import VersionedTable
 
 MESSAGE = list(MESSAGE_FIELDS)
 SEED_SCHEMA = "messages array<struct<id: string, `from`: string, `to`: string, text: string>>"
@@ -139,6 +140,12 @@ def _seed_part(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def load_store(spark: SparkSession, tables_dir: str, store: VersionedTable) -> int:
+    """Put the rows of the store table into an empty store, then the seed's ids that it lacks."""
+    stored = _ranked_union([_store_part(spark, tables_dir), _seed_part(spark, tables_dir)])
+    return store.add(stored.withColumns({"partition": F.lit(None), "offset": F.lit(None)}), 0)
+
+
 def message_lookup_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Look up message ids in the store and its seed; absent ids and null keys give nulls."""
     lookups = read_table(spark, tables_dir, "lookup_keys").where(F.col("store_name") == "messages")

@@ -27,6 +27,7 @@ from recordflow.sources.records import MESSAGE_FIELDS, PERSON_FIELDS, SUBSCRIBER
 from recordflow.sources.registry import subject_schemas
 from recordflow.sources.tables import read_table_stream
 from recordflow.streaming.keyed import keyed_transform, new_positions, start_ordered, state_table
+from recordflow.streaming.store import VersionedTable, add_messages
 from recordflow.streaming.sinks import http_sink, topic_writer, write_batch_table
 
 TRACED = "traced_persons"
@@ -188,6 +189,22 @@ def start_message_delivery(
     return _begin(writer.option("checkpointLocation", checkpoint), trigger)
 
 
+def start_store_fill(
+    spark: SparkSession, source: str, registry: DataFrame, store: VersionedTable, checkpoint: str, **trigger
+) -> StreamingQuery:
+    """Add the topic's messages to the store, the first of every id by time and offset; stored ones never change."""
+    schemas = subject_schemas(registry, f"{MESSAGE_TOPIC}-value")
+    raw = read_table_stream(spark, source, "message_topic").where(F.col("value").isNotNull())
+    messages = decode_frames(raw, schemas, MESSAGE_FIELDS).where(F.col("status") == OK)
+
+    def fill(batch: DataFrame, batch_id: int) -> None:
+        writer = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        add_messages(store, batch, ("timestamp", "offset", "partition"), writer, batch_id)
+
+    writer = messages.writeStream.foreachBatch(fill).option("checkpointLocation", checkpoint)
+    return _begin(writer, trigger)
+
+
 def start_message_ingest(
     spark: SparkSession, posts: str, registry: DataFrame, topic: str, rejects: str, checkpoint: str, **trigger
 ) -> StreamingQuery:

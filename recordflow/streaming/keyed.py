@@ -11,8 +11,7 @@ map for each range of offsets, so state grows by a bit per record, and copies
 are found however late and in whatever order files land.
 
 Streams that sort need ``start_ordered``: Spark refuses sorted streams by
-default, as most sinks would not keep the order.  Both steps need the RocksDB
-state store.
+default, as most sinks would not keep the order.
 """
 
 from __future__ import annotations
@@ -32,6 +31,11 @@ STATE = "state"
 SEEN = "seen"
 RANGE = 1 << 13  # offsets that share a map of 1 KB
 
+ORDERED = {
+    "spark.sql.streaming.unsupportedOperationCheck": "false",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
 Step = Callable[[tuple | None, Row], tuple[tuple | None, tuple | None]]
 
 
@@ -113,14 +117,16 @@ def new_positions(records: DataFrame) -> DataFrame:
 
 
 def start_ordered(writer: DataStreamWriter) -> StreamingQuery:
-    """Start a stream that sorts records within its micro-batches."""
-    spark, check = writer._spark, "spark.sql.streaming.unsupportedOperationCheck"
-    before = spark.conf.get(check, "true")
-    spark.conf.set(check, "false")
+    """Start a stream that sorts records within its micro-batches, with the state store that keyed steps need."""
+    spark = writer._spark
+    before = {name: spark.conf.get(name, None) for name in ORDERED}
+    for name, value in ORDERED.items():
+        spark.conf.set(name, value)
     try:
         return writer.start()
     finally:
-        spark.conf.set(check, before)
+        for name, value in before.items():
+            spark.conf.set(name, value) if value is not None else spark.conf.unset(name)
 
 
 def state_table(spark: SparkSession, checkpoint: str, batch_id: int | None = None) -> DataFrame:

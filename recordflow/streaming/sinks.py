@@ -100,10 +100,12 @@ OUTCOME_SCHEMA = T.StructType([
 def deliver_in_order(df: DataFrame, transport_factory: Callable[[], Callable[[str], int]]) -> DataFrame:
     """POST each message as JSON in offset order per topic partition, stopping a partition at its first failure.
 
+    Each topic partition has a transport of its own.
+
     ``df`` holds partition, offset, id, from, to, text.  Only status 201 is a
     success; any other status fails the record, with no retry, and the rest
     of that partition is not attempted.  Returns one outcome row per record:
-    delivered, failed or not_attempted.  Each task opens its own transport.
+    delivered, failed or not_attempted.
     """
     bodies = df.select(
         "partition", "offset", "id",
@@ -112,12 +114,13 @@ def deliver_in_order(df: DataFrame, transport_factory: Callable[[], Callable[[st
     ordered = bodies.repartition("partition").sortWithinPartitions("partition", "offset")
 
     def post_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        send = transport_factory()
-        stopped: set = set()
+        current, send, stopped = None, None, False
         for pdf in batches:
             statuses, outcomes = [], []
             for part, body in zip(pdf["partition"], pdf["body"]):
-                if part in stopped:
+                if send is None or part != current:
+                    current, send, stopped = part, transport_factory(), False
+                if stopped:
                     statuses.append(None)
                     outcomes.append("not_attempted")
                     continue
@@ -127,7 +130,7 @@ def deliver_in_order(df: DataFrame, transport_factory: Callable[[], Callable[[st
                     outcomes.append("delivered")
                 else:
                     outcomes.append("failed")
-                    stopped.add(part)
+                    stopped = True
             yield pd.DataFrame({
                 "partition": pdf["partition"], "offset": pdf["offset"], "id": pdf["id"],
                 "status": pd.array(statuses, dtype="Int32"), "outcome": outcomes,
