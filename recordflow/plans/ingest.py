@@ -9,15 +9,20 @@ The content type is ignored.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.functions.avro import encode_frame
+from recordflow.functions.avro import decode_frames, encode_frame
 from recordflow.functions.json_body import MESSAGE_FIELDS, field_kind, json_object, parse_message
+from recordflow.functions.utf8 import decode_utf8, encode_utf8
 from recordflow.plans.messages import _STORED_CTES, _ranked_union, _seed_part, _store_part
+from recordflow.session import checkpoint_dir
 from recordflow.sources.records import MESSAGE_FIELDS as MESSAGE_READER
 from recordflow.sources.registry import read_registry, subject_schemas
 from recordflow.sources.tables import read_table
+from recordflow.streaming.topic_log import TopicLog
 
 MESSAGE = list(MESSAGE_FIELDS)
 MESSAGE_SCHEMA_ID = 6
@@ -136,6 +141,28 @@ def message_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ranked_union([_store_part(spark, tables_dir), _seed_part(spark, tables_dir), posts])
 
 
+def publish_posts(spark: SparkSession, tables_dir: str, log: TopicLog) -> None:
+    """Write accepted posts to a topic of one partition in order of arrival, as Avro keyed by id."""
+    accepted = accepted_posts(spark, tables_dir)
+    log.append(
+        accepted.select(
+            F.col("post_id").alias("send_id"), encode_utf8("id").alias("key"),
+            message_frames(spark, tables_dir, accepted).alias("value"), F.lit(0).alias("partition"), F.col("received_at").alias("timestamp"),
+        ),
+        ["timestamp", "send_id"],
+    )
+
+
+def message_publish_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every accepted post landed on a new message topic, with what the topic holds there."""
+    log = TopicLog(spark, f"{checkpoint_dir(spark).rstrip('/')}/topic-{uuid4().hex}", MESSAGE_TOPIC)
+    publish_posts(spark, tables_dir, log)
+    schemas = subject_schemas(read_registry(spark, tables_dir), f"{MESSAGE_TOPIC}-value")
+    held = decode_frames(log.read(), schemas, MESSAGE_READER).select("partition", "offset", decode_utf8("key").alias("key"), "text")
+    receipts = log.receipts().select(F.col("send_id").alias("post_id"), "partition", "offset", "timestamp")
+    return receipts.join(held, ["partition", "offset"]).select("post_id", "partition", "offset", "timestamp", "key", "text")
+
+
 def posts_read_back(posts: DataFrame, store: DataFrame) -> DataFrame:
     """For every post whether it put its id into the store, and whether the store serves what it posted.
 
@@ -241,6 +268,11 @@ SELECT post_id, v_id AS key,
          || {_string_hex_sql('v_to')} || {_string_hex_sql('v_text')} AS frame_hex
 FROM v WHERE error_field IS NULL
 """
+#: Without the timestamp, which is the written record's own.
+MESSAGE_PUBLISH_RECEIPTS_SQL = _POSTS_SQL + """
+SELECT post_id, 0 AS "partition", row_number() OVER (ORDER BY received_at, post_id) - 1 AS "offset", v_id AS key, v_text AS text
+FROM v WHERE error_field IS NULL
+"""
 MESSAGE_END_TO_END_SQL = _POSTS_SQL + "," + _STORED_CTES.replace("stored AS", "prior AS") + """,
 final AS (
   SELECT * FROM (

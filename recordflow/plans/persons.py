@@ -9,18 +9,24 @@ id in (offset, partition) order and never replaces it.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions.text import trace_line, upper_text
+from recordflow.operators.numbering import numbered
 from recordflow.operators.ordering import first_by, previous, running_count
 from recordflow.operators.sketches import heavy_hitters
 from recordflow.operators.transforms import filter_key_matches_id
 from recordflow.plans.avro_sql import decoded_topic_sql
 from recordflow.plans.text_sql import upper_sql, utf8_text_sql
 from recordflow.plans.words import _WORDS_CTES, anagram_count_totals
+from recordflow.session import checkpoint_dir
 from recordflow.sources.records import PERSON_FIELDS, avro_records
 from recordflow.sources.tables import read_table
+from recordflow.sources.topics import TOPIC_TABLES, distinct_positions, read_topic
+from recordflow.streaming.topic_log import TopicLog, key_partition
 
 PERSON = ["id", "name", "lastname"]
 
@@ -112,6 +118,29 @@ def person_trace(spark: SparkSession, tables_dir: str, traced: Observation | Non
     return df.observe(traced or Observation("traced_persons"), F.count(F.lit(1)).alias("records"))
 
 
+def person_topic_repartition(spark: SparkSession, tables_dir: str, partitions: int = 12) -> DataFrame:
+    """Rewrite the topic so that each key lies in one partition; gives the old and new position of every record.
+
+    Records without a key take the new partitions in turn.
+    """
+    old = distinct_positions(read_topic(spark, tables_dir, "person_topic"))
+    turns, delete = numbered(old.where("key is null"), [], ["offset", "partition"], "turn")
+    keyed = old.where("key is not null").withColumn("new_partition", key_partition(F.col("key"), partitions))
+    dealt = keyed.unionByName(turns.withColumn("new_partition", (F.col("turn") % partitions).cast("int")).drop("turn"))
+    # The sender's number leads back to the old position.
+    sent = dealt.select(
+        "key", "value", "timestamp", F.col("new_partition").alias("partition"), F.col("offset").alias("old_offset"),
+        F.col("partition").alias("old_partition"), (F.col("offset") * F.lit(1 << 16) + F.col("partition")).alias("send_id"),
+    )
+    log = TopicLog(spark, f"{checkpoint_dir(spark).rstrip('/')}/topic-{uuid4().hex}", TOPIC_TABLES["person_topic"])
+    log.append(sent, ["old_offset", "old_partition"])
+    delete()
+    return log.receipts().select(
+        (F.col("send_id") % F.lit(1 << 16)).cast("int").alias("partition"), F.floor(F.col("send_id") / F.lit(1 << 16)).alias("offset"),
+        F.col("partition").alias("new_partition"), F.col("offset").alias("new_offset"),
+    )
+
+
 def person_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid records whose name or lastname differs from the person's valid record before, with the old values."""
     df = valid_persons(spark, tables_dir).select("partition", "offset", *PERSON)
