@@ -1,25 +1,31 @@
-"""Strict parsing of JSON message bodies as sent to ``POST /messages``.
+"""Strict parsing of JSON message bodies as sent to ``POST /messages``, each body once.
 
 A body is accepted as an object only when it is exactly one JSON object in
 strict syntax: double-quoted names and strings, no comments, no trailing
-content.  Spark's variant parser stops after the first complete value, so the
-body is parsed twice, wrapped as ``[body]`` and as ``{"w":body}``: text after
-the object breaks at least one of the two wrappers.
+content.  Of a repeated name the last value counts.
 
-Each message field is classified from its variant value:
+Each message field is of one kind:
 
-- absent: the key is not in the object
-- JSON null
+- absent: the name is not in the object
+- null: JSON null
 - string (including ``""`` and ``"null"``)
-- number or boolean, whose JSON text becomes the string value
-- object or array, which never yields a value
+- scalar: a number or boolean, whose JSON text as written becomes the value
+- nested: an object or array, which never yields a value
+
+Half of a surrogate pair in an escaped string becomes U+FFFD.  A body nested
+deeper than Python's parser goes, about a thousand levels, counts as no object.
 """
 
 from __future__ import annotations
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from recordflow.session import ship_by_value
+
 MESSAGE_FIELDS = ("id", "from", "to", "text")
 
 ABSENT = "absent"
@@ -29,49 +35,67 @@ SCALAR = "scalar"
 NESTED = "nested"
 
 
-def json_object(body: Column) -> Column:
-    """The body as a ``MAP<STRING, VARIANT>`` when it is one strict JSON object, else null."""
-    as_array = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    as_member = F.try_parse_json(F.concat(F.lit('{"w":'), body, F.lit("}")))
-    single = F.array_size(F.try_variant_get(as_array, "$", "array<variant>")) == 1
-    obj = F.try_variant_get(as_member, "$.w", "map<string,variant>")
-    return F.when(body.isNotNull() & as_array.isNotNull() & single, obj)
-
-
-def field_kind(obj: Column, name: str) -> Column:
-    """Kind of field ``name`` in a parsed object: absent, null, string, scalar or nested."""
-    v = F.element_at(obj, F.lit(name))
-    schema = F.schema_of_variant(v)
-    return (
-        F.when(obj.isNull(), F.lit(None).cast("string"))
-        .when(~F.map_contains_key(obj, F.lit(name)), F.lit(ABSENT))
-        .when(F.is_variant_null(v), F.lit(JSON_NULL))
-        .when(schema == F.lit("STRING"), F.lit(STRING))
-        .when(schema.startswith("OBJECT") | schema.startswith("ARRAY"), F.lit(NESTED))
-        .otherwise(F.lit(SCALAR))
-    )
-
-
-def field_text(obj: Column, name: str) -> Column:
-    """String value of field ``name``: strings as they are, numbers and booleans as JSON text."""
-    return F.try_variant_get(F.element_at(obj, F.lit(name)), "$", "string")
+class _Number(str):
+    """A number as it was written."""
+
+
+def _refuse(constant: str):
+    raise ValueError(f"{constant} is not JSON")
+
+
+def _parsed(decoder: json.JSONDecoder, body: str | None) -> dict | None:
+    try:
+        found = decoder.decode(body) if body else None
+    except (ValueError, RecursionError):
+        return None
+    return found if isinstance(found, dict) else None
+
+
+def _field(found: dict, name: str) -> tuple[str, str | None]:
+    """(kind, value) of a field."""
+    if name not in found:
+        return ABSENT, None
+    value = found[name]
+    if value is None:
+        return JSON_NULL, None
+    if isinstance(value, (dict, list)):
+        return NESTED, None
+    if isinstance(value, bool):
+        return SCALAR, "true" if value else "false"
+    if isinstance(value, _Number):
+        return SCALAR, str(value)
+    try:
+        value.encode()
+    except UnicodeEncodeError:
+        value = value.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+    return STRING, value
+
+
+def parse_bodies(bodies: pa.Array) -> pa.Array:
+    """Struct(is_object, id, from, to, text, error_field, kinds) of every body; kinds are in the order of the fields."""
+    decoder = json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=_refuse)
+    columns: list[list] = [[] for _ in range(len(MESSAGE_FIELDS) + 3)]
+    for body in bodies.to_pylist():
+        found = _parsed(decoder, body)
+        fields = [_field(found, name) for name in MESSAGE_FIELDS] if found is not None else [(None, None)] * len(MESSAGE_FIELDS)
+        error = "body" if found is None else next((name for name, (_, value) in zip(MESSAGE_FIELDS, fields) if value is None), None)
+        for column, value in zip(columns, [found is not None, *(value for _, value in fields), error, [kind for kind, _ in fields]]):
+            column.append(value)
+    types = [pa.bool_(), *[pa.string()] * (len(MESSAGE_FIELDS) + 1), pa.list_(pa.string())]
+    return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["is_object", *MESSAGE_FIELDS, "error_field", "kinds"])
 
 
 def parse_message(body: Column) -> Column:
-    """Struct(is_object, id, from, to, text, error_field) of a message body.
+    """Struct(is_object, id, from, to, text, error_field, kinds) of a message body.
 
     Fields that are absent, JSON null, objects or arrays are null.  error_field
     is 'body' when the body is not one strict JSON object, otherwise the first
     of id, from, to, text that is null; null when the message is valid.
     """
-    obj = json_object(body)
-    kinds = {f: field_kind(obj, f) for f in MESSAGE_FIELDS}
-    values = {f: F.when(kinds[f].isin(STRING, SCALAR), field_text(obj, f)) for f in MESSAGE_FIELDS}
-    error = F.when(obj.isNull(), F.lit("body"))
-    for f in MESSAGE_FIELDS:
-        error = error.when(values[f].isNull(), F.lit(f))
-    return F.struct(
-        obj.isNotNull().alias("is_object"),
-        *[values[f].alias(f) for f in MESSAGE_FIELDS],
-        error.alias("error_field"),
-    )
+    ship_by_value()
+
+    def parse(bodies: pa.Array) -> pa.Array:
+        return parse_bodies(bodies)
+
+    fields = ", ".join(f"`{name}`: string" for name in MESSAGE_FIELDS)
+    return F.arrow_udf(parse, f"struct<is_object: boolean, {fields}, error_field: string, kinds: array<string>>")(body)

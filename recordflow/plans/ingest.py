@@ -2,7 +2,7 @@
 
 A post is accepted (202) when its body is one strict JSON object whose id,
 from, to and text are present and neither JSON null nor an object or array;
-numbers and booleans become their JSON text.  Otherwise it is rejected (400)
+numbers and booleans become their JSON text as written.  Otherwise it is rejected (400)
 with the first failing field, or 'body' when the body is not such an object.
 The content type is ignored.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions.avro import decode_frames, encode_frame
-from recordflow.functions.json_body import MESSAGE_FIELDS, field_kind, json_object, parse_message
+from recordflow.functions.json_body import MESSAGE_FIELDS, parse_message
 from recordflow.functions.utf8 import decode_utf8, encode_utf8
 from recordflow.plans.messages import _STORED_CTES, _ranked_union, _seed_part, _store_part
 from recordflow.session import checkpoint_dir
@@ -69,19 +69,9 @@ def ingest_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def post_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per message field, over object bodies: missing, JSON null, non-string and string counts."""
     posts = read_table(spark, tables_dir, "message_posts")
-    obj = posts.select(json_object(F.col("body")).alias("obj")).where(F.col("obj").isNotNull())
-    rows = obj.select(
-        F.explode(
-            F.array(*[
-                F.struct(
-                    F.lit(f).alias("field"),
-                    field_kind(F.col("obj"), f).alias("kind"),
-                    F.try_variant_get(F.element_at(F.col("obj"), F.lit(f)), "$", "string").alias("text"),
-                )
-                for f in MESSAGE
-            ])
-        ).alias("p")
-    ).select("p.*")
+    parsed = posts.select(parse_message(F.col("body")).alias("m")).where("m.is_object")
+    fields = [F.struct(F.lit(f).alias("field"), F.col("m.kinds")[n].alias("kind"), F.col(f"m.{f}").alias("text")) for n, f in enumerate(MESSAGE)]
+    rows = parsed.select(F.explode(F.array(*fields)).alias("p")).select("p.*")
 
     def n(cond):
         return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")

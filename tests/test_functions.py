@@ -36,9 +36,9 @@ def test_string_and_record_encoding_match_avro_vectors(spark):
     row = spark.createDataFrame([("id-1", "anna", "lindgren")], "id string, name string, lastname string")
     frame = row.select(F.hex(encode_frame(PERSON, {f: F.col(f) for f in ["id", "name", "lastname"]}))).first()[0]
     assert frame == "00" + "00000001" + "0869642D3108616E6E61106C696E646772656E"
-    sub = spark.createDataFrame([("id-async", "Anna", 23, True)], "id string, name string, age int, is_qa_automation boolean")
+    sub = spark.createDataFrame([("s-40", "Noor", 31, True)], "id string, name string, age int, is_qa_automation boolean")
     frame = sub.select(F.hex(encode_frame(SUBSCRIBER, {f: F.col(f) for f in ["id", "name", "age", "is_qa_automation"]}))).first()[0]
-    assert frame == "0000000005" + "1069642D6173796E6308416E6E612E01"
+    assert frame == "0000000005" + "08732D3430084E6F6F723E01"
 
 
 def frames(spark, hex_values):
@@ -70,12 +70,12 @@ def test_decode_resolves_writer_schemas_by_field_name(spark):
 
 
 def test_decode_subscriber_ints_and_booleans(spark):
-    good = "0000000005" + "1069642D6173796E6308416E6E612E01"
+    good = "0000000005" + "08732D3430084E6F6F723E01"
     huge_age = "0000000005" + "02610262" + "FEFFFFFF0F" + "00"
     bad_bool = "0000000005" + "02610262" + "2E" + "02"
     df = decode_frames(frames(spark, [good, huge_age, bad_bool]), [SUBSCRIBER], list(SUBSCRIBER.fields))
     got = [(r["status"], r["age"], r["is_qa_automation"]) for r in df.collect()]
-    assert got == [("ok", 23, True), ("ok", 2147483647, False), ("bad_body", None, None)]
+    assert got == [("ok", 31, True), ("ok", 2147483647, False), ("bad_body", None, None)]
 
 
 def test_long_round_trip(spark):
@@ -114,7 +114,7 @@ def test_full_upper_casing(spark, value, upper):
 
 # Request bodies below are made up for the test.
 @pytest.mark.parametrize("body,error,fields", [
-    ('{"id":"id-1","from":"from-1","to":"to-1","text":"text-1"}', None, ("id-1", "from-1", "to-1", "text-1")),
+    ('{"id":"p7","from":"mara","to":"ole","text":"see you at nine"}', None, ("p7", "mara", "ole", "see you at nine")),
     ('{"text":"","to":"null","from":"a","id":"b"}', None, ("b", "a", "null", "")),
     ('{"id":7,"from":true,"to":"x","text":"y"}', None, ("7", "true", "x", "y")),
     ('{"to":"null"}', "id", (None, None, "null", None)),
@@ -122,6 +122,13 @@ def test_full_upper_casing(spark, value, upper):
     ('{"id":"a","from":"b","to":{"x":1},"text":"t"}', "to", ("a", "b", None, "t")),
     ('{"id":"a","from":"b","to":"c","text":null}', "text", ("a", "b", "c", None)),
     ('  {"id":"a","from":"b","to":"c","text":"d"}  ', None, ("a", "b", "c", "d")),
+    ('{"id":1.50,"from":-0e+1,"to":123456789012345678901234567890,"text":false}', None, ("1.50", "-0e+1", "123456789012345678901234567890", "false")),
+    ('{"x":1,"x":2,"id":"a","from":"b","to":"c","text":"d"}', None, ("a", "b", "c", "d")),
+    ('{"id":"a","id":"b","from":"b","to":"c","text":[],"text":"d"}', None, ("b", "b", "c", "d")),
+    ('{"id":NaN,"from":"b","to":"c","text":"d"}', "body", (None,) * 4),
+    ('{"id":01,"from":"b","to":"c","text":"d"}', "body", (None,) * 4),
+    ('{"id":"a","from":"\\ud83d\\ude00","to":"\\ud83d","text":"\\u00e9"}', None, ("a", "😀", "\ufffd", "é")),
+    ('{"x":' + "[" * 100_000 + "]" * 100_000 + "}", "body", (None,) * 4),
     ("{bad", "body", (None,) * 4),
     ("", "body", (None,) * 4),
     ("{'id':'a','from':'b','to':'c','text':'d'}", "body", (None,) * 4),

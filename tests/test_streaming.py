@@ -165,8 +165,7 @@ def test_posted_messages_reach_the_table_across_a_restart(spark, scratch):
 
 def test_http_delivery_stops_partition_at_first_conflict(spark):
     # Messages and the store's answers are made up for the test: the store replies 201 once per id, then 409.
-    rows = [(0, 0, "id-1", "from-1", "to-1", "text-1"), (0, 1, "id-1", "from-1", "to-1", "text-1"),
-            (0, 2, "id-1", "from-1", "to-1", "text-1"), (1, 5, "id-2", "a", "b", "c")]
+    rows = [(0, n, "p7", "mara", "ole", "see you at nine") for n in range(3)] + [(1, 5, "p8", "ole", "mara", "fine")]
     df = spark.createDataFrame(rows, "partition int, offset bigint, id string, `from` string, `to` string, text string")
 
     def store():
