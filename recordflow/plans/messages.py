@@ -9,7 +9,7 @@ stands for it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions.json_body import MESSAGE_FIELDS
@@ -17,6 +17,7 @@ from recordflow.operators.graph import connected_components
 from recordflow.operators.ordering import first_by
 from recordflow.operators.sketches import approx_distinct
 from recordflow.plans.avro_sql import decoded_topic_sql
+from recordflow.session import written
 from recordflow.sources.records import MESSAGE_FIELDS as MESSAGE_FIELDS_SQL
 from recordflow.sources.records import avro_records
 from recordflow.sources.tables import read_table
@@ -188,17 +189,17 @@ def message_materialize_until_conflict(spark: SparkSession, tables_dir: str) ->
     """Outcome of delivering each partition's messages in offset order until its first conflict.
 
     A record conflicts when its id is already in the store or appeared earlier
-    in the partition.  The first conflict per partition is a min aggregate
-    over those records, one row per topic partition.
+    in the partition.  The topic is decoded once, into a table of positions and
+    ids.  Only the second record of an id can be its first repeat, so Spark
+    keeps two per id and task before it shuffles them.  The first conflicts are
+    one row per topic partition.
     """
-    df = messages(spark, tables_dir, ["id"]).select("partition", "offset", "id")
-    store_ids = read_table(spark, tables_dir, "message_store").select("id")
-    first_seen = df.groupBy("partition", "id").agg(F.min("offset").alias("first_offset"))
-    repeats = df.join(first_seen, ["partition", "id"]).where(F.col("offset") > F.col("first_offset"))
-    in_store = df.join(store_ids, "id", "left_semi")
-    conflicts = repeats.select("partition", "offset").unionByName(in_store.select("partition", "offset"))
-    first_conflict = conflicts.groupBy("partition").agg(F.min("offset").alias("conflict_offset"))
-    out = df.join(first_conflict, "partition", "left")
+    df, _ = written(messages(spark, tables_dir, ["id"]).select("partition", "offset", "id"))
+    nth = F.row_number().over(Window.partitionBy("partition", "id").orderBy("offset"))
+    repeats = df.withColumn("nth", nth).where("nth <= 2").where("nth = 2").select("partition", "offset")
+    in_store = df.join(read_table(spark, tables_dir, "message_store").select("id"), "id", "left_semi").select("partition", "offset")
+    first_conflict = repeats.unionByName(in_store).groupBy("partition").agg(F.min("offset").alias("conflict_offset"))
+    out = df.join(F.broadcast(first_conflict), "partition", "left")
     outcome = (
         F.when(F.col("conflict_offset").isNull() | (F.col("offset") < F.col("conflict_offset")), F.lit("delivered"))
         .when(F.col("offset") == F.col("conflict_offset"), F.lit("failed"))
