@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +35,7 @@ RUN = 4  # characters of a token in scripts without spaces
 PRIOR = 4.0  # documents that a prior counts for
 NOTABLE = 0.5  # log-odds by which a prefix must differ from the shorter one to be kept
 LEAST = 2.0  # log-odds from which segments of clean documents show how often chance makes one
-MOST_PREFIXES = 500_000
+GROUPS = 64  # of tokens; their number is bounded by that of the labelled documents
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 #: By the first two bytes of a character: Thai, Lao, Tibetan, Burmese, Khmer, kana and Han, all of three bytes.
@@ -125,21 +124,32 @@ def _count(labelled: DataFrame) -> DataFrame:
 
 
 def _notable_odds(counts: DataFrame, base: float) -> DataFrame:
-    """(size, key, odds) of the prefixes and words whose log-odds differ from those of the next shorter one."""
-    logit = lambda p: F.log(p / (1 - p))
-    counts = counts.groupBy("size", "key", "start").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    levels, shorter = [], None
-    for size in LEVELS:
-        level = counts.where(F.col("size") == size)
-        if shorter is None:
-            level = level.withColumn("prior", F.lit(base))
-        else:
-            cut = F.col("start") if size == WHOLE else F.col("key").bitwiseAND(F.lit((1 << 8 * known) - 1))
-            level = level.withColumn("parent", cut).join(shorter, "parent")
-        level = level.withColumn("p", (F.col("toxic") + PRIOR * F.col("prior")) / (F.col("toxic") + F.col("clean") + PRIOR))
-        shorter, known = level.select(F.col("key").alias("parent"), F.col("p").alias("prior")), size
-        levels.append(level.where(F.abs(logit(F.col("p")) - logit(F.col("prior"))) > NOTABLE).select("size", "key", (logit(F.col("p")) - logit(F.lit(base))).alias("odds")))
-    return reduce(DataFrame.unionByName, levels)
+    """(size, key, odds) of the prefixes and words whose log-odds differ from those of the next shorter one.
+
+    Tokens that share their shortest prefix are in the same group, so all levels are computed together.
+    """
+    logit = lambda p: np.log(p / (1 - p))
+
+    def weigh(table: pa.Table) -> pa.Table:
+        size, toxic, clean = (table[c].to_numpy() for c in ("size", "toxic", "clean"))
+        keys = table["key"].to_numpy().view(np.uint64)
+        start = np.where(size == WHOLE, table["start"].fill_null(0).to_numpy(), keys.view(np.int64)).view(np.uint64)
+        found, shorter, prior, known = [], None, None, 0
+        for level in LEVELS:
+            own = size == level
+            here, first, row = np.unique(keys[own], return_index=True, return_inverse=True)
+            bad, good = np.bincount(row, toxic[own], len(here)), np.bincount(row, clean[own], len(here))
+            before = np.full(len(here), base) if shorter is None else prior[np.searchsorted(shorter, _prefix(start[own][first], known))]
+            p = (bad + PRIOR * before) / (bad + good + PRIOR)
+            notable = np.abs(logit(p) - logit(before)) > NOTABLE
+            found.append((np.full(notable.sum(), level), here[notable], logit(p[notable]) - logit(base)))
+            if level != WHOLE:
+                shorter, prior, known = here, p, level
+        sizes, keys, odds = (np.concatenate(c) for c in zip(*found))
+        return pa.table({"size": pa.array(sizes, pa.int32()), "key": pa.array(keys.view(np.int64)), "odds": pa.array(odds, pa.float64())})
+
+    shortest = F.coalesce("start", "key").bitwiseAND(F.lit((1 << 8 * PREFIXES[0]) - 1))
+    return counts.withColumn("group", F.pmod(F.xxhash64(shortest), F.lit(GROUPS))).groupBy("group").applyInArrow(weigh, "size int, key long, odds double")
 
 
 def token_scores(model: Model, starts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -206,7 +216,7 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 
 def _with_odds(odds: DataFrame) -> Model:
-    table = odds.orderBy(F.desc(F.abs("odds")), "size", "key").limit(MOST_PREFIXES).toArrow()
+    table = odds.toArrow()
     size, key, value = (table[c].to_numpy() for c in ("size", "key", "odds"))
     model = Model([], [])
     for n in LEVELS:
@@ -257,7 +267,9 @@ def score_toxicity(documents: DataFrame, model: Model) -> DataFrame:
 
     Passages are the maximal segments as byte ranges of the text with their
     log-odds.  Null texts and texts without words have no passages and the
-    lowest score.  Other columns stay, existing ones of these names go.
+    lowest score.  Texts of any length are read whole, every repeated row is
+    scored alike, and an empty table gives an empty one.  Other columns stay,
+    existing ones of these names go.
     """
     documents = documents.drop("score", "predicted", "passages")
     names = documents.columns
