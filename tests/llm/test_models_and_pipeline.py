@@ -99,3 +99,33 @@ def test_pipeline_keeps_columns_and_shards_evenly(spark):
     assert len(sizes) == 16
     assert max(sizes.values()) - min(sizes.values()) <= 1
     assert 0 < got.select("doc_id").distinct().count() < docs.count()
+
+
+def test_stages_keep_odd_rows_and_columns(spark, scratch):
+    rng = random.Random(8)
+    clean = [text(rng, "xx", 60) for _ in range(8)]
+    bench, copied = text(rng, "yy", 30), text(rng, "xx", 60)
+    texts = [*clean, copied, copied + " more", f"start {bench} end", None, ""]
+    rows = [(n, t, None if n % 5 == 4 else "s", "kept", 7, f"row {n}") for n, t in enumerate(texts)]
+    rows += [(0, copied + " words", "s", "kept", 7, "same id, near copy"), (1, text(rng, "xx", 60), "s", "kept", 7, "same id, own text")]
+    rows += [(None, f"{bench} again", "s", "kept", 7, "no id, benchmark"), (None, text(rng, "xx", 60), "s", "kept", 7, "no id"), rows[2]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, score string, size int, text_key string")
+    spark.createDataFrame([("b1", bench)], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    names = lambda df: sorted(r["text_key"] for r in df.collect())
+    every = names(docs)
+    for name, stage in corpus_pipeline.STAGES:
+        out = stage(spark, docs, scratch)
+        assert stage(spark, docs.limit(0), scratch).count() == 0
+        if name != "sharding":
+            assert out.schema.names == docs.columns
+        assert {(r["score"], r["size"]) for r in out.collect()} <= {("kept", 7)}
+        if name in ("toxicity", "sharding"):
+            assert names(out) == every
+        if name == "near duplicates":
+            kept = names(out)
+            # One of the two texts around the benchmark passage goes as well.
+            assert len(kept) == len(every) - 4 and kept.count("row 2") == 1 and "same id, own text" in kept
+            assert sum(n in kept for n in ("row 8", "row 9", "same id, near copy")) == 1
+        if name == "decontamination":
+            assert names(out) == sorted(n for n in every if n not in ("row 10", "no id, benchmark"))
