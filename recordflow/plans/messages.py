@@ -208,6 +208,24 @@ def message_materialize_until_conflict(spark: SparkSession, tables_dir: str) ->
     return out.select("partition", "offset", "id", outcome.alias("outcome"))
 
 
+def message_delivery_past_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a store that refuses repeated ids makes of every message: created, a harmless repeat, or a conflict.
+
+    The store starts with its table's rows, takes the first message of every
+    other id and never changes a stored one.
+    """
+    df = messages(spark, tables_dir, MESSAGE)
+    store = read_table(spark, tables_dir, "message_store").select("*", F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset"))
+    firsts = first_by(df, ["id"], MESSAGE[1:]).join(store.select("id"), "id", "left_anti")
+    served = store.unionByName(firsts).select(F.col("id").alias("s_id"), *[F.col(c).alias(f"s_{c}") for c in [*MESSAGE[1:], "partition", "offset"]])
+    same = F.lit(True)
+    for f in MESSAGE[1:]:
+        same = same & F.coalesce(F.col(f) == F.col(f"s_{f}"), F.lit(False))
+    created = (F.col("partition") == F.col("s_partition")) & (F.col("offset") == F.col("s_offset"))
+    outcome = F.when(created, "created").when(same, "repeat").otherwise("conflict")
+    return df.join(served, F.col("id") == F.col("s_id")).select("partition", "offset", "id", outcome.alias("outcome"))
+
+
 def user_message_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users grouped into connected components of who messages whom, with component sizes."""
     topic_edges = messages(spark, tables_dir, ["from", "to"], once=False).select(F.col("from").alias("src"), F.col("to").alias("dst"))
@@ -311,6 +329,17 @@ SELECT c."partition", c."offset", c.id,
             WHEN c."offset" = fc.first_conflict THEN 'failed' ELSE 'not_attempted' END AS outcome
 FROM c LEFT JOIN fc ON c."partition" = fc."partition"
 """
+MESSAGE_DELIVERY_PAST_CONFLICTS_SQL = _MESSAGES_SQL + """,
+served AS (
+  SELECT id, "from", "to", text, CAST(NULL AS INTEGER) AS "partition", CAST(NULL AS BIGINT) AS "offset" FROM message_store
+  UNION ALL
+  SELECT id, "from", "to", text, "partition", "offset" FROM firsts WHERE id NOT IN (SELECT id FROM message_store)
+)
+SELECT o."partition", o."offset", o.id,
+       CASE WHEN o."partition" = s."partition" AND o."offset" = s."offset" THEN 'created'
+            WHEN o."from" = s."from" AND o."to" = s."to" AND o.text = s.text THEN 'repeat' ELSE 'conflict' END AS outcome
+FROM ok o JOIN served s ON o.id = s.id
+"""
 USER_MESSAGE_COMPONENTS_SQL = _MESSAGES_SQL + """,
 links AS (
   SELECT "from" AS a, "to" AS b FROM ok

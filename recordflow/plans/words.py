@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.functions.avro import long_be
+from recordflow.functions.avro import from_long_be, long_be
 from recordflow.functions.text import anagram_key, upper_text
 from recordflow.functions.utf8 import decode_utf8, encode_utf8, is_valid_utf8
 from recordflow.operators.ordering import first_by, running_count
 from recordflow.operators.sketches import approx_distinct
 from recordflow.plans.text_sql import upper_sql, utf8_text_sql, utf8_valid_sql
+from recordflow.session import written
 from recordflow.sources.records import text_records
 from recordflow.sources.tables import read_table
 from recordflow.sources.topics import read_topic
@@ -46,6 +47,13 @@ def anagram_count_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return running_count(keyed, ["anagram_key"]).select("partition", "offset", "anagram_key", "count")
 
 
+def count_topic_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The count topic written, one record per update, and read back into keys and counts."""
+    counts = anagram_count_topic(spark, tables_dir)
+    topic, _ = written(counts.select("partition", "offset", encode_utf8("anagram_key").alias("key"), long_be(F.col("count")).alias("value")))
+    return topic.select(decode_utf8("key").alias("anagram_key"), from_long_be(F.col("value")).alias("count"), F.hex("value").alias("value_hex"))
+
+
 def anagram_group_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each anagram key, the exact values that produce it and how often each occurs."""
     keyed = anagram_keyed(spark, tables_dir)
@@ -154,6 +162,12 @@ SELECT "partition", "offset", anagram_key,
        row_number() OVER (PARTITION BY anagram_key ORDER BY "offset", "partition") AS count
 FROM a
 """
+COUNT_TOPIC_DECODE_SQL = _WORDS_SQL + """,
+counts AS (
+  SELECT anagram_key, row_number() OVER (PARTITION BY anagram_key ORDER BY "offset", "partition") AS count FROM a
+)
+SELECT anagram_key, count, printf('%016X', count) AS value_hex FROM counts
+"""
 ANAGRAM_COUNT_TOTALS_SQL = _WORDS_SQL + "SELECT anagram_key, count(*) AS count FROM a GROUP BY anagram_key"
 ANAGRAM_GROUP_MEMBERS_SQL = _WORDS_SQL + """
 SELECT anagram_key, value_text AS value, count(*) AS occurrences FROM a GROUP BY anagram_key, value_text

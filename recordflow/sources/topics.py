@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.sources.tables import read_table
+from recordflow.sources.tables import TOPIC_SCHEMA, read_table
 
 POSITION = ("topic", "partition", "offset")
 ORDER = ("offset", "partition")
@@ -34,6 +34,17 @@ def read_topic(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     return read_table(spark, tables_dir, table)
 
 
+def kafka_options(bootstrap_servers: str, topic: str) -> dict[str, str]:
+    """Options of Spark's Kafka source for a whole topic from its earliest record, for batches and streams."""
+    return {"kafka.bootstrap.servers": bootstrap_servers, "subscribe": topic, "startingOffsets": "earliest"}
+
+
+def read_kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str, stream: bool = True) -> DataFrame:
+    """A topic on a broker, in the columns of a landed one; needs Spark's Kafka connector."""
+    reader = (spark.readStream if stream else spark.read).format("kafka").options(**kafka_options(bootstrap_servers, topic))
+    return reader.load().select(TOPIC_SCHEMA.names)
+
+
 def read_topics(spark: SparkSession, tables_dir: str, tables=tuple(TOPIC_TABLES)) -> DataFrame:
     """Several landed topics as one envelope table; the topic column tells them apart."""
     frames = [read_topic(spark, tables_dir, t) for t in tables]

@@ -124,3 +124,9 @@ def test_connected_components_of_a_long_shuffled_path(spark):
     got = connected_components(df).collect()
     assert len(got) == 5000
     assert {r["component"] for r in got} == {0}
+
+
+def test_kafka_source_reads_a_whole_topic():
+    from recordflow.sources.topics import kafka_options
+
+    assert kafka_options("host:1", "words-v1") == {"kafka.bootstrap.servers": "host:1", "subscribe": "words-v1", "startingOffsets": "earliest"}

@@ -9,6 +9,10 @@ from recordflow.plans import ingest, messages, persons, subscribers, topic_healt
 CASES = {
     "uppercase_text_topic": (words.uppercase_text_topic, words.UPPERCASE_TEXT_TOPIC_SQL),
     "anagram_count_topic": (words.anagram_count_topic, words.ANAGRAM_COUNT_TOPIC_SQL),
+    "count_topic_decode": (words.count_topic_decode, words.COUNT_TOPIC_DECODE_SQL),
+    "subscriber_current_table": (subscribers.subscriber_current_table, subscribers.SUBSCRIBER_CURRENT_TABLE_SQL),
+    "message_delivery_past_conflicts": (
+        messages.message_delivery_past_conflicts, messages.MESSAGE_DELIVERY_PAST_CONFLICTS_SQL),
     "anagram_count_totals": (words.anagram_count_totals, words.ANAGRAM_COUNT_TOTALS_SQL),
     "anagram_group_members": (words.anagram_group_members, words.ANAGRAM_GROUP_MEMBERS_SQL),
     "convert_primitive_records": (words.convert_primitive_records, words.CONVERT_PRIMITIVE_RECORDS_SQL),
