@@ -50,10 +50,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 @keeping_columns
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of every group at least 80 per cent alike; of rows equal in id and text, one."""
+    """One document of every group at least 80 per cent alike, the one with the smallest id; of equal rows, one."""
     keyed = docs.withColumn("_key", F.xxhash64("doc_id", F.lit(0), "text"))
     found = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), similar=80)
-    copies, _ = written(found.where("not kept").select(F.col("doc_id").alias("_key")).distinct())
+    found, _ = written(found.select(F.col("doc_id").alias("_key"), F.col("component_id").alias("_group")).distinct())
+    members = found.join(keyed.select("_key", "doc_id").distinct(), "_key")
+    first = members.groupBy("_group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key"))["_key"].alias("_key"))
+    copies, _ = written(found.join(first, "_key", "left_anti").select("_key"))
     repeated, _ = written(keyed.groupBy("_key").count().where("count > 1").select("_key"))
     # Few rows share a key, so only those are brought together.
     kept = keyed.join(copies, "_key", "left_anti")

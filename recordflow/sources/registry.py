@@ -1,10 +1,8 @@
 """The schema registry table: (schema_id, subject, version, schema_json).
 
 Writer schemas are plan metadata, like the schema string passed to an Avro
-reader: the few schemas of one subject are read on the driver to build the
-decoding expressions.  The read is guarded so a registry that is not a
-registry (far too many schemas for one subject) fails instead of flooding the
-driver.
+reader: the few schemas of one subject are read on the driver and go to every
+task that decodes.
 """
 
 from __future__ import annotations
