@@ -3,8 +3,9 @@
 Texts become letters in lower case with one blank between words.  Runs of
 `ORDER` characters are counted per language over all labelled documents.  The
 counts of shorter runs are numbers of distinct left neighbours, as Kneser and
-Ney count them.  Probabilities of all languages stand side by side, one sorted
-array of keys per length, so scoring is a search and a sum.
+Ney count them.  The counts form one table with all runs of all languages.  Texts ask
+it for the runs they have and find them in a sorted array of keys, so scoring is
+a search and a sum.
 
 A text gets the language of the lowest cross-entropy per character.  Its score
 is calibrated on labelled documents, so texts below a score can be rejected.
@@ -12,29 +13,34 @@ is calibrated on labelled documents, so texts below a score can be rejected.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, StructField, StructType
 
 from recordflow.llm.tables import read
 from recordflow.llm.textbytes import text_chunks
+from recordflow.session import written
 
 ORDER = 5
 BITS = 12  # of a character's key; letters before U+1000 have keys of their own
 DISCOUNT = 0.75
-MOST_RUNS = 4_000_000  # the model keeps this many of the most frequent runs
+KEY_BITS = ORDER * BITS  # a run's length stands above them
 FIT_ROWS = 4000  # labelled documents that calibrate the score
 FLUSH = 1 << 20
+PART_BYTES = 16 << 20  # of text that asks for its runs together
 
 
 def letters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Keys of all characters, 0 for what is between words, and each text's first one.
 
-    Every text starts and ends with a 0.
+    Every text starts with a 0, and one more ends the last.
     """
     stops = (data & 0xC0) != 0x80
     first = np.concatenate([[0], np.cumsum(stops)])[offsets]
@@ -114,105 +120,164 @@ def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
 
 @dataclass
 class Model:
-    """Per length from 1: sorted keys and log-probabilities; contexts and the log-weights they leave to shorter runs."""
+    """The languages, and per key and language what Kneser-Ney smoothing needs to know of a run.
+
+    A key names a run and its length.  `count` is how often the run occurs, or in how
+    many distinct surroundings if it is short; `total` and `kinds` are the sum and
+    number of the counts of the runs that continue it by one character.
+    """
 
     languages: list[str]
-    keys: list[np.ndarray]
-    logs: list[np.ndarray]
-    contexts: list[np.ndarray]
-    left: list[np.ndarray]
+    facts: DataFrame | None = None
     scale: float = 1.0
 
 
-def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return at, keys[at] == wanted
+def _mask(order: int) -> int:
+    return (1 << BITS * order) - 1
 
 
-def fit(languages: list[str], lang: np.ndarray, run: np.ndarray, count: np.ndarray) -> Model:
-    """Kneser-Ney probabilities from the counts of the longest runs."""
-    model = Model(languages, [], [], [], [])
-    shift, width = np.uint64(BITS), len(languages)
-    levels = []
+def run_facts(counted: DataFrame) -> DataFrame:
+    """(key, lang, count, total, kinds) of all runs of up to `ORDER` characters, from the counts of the longest."""
+    parts, zero = [], F.lit(0).cast("long")
     for order in range(ORDER, 0, -1):
-        keys, row = np.unique(run, return_inverse=True)
-        table = np.zeros((len(keys), width))
-        np.add.at(table, (row, lang), count)
-        levels.append((keys, table))
-        # A shorter run counts once for every distinct character to its left.
-        seen = np.flatnonzero(table.T.ravel() > 0)
-        lang, run = seen // len(keys), keys[seen % len(keys)] & np.uint64((1 << BITS * (order - 1)) - 1)
-        count = np.ones(len(run))
-    shorter = np.full((1, width), 1.0 / (1 << BITS))
-    for keys, table in reversed(levels):
-        contexts, row = np.unique(keys >> shift, return_inverse=True)
-        total, kinds = np.zeros((len(contexts), width)), np.zeros((len(contexts), width))
-        np.add.at(total, row, table)
-        np.add.at(kinds, row, table > 0)
-        left = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
-        order = len(model.keys) + 1
-        below = shorter[_find(model.keys[-1], keys & np.uint64((1 << BITS * (order - 1)) - 1))[0]] if model.keys else shorter
-        chance = np.maximum(table - DISCOUNT, 0) / np.maximum(total[row], 1) + left[row] * below
-        model.keys.append(keys)
-        model.logs.append(np.log(chance).astype(np.float32))
-        model.contexts.append(contexts)
-        model.left.append(np.log(left).astype(np.float32))
-        shorter = chance
-    return model
+        if order < ORDER:  # a shorter run counts once for every distinct character to its left
+            counted, _ = written(counted.groupBy("lang", F.col("run").bitwiseAND(F.lit(_mask(order))).alias("run")).agg(F.count("*").alias("count")))
+        parts.append(counted.select((F.col("run") + F.lit(order << KEY_BITS)).alias("key"), "lang", "count", zero.alias("total"), zero.alias("kinds")))
+        context = F.shiftright("run", BITS) + F.lit((order - 1) << KEY_BITS)
+        parts.append(counted.groupBy(context.alias("key"), "lang").agg(zero.alias("count"), F.sum("count").alias("total"), F.count("*").alias("kinds")))
+    return reduce(DataFrame.unionByName, parts).groupBy("key", "lang").agg(*(F.sum(c).alias(c) for c in ("count", "total", "kinds")))
 
 
-def _log_chances(model: Model, wanted: np.ndarray, order: int) -> np.ndarray:
-    if order == 0:
-        return np.full((len(wanted), len(model.languages)), -np.log(1 << BITS), np.float32)
-    at, hit = _find(model.keys[order - 1], wanted)
-    out = model.logs[order - 1][at]
-    if not hit.all():
-        missed = wanted[~hit]
-        context, known = _find(model.contexts[order - 1], missed >> np.uint64(BITS))
-        shorter = _log_chances(model, missed & np.uint64((1 << BITS * (order - 1)) - 1), order - 1)
-        out[~hit] = shorter + np.where(known[:, None], model.left[order - 1][context], 0)
-    return out
+def _ends(first: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """Per text the number of its longest runs; per shorter length, texts with few of those and where their first such run ends."""
+    lengths = np.diff(first)
+    counts = np.maximum(lengths - ORDER + 1, 0)
+    few = [np.flatnonzero((counts < ORDER) & (lengths >= order)) for order in range(1, ORDER)]
+    return counts, [(texts, first[texts] + order) for order, texts in enumerate(few)]
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    ordered = np.sort(values)  # for whole numbers faster than np.unique
+    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
+
+
+def _needed(found: np.ndarray, inside: np.ndarray, ends: list[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
+    """Per length from 1, the distinct runs that the chances of a chunk's runs are made of."""
+    needed = [_distinct(found[inside])]
+    for order in range(ORDER - 1, 0, -1):
+        mask = np.uint64(_mask(order))
+        needed.append(_distinct(np.concatenate([needed[-1] & mask, found[ends[order - 1][1]] & mask])))
+    return needed[::-1]
+
+
+def _keys(runs_of_length: np.ndarray, order: int) -> np.ndarray:
+    return (runs_of_length + np.uint64(order << KEY_BITS)).astype(np.int64)
+
+
+def _asked(texts: pa.Table) -> pa.Table:
+    """The keys that decide how likely the texts of one part are."""
+    asked = np.zeros(0, np.int64)
+    for _, data, offsets in text_chunks(texts["text"].combine_chunks()):
+        keys, first = letters(data, offsets)
+        needed = _needed(runs(keys[: first[-1]]), _inside(first, ORDER), _ends(first)[1])
+        both = [k for order, own in enumerate(needed, 1) for k in (_keys(own, order), _keys(own >> np.uint64(BITS), order - 1))]
+        asked = _distinct(np.concatenate([asked, *both]))
+    return pa.table({"part": np.full(len(asked), texts["part"][0].as_py()), "key": asked})
+
 
+def _log_chances(needed: list[np.ndarray], facts: dict[str, np.ndarray]) -> list[np.ndarray]:
+    """Per length from 0, the log-probabilities of the last characters of the needed runs in one language."""
 
-def cross_entropies(model: Model, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def known(keys: np.ndarray, *names: str) -> list[np.ndarray]:
+        if not len(facts["key"]):
+            return [np.zeros(len(keys)) for _ in names]
+        at = np.minimum(np.searchsorted(facts["key"], keys), len(facts["key"]) - 1)
+        return [np.where(facts["key"][at] == keys, facts[name][at], 0) for name in names]
+
+    chances = [np.array([1.0 / (1 << BITS)])]
+    for order, own in enumerate(needed, 1):
+        (count,) = known(_keys(own, order), "count")
+        total, kinds = known(_keys(own >> np.uint64(BITS), order - 1), "total", "kinds")
+        left = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
+        shorter = np.searchsorted(needed[order - 2], own & np.uint64(_mask(order - 1))) if order > 1 else np.zeros(len(own), np.int64)
+        chances.append(np.maximum(count - DISCOUNT, 0) / np.maximum(total, 1) + left * chances[-1][shorter])
+    return [np.log(chance) for chance in chances]
+
+
+def _chunk_entropies(data: np.ndarray, offsets: np.ndarray, facts: list[dict[str, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Per text and language the cross-entropy per character, and per text whether it has a letter."""
     keys, first = letters(data, offsets)
     keys = keys[: first[-1]]
-    total = np.zeros((len(keys) + 1, len(model.languages)))
     found, inside = runs(keys), _inside(first, ORDER)
-    for at in range(0, len(keys), FLUSH):
-        part = slice(at, min(at + FLUSH, len(keys)))
-        logs = _log_chances(model, found[part], ORDER)
-        logs[~inside[part]] = 0
-        total[part.start + 1 : part.stop + 1] = np.cumsum(logs, axis=0, dtype=np.float64) + total[part.start]
-    # Texts shorter than a run are scored by the shorter runs they have.
-    sums, counts = total[first[1:]] - total[first[:-1]], np.maximum(np.diff(first) - ORDER + 1, 0)
-    for text in np.flatnonzero(counts < ORDER):
-        own = keys[first[text] : first[text + 1]]
-        for order in range(1, min(ORDER, len(own) + 1)):
-            sums[text] += _log_chances(model, runs(own[:order], order)[-1:], order)[0]
-        counts[text] += min(ORDER - 1, len(own))
+    counts, ends = _ends(first)
+    needed = _needed(found, inside, ends)
+    place = np.searchsorted(needed[-1], found[inside])
+    before = np.concatenate([[0], np.cumsum(inside)])[first]
+    sums = np.zeros((len(counts), len(facts)))
+    for lang, known in enumerate(facts):
+        logs = _log_chances(needed, known)
+        total = np.concatenate([[0.0], np.cumsum(logs[-1][place])])
+        sums[:, lang] = total[before[1:]] - total[before[:-1]]
+        # Texts with few of the longest runs are scored by their first shorter ones too.
+        for order, (texts, at) in enumerate(ends, 1):
+            sums[texts, lang] += logs[order][np.searchsorted(needed[order - 1], found[at] & np.uint64(_mask(order)))]
+    for texts, _ in ends:
+        counts[texts] += 1
     some = np.concatenate([[0], np.cumsum(keys != 0)])
     return -sums / np.maximum(counts, 1)[:, None], some[first[1:]] > some[first[:-1]]
 
 
-def _scores(entropies: np.ndarray, scale: float) -> np.ndarray:
-    odds = np.exp(-scale * (entropies - entropies.min(axis=1, keepdims=True)))
-    return odds / odds.sum(axis=1, keepdims=True)
+def cross_entropies(documents: DataFrame, model: Model) -> DataFrame:
+    """(row, entropies, has_letter): every row without its text, and its cross-entropies per character by language.
+
+    Texts are put together in parts.  Each part asks once for the facts of the runs
+    it has, so no task holds more of the model than its own texts need.
+    """
+    width = len(model.languages)
+    others = [F.col(f"`{name}`") for name in documents.columns if name != "text"]
+    rows = documents.select(F.struct(F.lit(0).alias("_"), *others).alias("row"), "text")
+
+    def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, held = secrets.randbits(62), 0
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(batch), part)), *batch.columns], names=["part", *batch.schema.names])
+            held += batch["text"].nbytes
+            if held > PART_BYTES:
+                part, held = secrets.randbits(62), 0
+
+    def score(texts: pa.Table, facts: pa.Table) -> pa.Table:
+        facts = facts.sort_by("key")
+        lang = facts["lang"].to_numpy()
+        columns = {name: facts[name].to_numpy() for name in ("key", "count", "total", "kinds")}
+        by_lang = [{name: values[lang == n] for name, values in columns.items()} for n in range(width)]
+        found = [_chunk_entropies(data, offsets, by_lang) for _, data, offsets in text_chunks(texts["text"].combine_chunks())]
+        entropies = np.concatenate([e for e, _ in found])
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(entropies) + 1) * width, pa.int32()), pa.array(entropies.ravel()))
+        return pa.table([texts["row"], lists, pa.array(np.concatenate([h for _, h in found]))], names=["row", "entropies", "has_letter"])
+
+    parts, _ = written(rows.mapInArrow(divide, StructType([StructField("part", LongType()), *rows.schema])))
+    number = parts.select("part").distinct().count()
+    by_part = parts.repartition(max(number, 1), "part").groupBy("part")
+    replies = by_part.applyInArrow(_asked, "part long, key long").join(model.facts, "key")
+    schema = StructType([parts.schema["row"], StructField("entropies", ArrayType(DoubleType())), StructField("has_letter", BooleanType())])
+    return by_part.cogroup(replies.groupBy("part")).applyInArrow(score, schema)
 
 
 def learn(documents: DataFrame, is_labelled: Column) -> Model:
     """A model of all documents where `is_labelled` holds and `lang` is known.
 
-    The score is calibrated on the whole texts of the `FIT_ROWS` of them with the
-    smallest hashes.
+    It keeps every run of every language, as a table that grows with the texts.
+    Repeated rows count each time.  The score is calibrated on the whole texts of
+    the `FIT_ROWS` documents with the smallest hashes.
     """
     labelled = documents.where(is_labelled & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    table = count_runs(labelled).orderBy(F.desc("count"), "lang", "run").limit(MOST_RUNS).toArrow()
-    if not len(table):
-        return Model([], [], [], [], [])
-    languages, lang = np.unique(table["lang"].to_numpy().astype(str), return_inverse=True)
-    model = fit(languages.tolist(), lang, table["run"].to_numpy().astype(np.uint64), table["count"].to_numpy())
+    counted, _ = written(count_runs(labelled))
+    languages = sorted(row["lang"] for row in counted.select("lang").distinct().collect())
+    if not languages:
+        return Model([])
+    number = F.array_position(F.array(*map(F.lit, languages)), F.col("lang")).cast("int") - 1
+    facts, _ = written(run_facts(counted.withColumn("lang", number)))
+    model = Model(languages, facts)
     model.scale = _scale(labelled, model)
     return model
 
@@ -221,52 +286,36 @@ def _scale(labelled: DataFrame, model: Model) -> float:
     """The scale at which scores of whole labelled texts are the chances that they are right."""
     chosen = F.xxhash64("doc_id", "text")
     last = labelled.select(chosen.alias("h")).orderBy("h").limit(FIT_ROWS).agg(F.max("h")).first()[0]
-
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own = np.searchsorted(model.languages, batch["lang"].to_numpy(zero_copy_only=False).astype(str))
-            for at, data, offsets in text_chunks(batch["text"]):
-                entropies, has_letter = cross_entropies(model, data, offsets)
-                rows = [pa.array(own[at : at + len(entropies)][has_letter], pa.int64()), pa.array(list(entropies[has_letter]), pa.list_(pa.float64()))]
-                yield pa.RecordBatch.from_arrays(rows, names=["own", "entropies"])
-
-    sample = labelled.where(chosen <= last).select("lang", "text").mapInArrow(weigh, "own long, entropies array<double>").toArrow()
-    own = sample["own"].to_numpy()
+    sample = cross_entropies(labelled.where(chosen <= last).select("lang", "text"), model).where("has_letter").select("row.lang", "entropies").toArrow()
+    own = np.searchsorted(model.languages, sample["lang"].to_numpy().astype(str))
     entropies = sample["entropies"].combine_chunks().flatten().to_numpy().reshape(len(own), len(model.languages))
     losses = {}
     for scale in 2.0 ** np.arange(-2, 8):
-        chances = _scores(entropies, float(scale))[np.arange(len(own)), own]
+        chances = np.exp(-scale * (entropies - entropies.min(axis=1, keepdims=True)))
+        chances = chances[np.arange(len(own)), own] / chances.sum(axis=1)
         losses[float(scale)] = -np.log(np.maximum(chances, 1e-9)).sum()
     return min(losses, key=losses.get)
 
 
 def identify(documents: DataFrame, model: Model, reject_below: float = 0.0) -> DataFrame:
-    """`documents` with `lang_pred` and `score`, the calibrated chance that it is right.
+    """`documents` without `text`, with `lang_pred` and `score`, the calibrated chance that it is right.
 
     Texts that are null, without a letter, or scored below `reject_below` are
     `und`; the first two have score 0, as has every text if no language is known.
+    Of equally likely languages the first by code point is taken.  Repeated rows are
+    each kept, and get the same result.  A text is held whole by one task.  Other
+    columns stay, except those named like the two new ones.  An empty table stays empty.
     """
     documents = documents.drop("lang_pred", "score")
-    names = documents.columns
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, scores = [], []
-            for _, data, offsets in text_chunks(batch["text"]):
-                if not model.languages:
-                    found += ["und"] * (len(offsets) - 1)
-                    scores += [0.0] * (len(offsets) - 1)
-                    continue
-                entropies, has_letter = cross_entropies(model, data, offsets)
-                best = entropies.argmin(axis=1)
-                chance = np.where(has_letter, _scores(entropies, model.scale)[np.arange(len(best)), best], 0.0)
-                found += [model.languages[b] if ok else "und" for b, ok in zip(best, has_letter & (chance >= reject_below))]
-                scores += chance.tolist()
-            kept = [batch[n] for n in names if n != "text"]
-            yield pa.RecordBatch.from_arrays([*kept, pa.array(found, pa.string()), pa.array(scores, pa.float64())], names=[*(n for n in names if n != "text"), "lang_pred", "score"])
-
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema if f.name != "text")
-    return documents.mapInArrow(score, f"{schema}, lang_pred string, score double")
+    if not model.languages:
+        return documents.drop("text").select("*", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
+    least = F.array_min("entropies")
+    total = F.aggregate("entropies", F.lit(0.0), lambda total, e: total + F.exp(-model.scale * (e - least)))
+    score = F.when(F.col("has_letter"), 1 / total).otherwise(0.0)
+    best = F.element_at(F.array(*map(F.lit, model.languages)), F.array_position("entropies", least).cast("int"))
+    found = F.when(F.col("has_letter") & (score >= reject_below), best).otherwise("und")
+    kept = [F.col(f"row.`{name}`") for name in documents.columns if name != "text"]
+    return cross_entropies(documents, model).select(*kept, found.alias("lang_pred"), score.alias("score"))
 
 
 def identify_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,10 +3,12 @@
 The toxic words are made up for the test.
 """
 
+import math
 import os
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -90,6 +92,50 @@ def test_language_scores_are_calibrated_on_whole_texts(spark):
     assert all(r["lang_pred"] == r["lang"] and r["score"] > 0.9 for r in got)
 
 
+def plain_entropy(texts, text, order=5, discount=0.75):
+    """Cross-entropy per character under interpolated Kneser-Ney smoothing, run by run."""
+    spaced = lambda t: " " + "".join(c if c.isalpha() else " " for c in t.lower())
+    counts = {order: Counter(s[i : i + order] for s in map(spaced, texts) for i in range(len(s) - order + 1))}
+    for n in range(order - 1, 0, -1):
+        counts[n] = Counter(run[1:] for run in counts[n + 1])
+
+    def chance(run):
+        if not run:
+            return 1 / 4096
+        after = [c for other, c in counts[len(run)].items() if other[:-1] == run[:-1]]
+        shorter = chance(run[1:])
+        return (max(counts[len(run)][run] - discount, 0) + discount * len(after) * shorter) / sum(after) if after else shorter
+
+    s = spaced(text)
+    runs = [s[i : i + order] for i in range(len(s) - order + 1)]
+    if len(runs) < order:
+        runs += [s[:n] for n in range(1, order)]
+    return -sum(math.log(chance(run)) for run in runs) / len(runs)
+
+
+def test_language_models_match_plain_smoothing(spark):
+    known = {"aa": ["tomi lare", "tomi tomi Ära", "lare mito"], "bb": ["zuk vuk", "zukzuk vorel tomi"]}
+    asked = ["tomi", "vuk zuk lare", "q", "Ära mito zuk"]
+    rows = [(n, t, lang) for n, (lang, t) in enumerate((lang, t) for lang in known for t in known[lang])]
+    model = language.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.lit(True))
+    df = spark.createDataFrame([(t, t) for t in asked], "own string, text string")
+    got = {r["own"]: r["entropies"] for r in language.cross_entropies(df, model).select("row.own", "entropies").collect()}
+    for text_ in asked:
+        assert got[text_] == pytest.approx([plain_entropy(known[lang], text_) for lang in model.languages])
+
+
+def test_small_languages_last_beside_a_dominant_one(spark):
+    rng = random.Random(6)
+    docs = [(i, text(rng, "xx", 60), "xx", i) for i in range(3000)] + [(5000 + i, text(rng, "yy", 60), "yy", i) for i in range(4)]
+    docs += docs[:2] + docs[-2:]  # repeated rows
+    df = spark.createDataFrame(docs, "doc_id long, text string, lang string, part int")
+    got = language.identify(df, language.learn(df, F.col("doc_id") != 5000))
+    assert got.columns == ["doc_id", "lang", "part", "lang_pred", "score"]
+    rows = got.collect()
+    assert len(rows) == len(docs)
+    assert all(r["lang_pred"] == r["lang"] for r in rows)
+
+
 def test_pipeline_keeps_columns_and_shards_evenly(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = spark.read.parquet(f"{tables}/documents.parquet")
