@@ -109,7 +109,7 @@ def plain_entropy(texts, text, order=5, discount=0.75):
     s = spaced(text)
     runs = [s[i : i + order] for i in range(len(s) - order + 1)]
     if len(runs) < order:
-        runs += [s[:n] for n in range(1, order)]
+        runs += [s[:n] for n in range(1, min(order, len(s) + 1))]
     return -sum(math.log(chance(run)) for run in runs) / len(runs)
 
 
