@@ -22,8 +22,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, DoubleType, LongType, StructField, StructType
 
+from recordflow.llm.fluency import squeezed, unsqueezed
 from recordflow.llm.tables import read
 from recordflow.llm.textbytes import text_chunks
 from recordflow.session import written
@@ -174,15 +175,19 @@ def _keys(runs_of_length: np.ndarray, order: int) -> np.ndarray:
     return (runs_of_length + np.uint64(order << KEY_BITS)).astype(np.int64)
 
 
-def _asked(texts: pa.Table) -> pa.Table:
+def _unpacked(chunks: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for keys, first in zip(chunks["letters"], chunks["first"]):
+        yield unsqueezed(keys.as_py()).astype(np.uint16), unsqueezed(first.as_py()).astype(np.int64)
+
+
+def _asked(chunks: pa.Table) -> pa.Table:
     """The keys that decide how likely the texts of one part are."""
     asked = np.zeros(0, np.int64)
-    for _, data, offsets in text_chunks(texts["text"].combine_chunks()):
-        keys, first = letters(data, offsets)
-        needed = _needed(runs(keys[: first[-1]]), _inside(first, ORDER), _ends(first)[1])
+    for keys, first in _unpacked(chunks):
+        needed = _needed(runs(keys), _inside(first, ORDER), _ends(first)[1])
         both = [k for order, own in enumerate(needed, 1) for k in (_keys(own, order), _keys(own >> np.uint64(BITS), order - 1))]
         asked = _distinct(np.concatenate([asked, *both]))
-    return pa.table({"part": np.full(len(asked), texts["part"][0].as_py()), "key": asked})
+    return pa.table({"part": np.full(len(asked), chunks["part"][0].as_py()), "key": asked})
 
 
 def _log_chances(needed: list[np.ndarray], facts: dict[str, np.ndarray]) -> list[np.ndarray]:
@@ -204,10 +209,8 @@ def _log_chances(needed: list[np.ndarray], facts: dict[str, np.ndarray]) -> list
     return [np.log(chance) for chance in chances]
 
 
-def _chunk_entropies(data: np.ndarray, offsets: np.ndarray, facts: list[dict[str, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+def _chunk_entropies(keys: np.ndarray, first: np.ndarray, facts: list[dict[str, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Per text and language the cross-entropy per character, and per text whether it has a letter."""
-    keys, first = letters(data, offsets)
-    keys = keys[: first[-1]]
     found, inside = runs(keys), _inside(first, ORDER)
     counts, ends = _ends(first)
     needed = _needed(found, inside, ends)
@@ -230,7 +233,7 @@ def _chunk_entropies(data: np.ndarray, offsets: np.ndarray, facts: list[dict[str
 def cross_entropies(documents: DataFrame, model: Model) -> DataFrame:
     """(row, entropies, has_letter): every row without its text, and its cross-entropies per character by language.
 
-    Texts are put together in parts.  Each part asks once for the facts of the runs
+    Texts become compressed letters and are put together in parts.  Each part asks once for the facts of the runs
     it has, so no task holds more of the model than its own texts need.
     """
     width = len(model.languages)
@@ -240,26 +243,31 @@ def cross_entropies(documents: DataFrame, model: Model) -> DataFrame:
     def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, held = secrets.randbits(62), 0
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(batch), part)), *batch.columns], names=["part", *batch.schema.names])
-            held += batch["text"].nbytes
-            if held > PART_BYTES:
-                part, held = secrets.randbits(62), 0
-
-    def score(texts: pa.Table, facts: pa.Table) -> pa.Table:
+            for at, data, offsets in text_chunks(batch["text"]):
+                (keys, first), size = letters(data, offsets), len(offsets) - 1
+                own = pa.ListArray.from_arrays(pa.array([0, size], pa.int32()), batch["row"][at : at + size])
+                packed = [pa.array([squeezed(values)]) for values in (keys[: first[-1]], first)]
+                yield pa.RecordBatch.from_arrays([pa.array([part]), own, *packed], names=["part", "rows", "letters", "first"])
+                held += len(data)
+                if held > PART_BYTES:
+                    part, held = secrets.randbits(62), 0
+
+    def score(chunks: pa.Table, facts: pa.Table) -> pa.Table:
         facts = facts.sort_by("key")
         lang = facts["lang"].to_numpy()
         columns = {name: facts[name].to_numpy() for name in ("key", "count", "total", "kinds")}
         by_lang = [{name: values[lang == n] for name, values in columns.items()} for n in range(width)]
-        found = [_chunk_entropies(data, offsets, by_lang) for _, data, offsets in text_chunks(texts["text"].combine_chunks())]
+        found = [_chunk_entropies(keys, first, by_lang) for keys, first in _unpacked(chunks)]
         entropies = np.concatenate([e for e, _ in found])
         lists = pa.ListArray.from_arrays(pa.array(np.arange(len(entropies) + 1) * width, pa.int32()), pa.array(entropies.ravel()))
-        return pa.table([texts["row"], lists, pa.array(np.concatenate([h for _, h in found]))], names=["row", "entropies", "has_letter"])
+        return pa.table([chunks["rows"].combine_chunks().flatten(), lists, pa.array(np.concatenate([h for _, h in found]))], names=["row", "entropies", "has_letter"])
 
-    parts, _ = written(rows.mapInArrow(divide, StructType([StructField("part", LongType()), *rows.schema])))
+    packed = [StructField("rows", ArrayType(rows.schema["row"].dataType)), StructField("letters", BinaryType()), StructField("first", BinaryType())]
+    parts, _ = written(rows.mapInArrow(divide, StructType([StructField("part", LongType()), *packed])))
     number = parts.select("part").distinct().count()
     by_part = parts.repartition(max(number, 1), "part").groupBy("part")
     replies = by_part.applyInArrow(_asked, "part long, key long").join(model.facts, "key")
-    schema = StructType([parts.schema["row"], StructField("entropies", ArrayType(DoubleType())), StructField("has_letter", BooleanType())])
+    schema = StructType([StructField("row", parts.schema["rows"].dataType.elementType), StructField("entropies", ArrayType(DoubleType())), StructField("has_letter", BooleanType())])
     return by_part.cogroup(replies.groupBy("part")).applyInArrow(score, schema)
 
 
@@ -271,12 +279,13 @@ def learn(documents: DataFrame, is_labelled: Column) -> Model:
     the `FIT_ROWS` documents with the smallest hashes.
     """
     labelled = documents.where(is_labelled & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    counted, _ = written(count_runs(labelled))
+    counted, delete = written(count_runs(labelled))
     languages = sorted(row["lang"] for row in counted.select("lang").distinct().collect())
     if not languages:
         return Model([])
     number = F.array_position(F.array(*map(F.lit, languages)), F.col("lang")).cast("int") - 1
     facts, _ = written(run_facts(counted.withColumn("lang", number)))
+    delete()
     model = Model(languages, facts)
     model.scale = _scale(labelled, model)
     return model
