@@ -27,7 +27,7 @@ from pyspark.sql.types import ArrayType, BinaryType, BooleanType, DoubleType, Lo
 from recordflow.llm.fluency import squeezed, unsqueezed
 from recordflow.llm.tables import read
 from recordflow.llm.textbytes import text_chunks
-from recordflow.session import written
+from recordflow.session import checkpoint_dir, written
 
 ORDER = 5
 BITS = 12  # of a character's key; letters before U+1000 have keys of their own
@@ -35,6 +35,7 @@ DISCOUNT = 0.75
 KEY_BITS = ORDER * BITS  # a run's length stands above them
 FIT_ROWS = 4000  # labelled documents that calibrate the score
 FLUSH = 1 << 20
+CHUNK_BYTES = 2 << 20  # of text in hand at once
 PART_BYTES = 16 << 20  # of text that asks for its runs together
 
 
@@ -93,7 +94,7 @@ def count_runs(labelled: DataFrame) -> DataFrame:
         held = 0
         for batch in batches:
             langs = batch["lang"].to_numpy(zero_copy_only=False)
-            for at, data, offsets in text_chunks(batch["text"]):
+            for at, data, offsets in text_chunks(batch["text"], CHUNK_BYTES):
                 keys, first = letters(data, offsets)
                 of_text = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
                 found_runs, inside = runs(keys[: first[-1]]), _inside(first, ORDER)
@@ -230,6 +231,14 @@ def _chunk_entropies(keys: np.ndarray, first: np.ndarray, facts: list[dict[str,
     return -sums / np.maximum(counts, 1)[:, None], some[first[1:]] > some[first[:-1]]
 
 
+def _bucketed(parts: DataFrame) -> DataFrame:
+    """`parts` as a table in buckets by part, which grouping by part reads without a shuffle."""
+    spark, name = parts.sparkSession, f"parts_{secrets.token_hex(16)}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts.write.bucketBy(buckets, "part").option("path", f"{checkpoint_dir(spark).rstrip('/')}/{name}").saveAsTable(name)
+    return spark.table(name)
+
+
 def cross_entropies(documents: DataFrame, model: Model) -> DataFrame:
     """(row, entropies, has_letter): every row without its text, and its cross-entropies per character by language.
 
@@ -243,7 +252,7 @@ def cross_entropies(documents: DataFrame, model: Model) -> DataFrame:
     def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, held = secrets.randbits(62), 0
         for batch in batches:
-            for at, data, offsets in text_chunks(batch["text"]):
+            for at, data, offsets in text_chunks(batch["text"], CHUNK_BYTES):
                 (keys, first), size = letters(data, offsets), len(offsets) - 1
                 own = pa.ListArray.from_arrays(pa.array([0, size], pa.int32()), batch["row"][at : at + size])
                 packed = [pa.array([squeezed(values)]) for values in (keys[: first[-1]], first)]
@@ -263,9 +272,8 @@ def cross_entropies(documents: DataFrame, model: Model) -> DataFrame:
         return pa.table([chunks["rows"].combine_chunks().flatten(), lists, pa.array(np.concatenate([h for _, h in found]))], names=["row", "entropies", "has_letter"])
 
     packed = [StructField("rows", ArrayType(rows.schema["row"].dataType)), StructField("letters", BinaryType()), StructField("first", BinaryType())]
-    parts, _ = written(rows.mapInArrow(divide, StructType([StructField("part", LongType()), *packed])))
-    number = parts.select("part").distinct().count()
-    by_part = parts.repartition(max(number, 1), "part").groupBy("part")
+    parts = _bucketed(rows.mapInArrow(divide, StructType([StructField("part", LongType()), *packed])))
+    by_part = parts.groupBy("part")
     replies = by_part.applyInArrow(_asked, "part long, key long").join(model.facts, "key")
     schema = StructType([StructField("row", parts.schema["rows"].dataType.elementType), StructField("entropies", ArrayType(DoubleType())), StructField("has_letter", BooleanType())])
     return by_part.cogroup(replies.groupBy("part")).applyInArrow(score, schema)
