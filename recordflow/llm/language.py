@@ -36,7 +36,7 @@ KEY_BITS = ORDER * BITS  # a run's length stands above them
 FIT_ROWS = 4000  # labelled documents that calibrate the score
 FLUSH = 1 << 20
 CHUNK_BYTES = 2 << 20  # of text in hand at once
-PART_BYTES = 16 << 20  # of text that asks for its runs together
+PART_BYTES = 64 << 20  # of text that asks for its runs together
 
 
 def letters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -249,17 +249,15 @@ def cross_entropies(documents: DataFrame, model: Model) -> DataFrame:
     others = [F.col(f"`{name}`") for name in documents.columns if name != "text"]
     rows = documents.select(F.struct(F.lit(0).alias("_"), *others).alias("row"), "text")
 
+    number = (documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES + 1
+
     def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, held = secrets.randbits(62), 0
         for batch in batches:
             for at, data, offsets in text_chunks(batch["text"], CHUNK_BYTES):
                 (keys, first), size = letters(data, offsets), len(offsets) - 1
                 own = pa.ListArray.from_arrays(pa.array([0, size], pa.int32()), batch["row"][at : at + size])
                 packed = [pa.array([squeezed(values)]) for values in (keys[: first[-1]], first)]
-                yield pa.RecordBatch.from_arrays([pa.array([part]), own, *packed], names=["part", "rows", "letters", "first"])
-                held += len(data)
-                if held > PART_BYTES:
-                    part, held = secrets.randbits(62), 0
+                yield pa.RecordBatch.from_arrays([pa.array([secrets.randbelow(number)]), own, *packed], names=["part", "rows", "letters", "first"])
 
     def score(chunks: pa.Table, facts: pa.Table) -> pa.Table:
         facts = facts.sort_by("key")
