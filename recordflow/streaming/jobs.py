@@ -26,7 +26,7 @@ from recordflow.plans.ingest import MESSAGE_SCHEMA_ID, MESSAGE_TOPIC, validate_p
 from recordflow.sources.records import MESSAGE_FIELDS, PERSON_FIELDS, SUBSCRIBER_FIELDS
 from recordflow.sources.registry import subject_schemas
 from recordflow.sources.tables import read_table_stream
-from recordflow.streaming.keyed import keyed_transform, new_positions, start_ordered, state_table
+from recordflow.streaming.keyed import keyed_transform, new_positions, running_counts, start_ordered, state_table
 from recordflow.streaming.store import VersionedTable, add_messages
 from recordflow.streaming.sinks import http_sink, topic_writer, write_batch_table
 
@@ -38,19 +38,13 @@ def _begin(writer: DataStreamWriter, trigger: dict) -> StreamingQuery:
     return start_ordered(writer.trigger(**(trigger or {"availableNow": True})))
 
 
-def count_one(state, record):
-    count = (state[0] if state else 0) + 1
-    return (count,), (record["partition"], record["offset"], record["key"], count)
-
-
 def running_count_stream(keyed: DataFrame, counted: Column | None = None) -> DataFrame:
     """(partition, offset, key, count) after every new position of a stream with a ``key`` column.
 
     ``counted`` picks the records that count, all by default.
     """
     rows = keyed.where(counted) if counted is not None else keyed
-    rows = new_positions(rows.select("topic", "partition", "offset", "key"))
-    return keyed_transform(rows, "key", count_one, "count long", "partition int, offset long, key string, count long")
+    return running_counts(new_positions(rows.select("topic", "partition", "offset", "key")))
 
 
 def count_topic_records(counts: DataFrame, topic: str) -> DataFrame:
